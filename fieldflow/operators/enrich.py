@@ -95,9 +95,12 @@ def number_batches(df: DataFrame, order: Sequence[str], size: int, ts_col: str,
     else:
         bounds = []
     # Bucket = index of the range holding the key (binary search, JVM side).
-    splits = [-float("inf")] + bounds + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep")
-    bucketed = bucketizer.transform(df.withColumn("_key", key)).drop("_key")
+    if bounds:
+        splits = [-float("inf")] + bounds + [float("inf")]
+        bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep")
+        bucketed = bucketizer.transform(df.withColumn("_key", key)).drop("_key")
+    else:
+        bucketed = df.withColumn("_bucket", F.lit(0.0))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
