@@ -51,4 +51,9 @@ def epoch_millis_to_ts(millis: Column) -> Column:
 
 def local_datetime(text: Column) -> Column:
     """Local date-time text without zone as TIMESTAMP_NTZ, never shifted."""
-    return F.try_to_timestamp_ntz(text) if hasattr(F, "try_to_timestamp_ntz") else text.try_cast("timestamp_ntz")
+    return text.try_cast("timestamp_ntz")
+
+
+def monday_of(d: Column) -> Column:
+    """The Monday starting the ISO week of a date."""
+    return F.date_sub(F.next_day(d, "Mon"), 7)

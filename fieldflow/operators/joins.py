@@ -77,12 +77,11 @@ def embed_many(parent: DataFrame, child: DataFrame, on: str, name: str,
     """1:N nesting: children as a sorted array plus totals; no children
     gives ``[]`` and zero totals.
 
-    The array is sorted by its first struct field(s) via ``array_sort`` on
-    the collected structs, which orders by the fields in declaration order
-    with nulls first.
+    The array is sorted with ``sort_array`` on the collected structs, which
+    orders by the fields in declaration order with nulls first.
     """
     elem = F.struct(*[F.col(c) for c in fields])
-    aggs = [F.array_sort(F.collect_list(elem)).alias(name)]
+    aggs = [F.sort_array(F.collect_list(elem)).alias(name)]
     for tname, expr in (totals or {}).items():
         aggs.append(expr.alias(tname))
     grouped = child.groupBy(on).agg(*aggs)

@@ -1,0 +1,57 @@
+"""Versioned keyed tables on plain Parquet.
+
+Parquet has no MERGE, and a job cannot overwrite a folder it is reading.
+A keyed table is therefore a folder of numbered versions
+(``<root>/v000001``, ...): an upsert reads the latest version, merges, and
+writes the next one. Readers always take the newest complete version; a
+rerun that changes nothing writes an identical version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_COMPLETE = "_SUCCESS"
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions under ``root``, oldest first."""
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v") and name[1:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _COMPLETE)):
+                out.append(int(name[1:]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:06d}"
+
+
+def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The newest complete version, or None when the table has none."""
+    vs = versions(spark, root)
+    if not vs:
+        return None
+    return spark.read.parquet(version_path(root, vs[-1]))
+
+
+def write_next(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next version and return its path."""
+    vs = versions(df.sparkSession, root)
+    path = version_path(root, (vs[-1] + 1) if vs else 1)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
