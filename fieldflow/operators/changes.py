@@ -84,18 +84,16 @@ def replace_slice(target: DataFrame, batch: DataFrame, ts: str) -> DataFrame:
     return outside.unionByName(batch.select(*target.columns))
 
 
-def apply_changes(log: DataFrame, key: str, seq: str, op: str, fields: Sequence[str],
-                  supplied: Mapping[str, Column], put: str = "put", patch: str = "patch",
-                  delete: str = "delete", seq_as: str = "last_update_id") -> DataFrame:
-    """Final state of a keyed store after an ordered log of put, patch and
-    delete changes, in one partial aggregation per key.
-
-    For each key the last ``put`` or ``delete`` (the last reset) is found;
-    a field's value is the latest patch after that reset which supplies it,
-    else the put's value, else null. A key exists at the end when its last
-    reset is a put or a patch follows it (a patch creates a missing key).
-    Replayed identical log rows change nothing.
-    """
+def change_partials(log: DataFrame, key: str, seq: str, op: str, fields: Sequence[str],
+                    supplied: Mapping[str, Column], put: str = "put", patch: str = "patch",
+                    delete: str = "delete") -> DataFrame:
+    """Per key, the mergeable summary of a slice of the change log: the last
+    reset (put or delete) with its values, the last patch sequence, the last
+    sequence, and per field the latest patch that supplies it.
+
+    Every member is a ``max_by`` on the sequence number, so summaries of
+    different slices merge exactly with ``merge_partials`` (a stream can
+    keep one small summary per key and micro-batch instead of the log)."""
     is_reset = F.col(op).isin(put, delete)
     is_patch = F.col(op) == patch
     aggs = [
@@ -107,17 +105,59 @@ def apply_changes(log: DataFrame, key: str, seq: str, op: str, fields: Sequence[
     for f in fields:
         aggs.append(F.max_by(F.struct(F.col(seq).alias("s"), F.col(f).alias("v")),
                              F.when(is_patch & supplied[f], F.col(seq))).alias(f"_p_{f}"))
-    state = log.groupBy(key).agg(*aggs)
+    return log.groupBy(key).agg(*aggs)
+
+
+def merge_partials(partials: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Combine several summaries per key into one (exact: latest by sequence)."""
+    aggs = [F.max_by("_reset", F.col("_reset.s")).alias("_reset"),
+            F.max("_last_patch").alias("_last_patch"), F.max("_last").alias("_last")]
+    aggs += [F.max_by(f"_p_{f}", F.col(f"_p_{f}.s")).alias(f"_p_{f}") for f in fields]
+    return partials.groupBy(key).agg(*aggs)
+
+
+def finish_changes(partials: DataFrame, key: str, fields: Sequence[str], put: str = "put",
+                   seq_as: str = "last_update_id") -> DataFrame:
+    """Final rows from per-key summaries: a field's value is the latest patch
+    after the last reset which supplies it, else the put's value, else null;
+    a key exists when its last reset is a put or a patch follows it."""
     reset_seq = F.col("_reset.s")
+
     def after_reset(s: Column) -> Column:
         return reset_seq.isNull() | (s > reset_seq)
 
     exists = (F.col("_reset.op") == put) | (F.col("_last_patch").isNotNull() & after_reset(F.col("_last_patch")))
     cols = [F.col(key)]
     for f in fields:
-        p = F.col(f"_p_{f}")
-        from_patch = p.isNotNull() & after_reset(F.col(f"_p_{f}.s"))
+        from_patch = F.col(f"_p_{f}").isNotNull() & after_reset(F.col(f"_p_{f}.s"))
         from_put = F.when(F.col("_reset.op") == put, F.col(f"_reset.{f}"))
         cols.append(F.when(from_patch, F.col(f"_p_{f}.v")).otherwise(from_put).alias(f))
     cols.append(F.col("_last").alias(seq_as))
-    return state.filter(F.coalesce(exists, F.lit(False))).select(*cols)
+    return partials.filter(F.coalesce(exists, F.lit(False))).select(*cols)
+
+
+def replace_slice_in_table(table_path: str, batch: DataFrame, ts: str, day_col: str = "day") -> DataFrame:
+    """Replace the batch's time range inside a table partitioned by UTC day,
+    rewriting only the day partitions the range touches (dynamic partition
+    overwrite stages the new files before it swaps the partitions in).
+    Returns the whole table read back."""
+    spark = batch.sparkSession
+    table = spark.read.parquet(table_path)
+    cols = [c for c in table.columns if c != day_col]
+    bounds = batch.agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
+    days = bounds.select(F.explode(F.sequence(F.to_date("_lo"), F.to_date("_hi"))).alias(day_col))
+    affected = table.join(F.broadcast(days), day_col, "left_semi").select(*cols)
+    new_days = replace_slice(affected, batch.select(*cols), ts).withColumn(day_col, F.to_date(ts))
+    (new_days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day_col).parquet(table_path))
+    return spark.read.parquet(table_path).select(*cols)
+
+
+def apply_changes(log: DataFrame, key: str, seq: str, op: str, fields: Sequence[str],
+                  supplied: Mapping[str, Column], put: str = "put", patch: str = "patch",
+                  delete: str = "delete", seq_as: str = "last_update_id") -> DataFrame:
+    """Final state of a keyed store after an ordered log of put, patch and
+    delete changes, in one partial aggregation per key. Replayed identical
+    log rows change nothing; a patch on a missing key creates it."""
+    partials = change_partials(log, key, seq, op, fields, supplied, put, patch, delete)
+    return finish_changes(partials, key, fields, put, seq_as)

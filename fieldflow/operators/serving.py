@@ -59,7 +59,7 @@ def read_with_fallback(snapshot: DataFrame, source: DataFrame, key: str, as_of:
     cached = decode(live).withColumn("origin", F.lit("cache"))
     fallback = (source.join(live.select(F.col("key").alias(key)), on=key, how="left_anti")
                       .withColumn("origin", F.lit("source")))
-    return cached.unionByName(fallback)
+    return cached.unionByName(fallback.select(*cached.columns))
 
 
 def freshness_report(snapshot: DataFrame, as_of: str) -> DataFrame:
