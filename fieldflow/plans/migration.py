@@ -336,3 +336,83 @@ def soil_alert_rows(spark: SparkSession, base: str) -> DataFrame:
     return soil_alerts(tables.readings(spark, base), tables.sensors(spark, base))
 
 
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+_CURRENT_SENSORS_CTE = """
+current_sensors AS (
+  SELECT sensor_id, device_id,
+         upper(coalesce(nullif(trim(farm_id), ''), nullif(trim(farm_code), ''))) AS farm,
+         trim(crop) AS crop, lat, lon, model, updated_at, registrations
+  FROM (SELECT *, count(*) OVER (PARTITION BY sensor_id) AS registrations,
+               row_number() OVER (PARTITION BY sensor_id ORDER BY updated_at DESC) AS rn
+        FROM sensors)
+  WHERE rn = 1
+)"""
+
+_DOCUMENTS_CTE = _CURRENT_SENSORS_CTE + """,
+documents AS (
+  SELECT r.reading_id, r.ts_utc, c.farm AS farmId, c.device_id AS deviceId, c.crop
+  FROM (SELECT DISTINCT * FROM readings) r JOIN current_sensors c ON r.sensor_id = c.sensor_id
+)"""
+
+LATEST_SENSOR_REGISTRY_SQL = "WITH" + _CURRENT_SENSORS_CTE + """
+SELECT sensor_id, device_id, coalesce(farm, 'UNKNOWN_FARM') AS farm, crop, lat, lon, model, updated_at,
+       registrations
+FROM current_sensors
+"""
+
+RESOLVE_SENSOR_ALIASES_SQL = """
+SELECT sensor_id, device_id,
+       coalesce(upper(coalesce(nullif(trim(farm_id), ''), nullif(trim(farm_code), ''))), 'UNKNOWN_FARM') AS farm,
+       crop, lat, lon, model, updated_at
+FROM sensors
+"""
+
+MATCH_CROP_IGNORE_CASE_SQL = """
+SELECT sensor_id, device_id, farm_id, farm_code, crop, lat, lon, model, updated_at
+FROM sensors WHERE lower(crop) = lower('tomato')
+"""
+
+FIND_ORPHAN_READINGS_SQL = """
+SELECT r.* FROM readings r
+WHERE NOT EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = r.sensor_id)
+"""
+
+SHARD_COUNTS_SQL = "WITH" + _DOCUMENTS_CTE + """
+SELECT 'readings_' || coalesce(farmId, 'UNKNOWN_FARM') || '_' || strftime(ts_utc, '%Y-%m-%d') AS shard,
+       count(*) AS count
+FROM documents GROUP BY 1
+"""
+
+HASH_SHARD_COUNTS_SQL = "WITH" + _DOCUMENTS_CTE + """
+SELECT (1 + (CASE WHEN deviceId IS NULL OR deviceId = '' THEN 0
+                  ELSE list_sum(list_transform(string_split(deviceId, ''), lambda ch: unicode(ch))) END) % 4)::INTEGER
+         AS shard,
+       count(*) AS count
+FROM documents GROUP BY 1
+"""
+
+MIGRATION_STATS_SQL = "WITH" + _DOCUMENTS_CTE + """
+SELECT count(*) AS documents,
+       count(DISTINCT 'readings_' || coalesce(farmId, 'UNKNOWN_FARM') || '_' || strftime(ts_utc, '%Y-%m-%d')) AS shards,
+       count(DISTINCT farmId) AS farms,
+       count(DISTINCT CAST(ts_utc AS DATE)) AS days,
+       count(*)::DOUBLE / nullif(count(DISTINCT 'readings_' || coalesce(farmId, 'UNKNOWN_FARM') || '_'
+                                       || strftime(ts_utc, '%Y-%m-%d')), 0) AS docs_per_shard
+FROM documents
+"""
+
+SOIL_ALERT_ROWS_SQL = "WITH" + _CURRENT_SENSORS_CTE + """,
+series AS (
+  SELECT sensor_id, CAST(ts_utc AS DATE) AS day, avg(soil_moisture) AS m, count(*) AS n
+  FROM (SELECT DISTINCT * FROM readings)
+  WHERE soil_moisture IS NOT NULL AND NOT isnan(soil_moisture)
+  GROUP BY 1, 2
+)
+SELECT s.sensor_id::VARCHAR || '-' || strftime(s.day, '%Y-%m-%d') AS field_id, c.crop,
+       round(s.m::DECIMAL(38, 10), 2)::DECIMAL(5, 2) AS avg_moisture, s.n::INTEGER AS readings, true AS alert
+FROM series s LEFT JOIN current_sensors c ON s.sensor_id = c.sensor_id
+WHERE s.m < 12
+"""

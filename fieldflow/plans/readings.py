@@ -140,3 +140,93 @@ def publish_sensor_snapshots(spark: SparkSession, base: str, as_of: str = "2025-
     return serving.write_snapshots(snap, path)
 
 
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+DROP_INCOMPLETE_READINGS_SQL = """
+SELECT * FROM readings
+WHERE sensor_id IS NOT NULL AND ts_utc IS NOT NULL
+  AND soil_moisture IS NOT NULL AND NOT isnan(soil_moisture)
+  AND temp_c IS NOT NULL AND NOT isnan(temp_c)
+  AND battery_v IS NOT NULL AND NOT isnan(battery_v)
+"""
+
+FLAG_READING_QUALITY_SQL = """
+SELECT *, coalesce(battery_v < 3.5 AND NOT isnan(battery_v), false) AS low_battery,
+       coalesce(isnan(temp_c) OR temp_c < -5 OR temp_c > 50, false) AS temp_outlier,
+       (soil_moisture IS NULL OR isnan(soil_moisture) OR temp_c IS NULL OR isnan(temp_c)
+        OR battery_v IS NULL OR isnan(battery_v)) AS missing_value,
+       NOT (soil_moisture IS NULL OR isnan(soil_moisture) OR temp_c IS NULL OR isnan(temp_c)
+            OR battery_v IS NULL OR isnan(battery_v))
+       AND NOT coalesce(isnan(temp_c) OR temp_c < -5 OR temp_c > 50, false) AS valid
+FROM readings
+"""
+
+AUDIT_READINGS_SQL = """
+SELECT 'rows' AS "check", count(*) AS violations FROM readings
+UNION ALL SELECT 'repeated_rows', count(*) - count(DISTINCT reading_id) FROM readings
+UNION ALL SELECT 'null_soil_moisture', count(*) FILTER (WHERE soil_moisture IS NULL) FROM readings
+UNION ALL SELECT 'null_temp_c', count(*) FILTER (WHERE temp_c IS NULL) FROM readings
+UNION ALL SELECT 'null_battery_v', count(*) FILTER (WHERE battery_v IS NULL) FROM readings
+UNION ALL SELECT 'nonfinite_temp_c', count(*) FILTER (WHERE isnan(temp_c) OR isinf(temp_c)) FROM readings
+UNION ALL SELECT 'soil_out_of_range', count(*) FILTER (WHERE NOT isnan(soil_moisture)
+                                                      AND (soil_moisture < 0 OR soil_moisture > 100)) FROM readings
+UNION ALL SELECT 'battery_out_of_range', count(*) FILTER (WHERE NOT isnan(battery_v)
+                                                         AND (battery_v < 2.5 OR battery_v > 4.5)) FROM readings
+UNION ALL SELECT 'time_outside_span', count(*) FILTER (WHERE ts_utc < TIMESTAMPTZ '2025-09-01 00:00:00+00'
+                                                      OR ts_utc >= TIMESTAMPTZ '2025-12-01 00:00:00+00') FROM readings
+"""
+
+SUMMARIZE_READINGS_SQL = """
+SELECT count(*) AS rows,
+       count(soil_moisture) FILTER (WHERE NOT isnan(soil_moisture)) AS soil_n,
+       sum(soil_moisture) FILTER (WHERE NOT isnan(soil_moisture)) AS soil_sum,
+       avg(soil_moisture) FILTER (WHERE NOT isnan(soil_moisture)) AS soil_mean,
+       count(temp_c) FILTER (WHERE NOT isnan(temp_c)) AS temp_n,
+       sum(temp_c) FILTER (WHERE NOT isnan(temp_c)) AS temp_sum,
+       avg(temp_c) FILTER (WHERE NOT isnan(temp_c)) AS temp_mean,
+       count(battery_v) FILTER (WHERE NOT isnan(battery_v)) AS battery_n,
+       sum(battery_v) FILTER (WHERE NOT isnan(battery_v)) AS battery_sum,
+       avg(battery_v) FILTER (WHERE NOT isnan(battery_v)) AS battery_mean,
+       max(ts_utc) AS latest_ts
+FROM readings
+"""
+
+LATEST_READING_PER_SENSOR_SQL = """
+SELECT sensor_id, reading_id, ts_utc, soil_moisture, temp_c, battery_v
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY ts_utc DESC, reading_id DESC) AS rn
+      FROM readings)
+WHERE rn = 1
+"""
+
+READINGS_IN_TIME_RANGE_SQL = """
+SELECT * FROM readings
+WHERE ts_utc >= TIMESTAMPTZ '2025-10-01 00:00:00+00' AND ts_utc <= TIMESTAMPTZ '2025-10-31 23:59:59+00'
+"""
+
+PREVIEW_READINGS_SQL = """
+SELECT position::INTEGER AS position, reading_id, sensor_id, ts_utc, soil_moisture, temp_c, battery_v, total
+FROM (SELECT *, row_number() OVER (ORDER BY reading_id) AS position, count(*) OVER () AS total FROM readings)
+WHERE position <= 20
+"""
+
+ASSIGN_READING_IDS_SQL = """
+SELECT reading_id, md5(sensor_id::VARCHAR || '|' || strftime(ts_utc, '%Y-%m-%dT%H:%M:%SZ')) AS doc_id
+FROM readings
+"""
+
+NUMBER_READING_BATCHES_SQL = """
+SELECT seq, reading_id, ts_utc, printf('batch-%06d', seq // 1000) AS batch_label
+FROM (SELECT reading_id, ts_utc, row_number() OVER (ORDER BY ts_utc, reading_id) - 1 AS seq FROM readings)
+"""
+
+UPDATE_WHERE_READINGS_SQL = """
+SELECT reading_id, sensor_id, ts_utc, soil_moisture,
+       CASE WHEN isnan(temp_c) OR temp_c < -50 OR temp_c > 60 THEN NULL ELSE temp_c END AS temp_c, battery_v
+FROM readings
+"""
+
+DELETE_WHERE_READINGS_SQL = """
+SELECT * FROM readings WHERE NOT coalesce(battery_v < 3.2, false)
+"""
