@@ -129,3 +129,25 @@ def attach_batch_average(spark: SparkSession, base: str) -> DataFrame:
     items = items_of(spark, base)
     out = joins.attach_group_average(items, F.coalesce(F.col("reading"), F.lit(0.0)), ["batch_id"], "batch_avg")
     return out.select("batch_id", "position", "id", "reading", "batch_avg")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+_ITEMS_CTE = """
+batches AS (SELECT DISTINCT ON (batch_id) * FROM sync_batches),
+items AS (
+  SELECT batch_id, (i - 1)::INTEGER AS position, device_id, received_at, data[i].id AS id,
+         data[i].sensorId AS sensorId, data[i].reading AS reading, data[i].timestamp AS timestamp,
+         data[i].notes AS notes,
+         CASE WHEN metadata IS NOT NULL THEN metadata.author ELSE data[i].metadata.author END AS author,
+         CASE WHEN metadata IS NOT NULL THEN metadata.last_sync ELSE data[i].metadata.last_sync END AS last_sync
+  FROM (SELECT *, unnest(generate_series(1, len(data))) AS i FROM batches)
+)"""
+
+UNPACK_SYNC_ENVELOPES_SQL = "WITH" + _ITEMS_CTE + " SELECT * FROM items"
+
+ATTACH_BATCH_AVERAGE_SQL = "WITH" + _ITEMS_CTE + """
+SELECT batch_id, position, id, reading,
+       sum(coalesce(reading, 0.0)) OVER (PARTITION BY batch_id) / count(*) OVER (PARTITION BY batch_id) AS batch_avg
+FROM items
+"""

@@ -113,10 +113,16 @@ def summarize_forecast_daily(spark: SparkSession, base: str) -> DataFrame:
 def daily_summary_of(hourly: DataFrame) -> DataFrame:
     """Per location and local day: rounded rain sum, temperature extremes
     and mean, soil moisture mean and peak humidity."""
+    def exact(c: str) -> Column:
+        # Sums and means are taken on the decimal values of the readings, so a
+        # mean that is exactly halfway rounds the same way on every engine.
+        return F.when(~F.isnan(c), F.col(c).cast("decimal(30,10)"))
+
     g = hourly.groupBy("location", F.to_date("local_time").alias("date")).agg(
-        F.sum("precipitation").alias("_rain"), F.max("temperature_2m").alias("_max"),
-        F.min("temperature_2m").alias("_min"), F.avg("temperature_2m").alias("_avg"),
-        F.avg("soil_moisture_0_to_1cm").alias("_soil"), F.max("relative_humidity_2m").alias("_hum"))
+        F.sum(exact("precipitation")).cast("double").alias("_rain"), F.max("temperature_2m").alias("_max"),
+        F.min("temperature_2m").alias("_min"), F.avg(exact("temperature_2m")).cast("double").alias("_avg"),
+        F.avg(exact("soil_moisture_0_to_1cm")).cast("double").alias("_soil"),
+        F.max("relative_humidity_2m").alias("_hum"))
     return g.select("location", "date",
                     round_half_away(F.col("_rain"), 2).alias("rain_sum_mm"),
                     round_half_away(F.col("_max"), 1).alias("max_temp_c"),
@@ -159,3 +165,90 @@ def weather_trend(spark: SparkSession, base: str, grain: str = "week") -> DataFr
         return h.groupBy("location", period.alias("period")).agg(
             *[F.avg(src).alias(name) for name, src in measures.items()], F.count(F.lit(1)).alias("rows"))
     return rollups.trend(h, "location", F.col("local_time"), measures, grain)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+_HOURLY_CTE = """
+hourly_rows AS (
+  SELECT series_id, location, fetched_at, i - 1 AS position,
+         try_cast(hourly.time[i] AS TIMESTAMP) AS local_time,
+         hourly.temperature_2m[i] AS temperature_2m, hourly.relative_humidity_2m[i] AS relative_humidity_2m,
+         hourly.precipitation[i] AS precipitation, hourly.wind_speed_10m[i] AS wind_speed_10m,
+         hourly.wind_gusts_10m[i] AS wind_gusts_10m, hourly.soil_temperature_0cm[i] AS soil_temperature_0cm,
+         hourly.soil_moisture_0_to_1cm[i] AS soil_moisture_0_to_1cm
+  FROM (SELECT *, unnest(generate_series(1, len(hourly.time))) AS i FROM forecast_series WHERE hourly.time IS NOT NULL)
+),
+hourly_table AS (
+  SELECT location, local_time, temperature_2m, relative_humidity_2m, precipitation, wind_speed_10m,
+         wind_gusts_10m, soil_temperature_0cm, soil_moisture_0_to_1cm, series_id, fetched_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY location, local_time
+                                     ORDER BY fetched_at DESC, series_id DESC) AS rn
+        FROM hourly_rows WHERE local_time IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+_DAILY_CTE = """
+daily_rows AS (
+  SELECT series_id, location, fetched_at, try_cast(daily.time[i] AS DATE) AS date,
+         daily.temperature_2m_max[i] AS hi, daily.temperature_2m_min[i] AS lo,
+         daily.temperature_2m_mean[i] AS mean, daily.precipitation_sum[i] AS rain
+  FROM (SELECT *, unnest(generate_series(1, len(daily.time))) AS i FROM forecast_series WHERE daily.time IS NOT NULL)
+),
+daily_table AS (
+  SELECT location, date, hi AS max_temp_c, lo AS min_temp_c, coalesce(mean, (hi + lo) / 2) AS mean_temp_c,
+         rain AS precipitation_mm,
+         CASE WHEN rain IS NULL THEN 'unknown' WHEN rain = 0 THEN 'dry' WHEN rain < 2 THEN 'light'
+              WHEN rain < 10 THEN 'moderate' ELSE 'heavy' END AS rain_class
+  FROM (SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY fetched_at DESC, series_id DESC) AS rn
+        FROM daily_rows WHERE date IS NOT NULL)
+  WHERE rn = 1
+),
+trailing_days AS (
+  SELECT * FROM daily_table
+  WHERE date BETWEEN (SELECT max(date) FROM daily_table) - INTERVAL 12 MONTH AND (SELECT max(date) FROM daily_table)
+)"""
+
+UNZIP_FORECAST_SERIES_SQL = "WITH" + _HOURLY_CTE + """
+SELECT series_id, position::INTEGER AS position, location, local_time, temperature_2m, relative_humidity_2m,
+       precipitation, wind_speed_10m, wind_gusts_10m, soil_temperature_0cm, soil_moisture_0_to_1cm
+FROM hourly_rows
+"""
+
+LOAD_FORECAST_HOURLY_SQL = "WITH" + _HOURLY_CTE + " SELECT * FROM hourly_table"
+
+ORDERED_FORECAST_SERIES_SQL = LOAD_FORECAST_HOURLY_SQL
+
+MONTHLY_BY_LOCATION_SQL = "WITH" + _HOURLY_CTE + """
+SELECT location, date_trunc('month', local_time)::DATE AS month, avg(temperature_2m) AS avg_temp_c,
+       sum(precipitation) AS total_rain_mm, count(*) AS rows
+FROM hourly_table GROUP BY 1, 2
+"""
+
+WEATHER_TREND_SQL = "WITH" + _HOURLY_CTE + """
+SELECT location, date_trunc('week', local_time)::DATE AS period, avg(temperature_2m) AS avg_temp_c,
+       avg(relative_humidity_2m) AS avg_humidity, avg(wind_speed_10m) AS avg_wind, count(*) AS rows
+FROM hourly_table GROUP BY 1, 2
+"""
+
+DAILY_FORECAST_SUMMARY_SQL = "WITH" + _HOURLY_CTE + """
+SELECT location, local_time::DATE AS date,
+       round(sum(precipitation::DECIMAL(30, 10))::DECIMAL(38, 10), 2)::DOUBLE AS rain_sum_mm,
+       round(max(temperature_2m)::DECIMAL(38, 10), 1)::DOUBLE AS max_temp_c,
+       round(min(temperature_2m)::DECIMAL(38, 10), 1)::DOUBLE AS min_temp_c,
+       round(avg(temperature_2m::DECIMAL(30, 10))::DECIMAL(38, 10), 1)::DOUBLE AS avg_temp_c,
+       round(avg(soil_moisture_0_to_1cm::DECIMAL(30, 10))::DECIMAL(38, 10), 4)::DOUBLE AS avg_soil_moisture,
+       round(max(relative_humidity_2m)::DECIMAL(38, 10), 1)::DOUBLE AS peak_humidity
+FROM hourly_table GROUP BY 1, 2
+"""
+
+SUMMARIZE_FORECAST_DAILY_SQL = "WITH" + _DAILY_CTE + " SELECT * FROM daily_table"
+
+TRAILING_YEAR_FORECAST_SQL = "WITH" + _DAILY_CTE + " SELECT * FROM trailing_days"
+
+MONTHLY_EXTREMES_TRAILING_YEAR_SQL = "WITH" + _DAILY_CTE + """
+SELECT location, date_trunc('month', date)::DATE AS month,
+       sum(coalesce(max_temp_c, 0)) / count(*) AS avg_max_c, sum(coalesce(min_temp_c, 0)) / count(*) AS avg_min_c,
+       sum(coalesce(precipitation_mm, 0)) AS total_rain_mm, count(*) AS days
+FROM trailing_days GROUP BY 1, 2
+"""

@@ -318,7 +318,8 @@ def soil_alerts(readings: DataFrame, sensors: DataFrame, threshold: float = 12.0
     series = (readings.dropDuplicates(["reading_id"])
               .filter(present(F.col("soil_moisture")))
               .groupBy("sensor_id", F.to_date("ts_utc").alias("day"))
-              .agg(F.avg("soil_moisture").alias("_mean"), F.count(F.lit(1)).alias("_n"))
+              .agg(F.avg(F.col("soil_moisture").cast("decimal(30,10)")).alias("_mean"),
+                   F.count(F.lit(1)).alias("_n"))
               .filter(F.col("_mean") < threshold))
     crops = current_sensors(sensors).select("sensor_id", "crop")
     out = series.join(crops, on="sensor_id", how="left")
@@ -406,7 +407,7 @@ FROM documents
 
 SOIL_ALERT_ROWS_SQL = "WITH" + _CURRENT_SENSORS_CTE + """,
 series AS (
-  SELECT sensor_id, CAST(ts_utc AS DATE) AS day, avg(soil_moisture) AS m, count(*) AS n
+  SELECT sensor_id, CAST(ts_utc AS DATE) AS day, avg(soil_moisture::DECIMAL(30, 10)) AS m, count(*) AS n
   FROM (SELECT DISTINCT * FROM readings)
   WHERE soil_moisture IS NOT NULL AND NOT isnan(soil_moisture)
   GROUP BY 1, 2

@@ -132,3 +132,34 @@ def detach_delete_label(spark: SparkSession, base: str, label: str = "Reading")
     """The graph left after removing ``label`` nodes and their edges."""
     n, e = graph.detach_delete(nodes(spark, base), edges(spark, base), label)
     return graph.graph_as_set(n, e)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+_PATHS_CTE = """
+edges_distinct AS (SELECT DISTINCT ON (src, type, dst) * FROM graph_edges),
+paths AS (
+  SELECT f.node_id AS n0, f.props AS p0, d.node_id AS n1, d.props AS p1, r.node_id AS n2, r.props AS p2
+  FROM graph_nodes f
+  JOIN edges_distinct h ON h.src = f.node_id AND h.type = 'HAS_DEVICE'
+  JOIN graph_nodes d ON d.node_id = h.dst
+  JOIN edges_distinct g ON g.src = d.node_id AND g.type = 'GENERATES'
+  JOIN graph_nodes r ON r.node_id = g.dst
+  WHERE list_contains(f.labels, 'Farm') AND list_contains(d.labels, 'Device') AND list_contains(r.labels, 'Reading')
+)"""
+
+COUNT_GRAPH_PATHS_SQL = "WITH" + _PATHS_CTE + " SELECT count(*) AS paths FROM paths"
+
+MATCH_GRAPH_PATHS_SQL = "WITH" + _PATHS_CTE + """
+SELECT coalesce(p0['farmId'], CASE WHEN starts_with(n0, 'farm:') THEN n0[6:] ELSE n0 END) AS farm_id,
+       coalesce(p0['name'], p0['farmId'], CASE WHEN starts_with(n0, 'farm:') THEN n0[6:] ELSE n0 END) AS farm_name,
+       coalesce(p1['deviceId'], CASE WHEN starts_with(n1, 'device:') THEN n1[8:] ELSE n1 END) AS device_id,
+       coalesce(p1['model'], 'unknown') AS model, n2 AS reading_node,
+       try_cast(p2['ts'] AS TIMESTAMPTZ) AS ts, try_cast(trim(p2['soilMoisture']) AS DOUBLE) AS soil_moisture,
+       try_cast(trim(p2['tempC']) AS DOUBLE) AS temp_c
+FROM paths
+"""
+
+SCAN_GRAPH_NODES_SQL = """
+SELECT node_id, labels, props FROM graph_nodes WHERE list_contains(labels, 'Device')
+"""

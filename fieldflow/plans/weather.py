@@ -396,3 +396,120 @@ def serve_daily_with_fallback(snapshot: DataFrame, daily: DataFrame, as_of: str)
     daily_keys = snapshot.filter(F.col("key").startswith("weather:daily:"))
     out = serving.read_with_fallback(daily_keys, keyed, "key", as_of, decode_daily_payload)
     return out.select(*DAILY_COLUMNS, "origin")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+_ELEMENTS_CTE = """
+elements AS (
+  SELECT bundle_id, etl_batch_id, api_request_id, fetched_at, 'current' AS list, i - 1 AS position,
+         observations[i] AS e
+  FROM (SELECT *, unnest(generate_series(1, len(observations))) AS i FROM weather_bundles)
+  UNION ALL
+  SELECT bundle_id, etl_batch_id, api_request_id, fetched_at, 'historical', i - 1, historical_observations[i]
+  FROM (SELECT *, unnest(generate_series(1, len(historical_observations))) AS i FROM weather_bundles
+        WHERE historical_observations IS NOT NULL)
+),
+converted AS (
+  SELECT *,
+    CASE WHEN regexp_matches(e.obs_time,
+              '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}(:\\d{2}(\\.\\d+)?)?(Z|[+-]\\d{2}:?\\d{2})$')
+         THEN try_cast(e.obs_time AS TIMESTAMPTZ) END AS ts,
+    CASE WHEN e.station IS NULL OR string_split(e.station, '/')[-1] = '' THEN 'unknown'
+         ELSE string_split(e.station, '/')[-1] END AS station_id,
+    CASE WHEN e.temperature.value IS NULL THEN NULL
+         WHEN e.temperature.unit_code = 'wmoUnit:K' THEN e.temperature.value - 273.15
+         WHEN e.temperature.unit_code = 'wmoUnit:degC' THEN e.temperature.value
+         WHEN e.temperature.unit_code = 'wmoUnit:degF' THEN (e.temperature.value - 32) * 5 / 9
+         WHEN e.temperature.unit_code IS NULL AND e.temperature.value > 100 THEN e.temperature.value - 273.15
+         ELSE e.temperature.value END AS temperature_c,
+    CASE WHEN e.precipitation_last_hour.value IS NULL THEN NULL
+         WHEN e.precipitation_last_hour.unit_code = 'wmoUnit:m' THEN e.precipitation_last_hour.value * 1000
+         WHEN e.precipitation_last_hour.unit_code = 'wmoUnit:mm' THEN e.precipitation_last_hour.value
+         WHEN e.precipitation_last_hour.unit_code IS NULL AND e.precipitation_last_hour.value < 1
+              THEN e.precipitation_last_hour.value * 1000
+         ELSE e.precipitation_last_hour.value END AS rainfall_mm,
+    e.relative_humidity.value AS humidity_percent, e.wind_speed.value AS wind_speed_ms,
+    e.sea_level_pressure.value AS pressure_pa
+  FROM elements
+),
+parsed AS (
+  SELECT *, station_id || '_' || epoch(ts)::BIGINT::VARCHAR AS observation_id FROM converted WHERE ts IS NOT NULL
+),
+observation_rows AS (
+  SELECT observation_id, station_id, ts, temperature_c, rainfall_mm, humidity_percent, wind_speed_ms, pressure_pa,
+         fetched_at AS source_timestamp, api_request_id, etl_batch_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY observation_id
+                                     ORDER BY fetched_at DESC, bundle_id DESC, list = 'current' DESC, position) AS rn
+        FROM parsed)
+  WHERE rn = 1
+),
+hourly AS (
+  SELECT date_trunc('hour', ts) AS hour, CAST(date_trunc('hour', ts) AS DATE) AS date,
+         avg(temperature_c) AS avg_temperature_c, max(rainfall_mm) AS max_rainfall_mm,
+         avg(humidity_percent) AS avg_humidity_percent, max(temperature_c) AS max_temperature_c,
+         min(temperature_c) AS min_temperature_c, count(*) AS observation_count
+  FROM observation_rows WHERE temperature_c IS NOT NULL GROUP BY 1, 2
+),
+daily AS (
+  SELECT date, avg(avg_temperature_c) AS avg_temperature_c, sum(max_rainfall_mm) AS total_rainfall_mm,
+         avg(avg_humidity_percent) AS avg_humidity_percent, max(max_temperature_c) AS max_temperature_c,
+         min(min_temperature_c) AS min_temperature_c, sum(observation_count)::BIGINT AS observation_count
+  FROM hourly GROUP BY 1
+),
+monthly AS (
+  SELECT year(date)::INTEGER AS year, month(date)::INTEGER AS month, avg(avg_temperature_c) AS avg_temperature_c,
+         sum(total_rainfall_mm) AS total_rainfall_mm,
+         CASE WHEN avg(avg_humidity_percent) > 100 THEN 100.0 ELSE avg(avg_humidity_percent) END
+           AS avg_humidity_percent,
+         max(max_temperature_c) AS max_temperature_c, min(min_temperature_c) AS min_temperature_c,
+         sum(observation_count)::BIGINT AS observation_count, count(*) AS days
+  FROM daily GROUP BY 1, 2
+)"""
+
+ROLLUP_WEATHER_HOURLY_SQL = "WITH" + _ELEMENTS_CTE + " SELECT * FROM hourly"
+
+ROLLUP_WEATHER_DAILY_SQL = "WITH" + _ELEMENTS_CTE + " SELECT * FROM daily"
+
+ROLLUP_WEATHER_MONTHLY_SQL = "WITH" + _ELEMENTS_CTE + " SELECT * FROM monthly"
+
+LAST_DAYS_WITH_DATA_SQL = "WITH" + _ELEMENTS_CTE + """
+SELECT (row_number() OVER (ORDER BY date DESC))::INTEGER AS rank, * FROM daily ORDER BY date DESC LIMIT 7
+"""
+
+COMPLETENESS_BY_DAY_SQL = "WITH" + _ELEMENTS_CTE + """,
+per_day AS (
+  SELECT CAST(ts AS DATE) AS date, count(*) AS n,
+         count(*) FILTER (WHERE temperature_c IS NULL OR rainfall_mm IS NULL OR humidity_percent IS NULL) AS nulls
+  FROM observation_rows GROUP BY 1
+)
+SELECT d.date::DATE AS date, coalesce(n, 0) AS rows, coalesce(nulls, 0) AS null_metrics,
+       CASE WHEN coalesce(n, 0) = 0 THEN 'out-of-sync' WHEN nulls > 0 THEN 'partial' ELSE 'full' END AS status
+FROM generate_series(DATE '2025-09-01', DATE '2025-11-30', INTERVAL 1 DAY) d(date)
+LEFT JOIN per_day p ON p.date = d.date::DATE
+"""
+
+LINEAGE_LOOKUP_SQL = "WITH" + _ELEMENTS_CTE + """,
+first_fetch AS (
+  SELECT regexp_extract(etl_batch_id, '^(etl-\\d{8}-)', 1) AS prefix
+  FROM weather_bundles ORDER BY fetched_at, bundle_id LIMIT 1
+)
+SELECT etl_batch_id, bundle_id, api_request_id, list, position::INTEGER AS position, observation_id, ts
+FROM parsed, first_fetch
+WHERE prefix <> '' AND starts_with(etl_batch_id, prefix)
+"""
+
+PERIOD_OVERVIEW_SQL = "WITH" + _ELEMENTS_CTE + """,
+last_months AS (SELECT * FROM monthly ORDER BY year DESC, month DESC LIMIT 12),
+totals AS (
+  SELECT count(*) AS months, coalesce(sum(total_rainfall_mm), 0.0) AS total_rainfall_mm,
+         coalesce(sum(avg_temperature_c), 0.0) / nullif(count(*), 0) AS c,
+         coalesce(sum(avg_humidity_percent), 0.0) / nullif(count(*), 0) AS h
+  FROM last_months
+)
+SELECT months, total_rainfall_mm, c AS avg_temperature_c, h AS avg_humidity_percent,
+       c * 9 / 5 + 32 AS avg_temperature_f, c * 9 / 5 + 32 + 8 AS est_high_f, c * 9 / 5 + 32 - 8 AS est_low_f,
+       CASE WHEN c * 9 / 5 + 32 > 75 THEN 'Sunny' WHEN c * 9 / 5 + 32 > 60 THEN 'Partly Cloudy'
+            WHEN c * 9 / 5 + 32 > 45 THEN 'Cloudy' ELSE 'Cool' END AS label
+FROM totals
+"""
