@@ -48,10 +48,16 @@ def number_text(x: Column) -> Column:
 
 
 def string_text(x: Column) -> Column:
-    """JSON string literal of a text value (quoted and escaped), or null."""
-    arr = F.to_json(F.array(x.cast("string")))  # ["..."]
-    inner = F.regexp_replace(F.regexp_replace(arr, r"^\[", ""), r"\]$", "")
-    return F.when(x.isNotNull(), inner)
+    """JSON string literal of a text value (quoted and escaped), or null.
+
+    Text without quotes, backslashes or control characters is only quoted;
+    anything else goes through the JSON writer for its escapes.
+    """
+    t = x.cast("string")
+    arr = F.to_json(F.array(t))  # ["..."]
+    escaped = F.regexp_replace(F.regexp_replace(arr, r"^\[", ""), r"\]$", "")
+    plain = F.concat(F.lit('"'), t, F.lit('"'))
+    return F.when(t.isNull(), F.lit(None)).when(t.rlike(r'^[^"\\\x00-\x1f]*$'), plain).otherwise(escaped)
 
 
 def instant_text(x: Column) -> Column:

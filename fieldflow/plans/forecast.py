@@ -18,6 +18,7 @@ from fieldflow.operators import conform, rollups
 from fieldflow.operators.joins import latest_per_key
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
+from fieldflow.sources.layout import cluster_for_write
 
 HOURLY_MEASURES = ["temperature_2m", "relative_humidity_2m", "precipitation", "wind_speed_10m",
                    "wind_gusts_10m", "soil_temperature_0cm", "soil_moisture_0_to_1cm"]
@@ -71,7 +72,7 @@ def load_forecast_hourly(spark: SparkSession, base: str, out_path: str | None =
     replaces the months it writes) and return it."""
     path = out_path or scratch_dir(spark, "forecast-hourly")
     rows = forecast_hourly(spark, base).withColumn("month", F.date_format("local_time", "yyyy-MM"))
-    (rows.repartition("month").sortWithinPartitions("location", "local_time")
+    (cluster_for_write(rows, ["month"], salt_from=["location"]).sortWithinPartitions("month", "location", "local_time")
          .write.mode("overwrite").partitionBy("month").parquet(path))
     return spark.read.parquet(path).select(*HOURLY_COLUMNS)
 

@@ -22,6 +22,7 @@ from fieldflow.operators import conform, joins
 from fieldflow.operators.enrich import md5_text, sha256_text
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
+from fieldflow.sources.layout import cluster_for_write
 
 log = logging.getLogger(__name__)
 
@@ -221,14 +222,16 @@ def write_shards(docs: DataFrame, path: str, shard_col: str = "shard",
     """Write one JSON folder per shard (``<folder_col>=<safe name>``) and
     return rows written per folder, read back from the files.
 
-    Rows are clustered by shard before the write so each shard is written
-    by few tasks; dynamic partition overwrite makes a rerun replace the
-    folders it writes.
+    Rows are clustered by shard before the write so each shard folder gets
+    one file (shards are many and mostly small; a file is streamed out, so a
+    hot shard costs time in one task, not memory); dynamic partition
+    overwrite makes a rerun replace the folders it writes.
     """
     out = docs.withColumn(folder_col, safe_name(F.col(shard_col)))
-    (out.repartition(folder_col).write.mode("overwrite")
+    (cluster_for_write(out, [folder_col], spread=1).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(folder_col).json(path))
-    back = docs.sparkSession.read.schema(out.drop(folder_col).schema).json(path)
+    # Only the shard name is parsed back; the folder comes from the path.
+    back = docs.sparkSession.read.schema(f"`{shard_col}` string").json(path)
     return back.groupBy(folder_col, shard_col).agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -18,6 +18,7 @@ from fieldflow.operators import retrieval, rollups, serving
 from fieldflow.operators.quality import completeness_status
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
+from fieldflow.sources.layout import cluster_for_write
 
 OBS_COLUMNS = ["observation_id", "station_id", "ts", "temperature_c", "rainfall_mm", "humidity_percent",
                "wind_speed_ms", "pressure_pa", "source_timestamp", "api_request_id", "etl_batch_id",
@@ -191,9 +192,9 @@ def load_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     obs = Observation(f"load_{table or 'table'}")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = cluster_for_write(out, partition_by)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
