@@ -15,7 +15,7 @@ from fieldflow.functions import variant as V
 from fieldflow.functions.times import parse_instant_lenient
 from fieldflow.operators.changes import apply_changes, upsert_patch
 from fieldflow.session import scratch_dir
-from fieldflow.sources import store, tables
+from fieldflow.sources import tables
 
 FIELDS = ["reading", "unit", "updated_at", "meta"]
 STATE_COLUMNS = ["sensor_key"] + FIELDS + ["last_update_id"]
@@ -53,11 +53,12 @@ def final_state(log: DataFrame) -> DataFrame:
                          {f: F.col(f"has_{f}") for f in FIELDS}).select(*STATE_COLUMNS)
 
 
-def apply_change_log(spark: SparkSession, base: str, state_root: str | None = None) -> DataFrame:
-    """Final keyed state after the ordered change log, written as a new
-    version of the state table and read back."""
-    root = state_root or scratch_dir(spark, "sensor-store")
-    path = store.write_next(final_state(updates(spark, base)), root)
+def apply_change_log(spark: SparkSession, base: str, state_path: str | None = None) -> DataFrame:
+    """Final keyed state after the ordered change log, written to the state
+    table (replacing it: the state is a function of the whole log, so
+    replaying the log writes the same table) and read back."""
+    path = state_path or scratch_dir(spark, "sensor-store")
+    final_state(updates(spark, base)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*STATE_COLUMNS)
 
 

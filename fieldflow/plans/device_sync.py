@@ -16,7 +16,7 @@ from fieldflow.functions.times import parse_instant_lenient, parse_zoned_instant
 from fieldflow.operators import joins, quality
 from fieldflow.operators.changes import upsert_replace
 from fieldflow.session import scratch_dir
-from fieldflow.sources import store, tables
+from fieldflow.sources import keyed, tables
 
 log = logging.getLogger(__name__)
 
@@ -73,31 +73,28 @@ def normalize_items(items: DataFrame) -> DataFrame:
     return out.filter(F.col("ts").isNotNull())
 
 
-def upsert_items(items: DataFrame, target_root: str) -> DataFrame:
+def upsert_items(items: DataFrame, target_path: str) -> DataFrame:
     """Upsert normalised items into the keyed target by ``id`` (latest
-    received_at wins, ties to the larger batch id) as a new table version.
-    Logs input items, dropped items and target rows."""
-    spark = items.sparkSession
+    received_at wins, ties to the larger batch id); only the key buckets the
+    items touch are rewritten. Logs input items, dropped items and target
+    rows."""
     counts = Observation("sync_items")
     observed = items.observe(counts, F.count(F.lit(1)).alias("input_items"),
                              F.count_if(parse_zoned_instant(F.col("timestamp")).isNull()).alias("dropped_items"))
     fresh = normalize_items(observed)
     latest = joins.latest_per_key(fresh, ["id"], ["received_at", "batch_id"]).select(*SYNCED_COLUMNS)
-    current = store.read_latest(spark, target_root)
-    merged = latest if current is None else upsert_replace(current.select(*SYNCED_COLUMNS), latest, ["id"],
-                                                           ["received_at", "batch_id"])
-    path = store.write_next(merged, target_root)
-    result = spark.read.parquet(path)
+    result = keyed.merge_into(target_path, latest, ["id"],
+                              lambda current, new: upsert_replace(current, new, ["id"], ["received_at", "batch_id"]))
     stats = counts.get
     log.info("sync: %s input items, %s dropped, %s target rows", stats.get("input_items"),
              stats.get("dropped_items"), result.count())
     return result
 
 
-def sync_device_batches(spark: SparkSession, base: str, target_root: str | None = None) -> DataFrame:
+def sync_device_batches(spark: SparkSession, base: str, target_path: str | None = None) -> DataFrame:
     """Sync all batches into the keyed readings collection and return it."""
-    root = target_root or scratch_dir(spark, "device-sync")
-    return upsert_items(items_of(spark, base), root).select(*SYNCED_COLUMNS)
+    path = target_path or scratch_dir(spark, "device-sync")
+    return upsert_items(items_of(spark, base), path).select(*SYNCED_COLUMNS)
 
 
 def gate_sync_batches(spark: SparkSession, base: str) -> DataFrame:

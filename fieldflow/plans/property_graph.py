@@ -12,7 +12,7 @@ from fieldflow.operators import graph
 from fieldflow.operators.lake import ENVELOPE, wrap_for_lake
 from fieldflow.plans.migration import latest_sensor_registry
 from fieldflow.session import scratch_dir
-from fieldflow.sources import store, tables
+from fieldflow.sources import keyed, tables
 
 PATH_COLUMNS = ["farm_id", "farm_name", "device_id", "model", "reading_node", "ts", "soil_moisture", "temp_c"]
 FARM_DEVICE_READING = ["Farm", "HAS_DEVICE", "Device", "GENERATES", "Reading"]
@@ -82,26 +82,23 @@ def path_documents(paths: DataFrame) -> DataFrame:
     return out.select(*ENVELOPE)
 
 
-def upsert_into_lake(docs: DataFrame, lake_root: str) -> DataFrame:
+def upsert_into_lake(docs: DataFrame, lake_path: str) -> DataFrame:
     """Insert documents whose ``_id`` the lake does not hold yet (existing
-    documents keep their ingest time); a rerun adds nothing. Each run writes
-    a new version of the lake, partitioned by source."""
-    spark = docs.sparkSession
-    current = store.read_latest(spark, lake_root)
-    if current is None:
-        merged = docs
-    else:
-        current = current.select(*ENVELOPE)
-        merged = current.unionByName(docs.join(current.select("_id"), "_id", "left_anti").select(*ENVELOPE))
-    path = store.write_next(merged, lake_root, partition_by=["sourceDB"])
-    return spark.read.parquet(path).select(*ENVELOPE)
-
-
-def export_graph_paths_to_lake(spark: SparkSession, base: str, lake_root: str | None = None) -> DataFrame:
+    documents keep their ingest time); a rerun adds nothing. The lake is
+    partitioned by source and key bucket, and only touched buckets are
+    rewritten."""
+    def insert_missing(current: DataFrame, new: DataFrame) -> DataFrame:
+        return current.unionByName(new.join(current.select("_id"), "_id", "left_anti"))
+
+    return keyed.merge_into(lake_path, docs.select(*ENVELOPE), ["_id"], insert_missing,
+                            partition_by=["sourceDB"])
+
+
+def export_graph_paths_to_lake(spark: SparkSession, base: str, lake_path: str | None = None) -> DataFrame:
     """Write every graph path into the lake, idempotently by ``_id``."""
-    root = lake_root or scratch_dir(spark, "graph-lake")
+    path = lake_path or scratch_dir(spark, "graph-lake")
     docs = path_documents(farm_paths(nodes(spark, base), edges(spark, base)))
-    return upsert_into_lake(docs, root).filter(F.col("sourceDB") == "graph")
+    return upsert_into_lake(docs, path).filter(F.col("sourceDB") == "graph")
 
 
 def registry_elements(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
