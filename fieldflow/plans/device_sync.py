@@ -115,10 +115,10 @@ def gate_sync_batches(spark: SparkSession, base: str) -> DataFrame:
     return gated.select("batch_id", "items", "accepted", "reasons")
 
 
-def accepted_items(spark: SparkSession, base: str) -> DataFrame:
-    """Only the items of accepted batches."""
+def accepted_sync_items(spark: SparkSession, base: str) -> DataFrame:
+    """Only the items of batches that pass the gate (what a loader takes)."""
     ok = gate_sync_batches(spark, base).filter("accepted").select("batch_id")
-    return items_of(spark, base).join(ok, "batch_id", "left_semi")
+    return items_of(spark, base).join(ok, "batch_id", "left_semi").select(*ITEM_COLUMNS)
 
 
 def attach_batch_average(spark: SparkSession, base: str) -> DataFrame:

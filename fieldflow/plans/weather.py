@@ -263,6 +263,14 @@ def rollup_weather_hourly(spark: SparkSession, base: str) -> DataFrame:
         "max_temperature_c", "min_temperature_c", F.col("observation_count").cast("long"))
 
 
+def rollup_weather_daily_by_station(spark: SparkSession, base: str) -> DataFrame:
+    """Daily rollup per station instead of pooled: the same two levels
+    (hourly means and rain maxima, then their daily mean and sum), keyed by
+    station id."""
+    hourly = rollups.rollup_hourly(observation_rows(spark, base), by=["station_id"])
+    return rollups.rollup_daily(hourly, by=["station_id"]).select("station_id", *DAILY_COLUMNS)
+
+
 def write_rollup(df: DataFrame, path: str, mode: str, partition_by: list[str], log_path: str, table: str) -> None:
     """Write a rollup table with load time, rows loaded and load mode on
     every row (dynamic partition overwrite replaces only touched periods)."""
@@ -514,3 +522,15 @@ SELECT months, total_rainfall_mm, c AS avg_temperature_c, h AS avg_humidity_perc
             WHEN c * 9 / 5 + 32 > 45 THEN 'Cloudy' ELSE 'Cool' END AS label
 FROM totals
 """
+
+ROLLUP_WEATHER_DAILY_BY_STATION_SQL = "WITH" + _ELEMENTS_CTE + """,
+station_hourly AS (
+  SELECT station_id, date_trunc('hour', ts) AS hour, CAST(date_trunc('hour', ts) AS DATE) AS date,
+         avg(temperature_c) AS t, max(rainfall_mm) AS r, avg(humidity_percent) AS h,
+         max(temperature_c) AS hi, min(temperature_c) AS lo, count(*) AS n
+  FROM observation_rows WHERE temperature_c IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT station_id, date, avg(t) AS avg_temperature_c, sum(r) AS total_rainfall_mm, avg(h) AS avg_humidity_percent,
+       max(hi) AS max_temperature_c, min(lo) AS min_temperature_c, sum(n)::BIGINT AS observation_count
+FROM station_hourly GROUP BY 1, 2
+"""

@@ -423,3 +423,64 @@ def test_normalize_units_rows(spark, folder):
         want += len(b["observations"] or []) + len(b["historical_observations"] or []) + len(b["forecast_periods"] or [])
     assert len(got) == want
     assert rows_equal([], []) == (True, "")
+
+
+def kind(v):
+    if v is MISSING:
+        return "missing"
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "object" if isinstance(v, dict) else "array"
+
+
+def schema_violations(doc):
+    rules = sensor_api.POST_SCHEMA
+    types = dict(rules["types"])
+
+    def at(path):
+        return get(doc, *path.split("."))
+
+    def reachable(path):
+        return "." not in path or kind(at(path.rsplit(".", 1)[0])) == "object"
+
+    def present(path):
+        return kind(at(path)) not in ("missing", "null")
+
+    def checkable(path):
+        return reachable(path) and present(path) and (path not in types or kind(at(path)) == types[path])
+
+    out = [f"required:{f}" for f in rules["required"] if not present(f)]
+    out += [f"type:{p}" for p, t in rules["types"] if reachable(p) and present(p) and kind(at(p)) != t]
+    for p, lo, hi in rules["ranges"]:
+        if checkable(p):
+            if at(p) < lo:
+                out.append(f"minimum:{p}")
+            elif at(p) > hi:
+                out.append(f"maximum:{p}")
+    out += [f"pattern:{p}" for p, pat in rules["patterns"] if checkable(p) and not re.search(pat, at(p))]
+    return out
+
+
+def test_post_schema_matches_python(spark, folder):
+    got = {r.post_id: r for r in sensor_api.enforce_post_schema(spark, folder).collect()}
+    for p in table(folder, "api_posts"):
+        try:
+            doc = json.loads(p["body"])
+        except ValueError:
+            doc = {}
+        want = schema_violations(doc if isinstance(doc, dict) else {})
+        assert got[p["post_id"]].violations == want, p["body"]
+        assert got[p["post_id"]].valid == (not want)
+
+
+def test_accepted_items_are_those_of_accepted_batches(spark, folder):
+    gate = {r.batch_id: r.accepted for r in device_sync.gate_sync_batches(spark, folder).collect()}
+    want = sorted((i["batch_id"], i["position"]) for i in items(folder) if gate[i["batch_id"]])
+    got = sorted((r.batch_id, r.position) for r in device_sync.accepted_sync_items(spark, folder).collect())
+    assert got == want
