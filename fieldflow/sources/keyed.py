@@ -22,10 +22,15 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds committed data. Dynamic partition
+    overwrite moves finished partition folders in at commit and leaves no
+    ``_SUCCESS`` marker, so the test is for any non-hidden entry."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+    if not fs.exists(p):
+        return False
+    return any(not st.getPath().getName().startswith((".", "_")) for st in fs.listStatus(p))
 
 
 def merge_into(path: str, new_rows: DataFrame, keys: Sequence[str],

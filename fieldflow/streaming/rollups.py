@@ -2,16 +2,17 @@
 current as bundles stream in.
 
 Per micro-batch:
-  1. the batch's observation elements (with their ranking fields) are
-     written under ``candidates/month=<m>/batch=<id>`` (replay-safe);
-  2. for every month the batch touches, the observation rows are rebuilt
-     from all candidates of that month and overwrite that month;
-  3. every date the batch touches is re-rolled from the observation table
+  1. the batch's observation elements are merged with the stored
+     observation rows of the months they fall in: per observation id the
+     element from the latest fetch wins (the stored rows keep the fields
+     that rank them), and those months are overwritten;
+  2. every date the batch touches is re-rolled from the observation table
      and overwrites its daily partition; touched months are re-rolled from
      the daily table;
-  4. snapshot keys of touched days and months are republished.
+  3. snapshot keys of touched days and months are republished.
 Nothing is dropped for lateness: a late element lands in its own month and
-corrects its day.
+corrects its day. Re-merging a replayed batch picks the same winners, so a
+replay changes nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldflow.operators import serving
 from fieldflow.plans.weather import (BUNDLE_COLUMNS, DAILY_COLUMNS, MONTHLY_COLUMNS, OBS_COLUMNS, daily_of,
                                      monthly_of, observation_elements, weather_snapshot_payloads)
+from fieldflow.sources.keyed import exists
 
+RANK_COLUMNS = ["bundle_id", "is_current", "position"]
+STORED_COLUMNS = OBS_COLUMNS + RANK_COLUMNS + ["month"]
 
 
 def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -31,41 +35,51 @@ def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
        .partitionBy(*partition_by).parquet(path))
 
 
+def _as_stored(elems: DataFrame) -> DataFrame:
+    return elems.select(
+        "observation_id", "station_id", "ts", "temperature_c", "rainfall_mm", "humidity_percent", "wind_speed_ms",
+        "pressure_pa", F.col("fetched_at").alias("source_timestamp"), "api_request_id", "etl_batch_id",
+        F.current_timestamp().alias("ingest_time_utc"), "bundle_id",
+        (F.col("list") == "current").alias("is_current"), F.col("position").cast("int").alias("position"),
+        F.date_format("ts", "yyyy-MM").alias("month"))
+
+
 def rollup_batch(batch: DataFrame, batch_id: int, root: str, as_of: str, ttl: int) -> None:
     spark = batch.sparkSession
-    elems = (observation_elements(batch.select(*BUNDLE_COLUMNS))
-             .withColumn("month", F.date_format("ts", "yyyy-MM"))
-             .withColumn("batch", F.lit(batch_id)))
-    _overwrite(elems, f"{root}/candidates", ["month", "batch"])
-    touched_months = [r["month"] for r in elems.select("month").distinct().collect()]
-    if not touched_months:
-        return
-    cands = spark.read.parquet(f"{root}/candidates").filter(F.col("month").isin(touched_months))
-    rank = F.struct(F.col("fetched_at"), F.col("bundle_id"),
-                    (F.col("list") == "current").alias("is_current"), (-F.col("position")).alias("p"))
-    fields = ["station_id", "ts", "temperature_c", "rainfall_mm", "humidity_percent", "wind_speed_ms",
-              "pressure_pa", "fetched_at", "api_request_id", "etl_batch_id", "month"]
-    obs = (cands.groupBy("observation_id").agg(F.max_by(F.struct(*fields), rank).alias("w"))
-                .select("observation_id", "w.*")
-                .withColumnRenamed("fetched_at", "source_timestamp")
-                .withColumn("ingest_time_utc", F.current_timestamp()))
-    _overwrite(obs.select(*OBS_COLUMNS, "month"), f"{root}/observations", ["month"])
-
-    touched_dates = elems.select(F.to_date("ts").alias("date")).distinct()
-    stored_obs = spark.read.parquet(f"{root}/observations").filter(F.col("month").isin(touched_months))
-    day_rows = stored_obs.withColumn("date", F.to_date("ts")).join(F.broadcast(touched_dates), "date", "left_semi")
-    _overwrite(daily_of(day_rows.drop("date")), f"{root}/daily", ["date"])
-
-    daily = spark.read.parquet(f"{root}/daily").withColumn("_m", F.date_format("date", "yyyy-MM"))
-    monthly = monthly_of(daily.filter(F.col("_m").isin(touched_months)).drop("_m"))
-    _overwrite(monthly, f"{root}/monthly", ["year", "month"])
-
-    fresh_daily = spark.read.parquet(f"{root}/daily").join(F.broadcast(touched_dates), "date", "left_semi")
-    fresh_monthly = spark.read.parquet(f"{root}/monthly").withColumn(
-        "_m", F.format_string("%04d-%02d", "year", "month")).filter(F.col("_m").isin(touched_months)).drop("_m")
-    snaps = serving.snapshot_rows(weather_snapshot_payloads(fresh_daily.select(*DAILY_COLUMNS),
-                                                            fresh_monthly.select(*MONTHLY_COLUMNS)), as_of, ttl)
-    _overwrite(snaps.withColumn("snapshot_key", F.col("key")), f"{root}/snapshots", ["snapshot_key"])
+    elems = _as_stored(observation_elements(batch.select(*BUNDLE_COLUMNS))).persist()
+    try:
+        touched_months = [r["month"] for r in elems.select("month").distinct().collect()]
+        if not touched_months:
+            return
+        obs_path = f"{root}/observations"
+        candidates = elems
+        if exists(spark, obs_path):
+            stored = spark.read.parquet(obs_path).filter(F.col("month").isin(touched_months))
+            candidates = stored.select(*STORED_COLUMNS).unionByName(elems)
+        rank = F.struct("source_timestamp", "bundle_id", "is_current", (-F.col("position")).alias("p"))
+        fields = [c for c in STORED_COLUMNS if c != "observation_id"]
+        winners = (candidates.groupBy("observation_id").agg(F.max_by(F.struct(*fields), rank).alias("w"))
+                             .select("observation_id", "w.*"))
+        _overwrite(winners, obs_path, ["month"])
+
+        touched_dates = elems.select(F.to_date("ts").alias("date")).distinct()
+        stored_obs = spark.read.parquet(obs_path).filter(F.col("month").isin(touched_months))
+        day_rows = stored_obs.withColumn("date", F.to_date("ts")).join(F.broadcast(touched_dates), "date",
+                                                                      "left_semi")
+        _overwrite(daily_of(day_rows.drop("date")), f"{root}/daily", ["date"])
+
+        daily = spark.read.parquet(f"{root}/daily").withColumn("_m", F.date_format("date", "yyyy-MM"))
+        monthly = monthly_of(daily.filter(F.col("_m").isin(touched_months)).drop("_m"))
+        _overwrite(monthly, f"{root}/monthly", ["year", "month"])
+
+        fresh_daily = spark.read.parquet(f"{root}/daily").join(F.broadcast(touched_dates), "date", "left_semi")
+        fresh_monthly = spark.read.parquet(f"{root}/monthly").withColumn(
+            "_m", F.format_string("%04d-%02d", "year", "month")).filter(F.col("_m").isin(touched_months)).drop("_m")
+        snaps = serving.snapshot_rows(weather_snapshot_payloads(fresh_daily.select(*DAILY_COLUMNS),
+                                                                fresh_monthly.select(*MONTHLY_COLUMNS)), as_of, ttl)
+        _overwrite(snaps.withColumn("snapshot_key", F.col("key")), f"{root}/snapshots", ["snapshot_key"])
+    finally:
+        elems.unpersist()
 
 
 def stream_rollups(spark: SparkSession, source_dir: str, schema, root: str, checkpoint: str,

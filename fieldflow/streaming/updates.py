@@ -33,9 +33,11 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 16) -
                        .withColumn("batch", F.lit(batch_id))
     (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket", "batch").parquet(f"{root}/partials"))
-    touched = partials.select("bucket").distinct()
-    stored = spark.read.parquet(f"{root}/partials").join(F.broadcast(touched), "bucket", "left_semi")
-    merged = merge_partials(stored, "sensor_key", FIELDS)
+    # The buckets this batch touched, from the folders it just wrote.
+    stored = spark.read.parquet(f"{root}/partials")
+    touched = stored.filter(F.col("batch") == batch_id).select("bucket").distinct()
+    in_touched = stored.join(F.broadcast(touched), "bucket", "left_semi")
+    merged = merge_partials(in_touched, "sensor_key", FIELDS)
     state = finish_changes(merged, "sensor_key", FIELDS).withColumn("bucket", bucket_of(F.col("sensor_key"), buckets))
     # Every touched bucket is rewritten, even when all its keys were deleted.
     (state.join(touched, "bucket", "right").write.mode("overwrite")

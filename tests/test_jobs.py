@@ -135,3 +135,15 @@ def test_forecast_hourly_rerun_replaces(spark, sf_small, tmp_path):
     once = forecast.load_forecast_hourly(spark, sf_small, path).count()
     twice = forecast.load_forecast_hourly(spark, sf_small, path).count()
     assert once == twice == forecast.forecast_hourly(spark, sf_small).count()
+
+
+def test_keyed_upsert_keeps_untouched_keys(spark, tmp_path):
+    from fieldflow.operators.changes import upsert_replace
+    from fieldflow.sources import keyed
+    path = str(tmp_path / "keyed")
+    first = spark.createDataFrame([(i, f"v{i}", 1) for i in range(50)], "id long, v string, t long")
+    keyed.merge_into(path, first, ["id"], lambda c, n: upsert_replace(c, n, ["id"], ["t"]), buckets=8)
+    update = spark.createDataFrame([(3, "new", 2), (99, "added", 2)], "id long, v string, t long")
+    out = {r.id: r.v for r in keyed.merge_into(path, update, ["id"],
+                                               lambda c, n: upsert_replace(c, n, ["id"], ["t"]), buckets=8).collect()}
+    assert len(out) == 51 and out[3] == "new" and out[99] == "added" and out[4] == "v4"
