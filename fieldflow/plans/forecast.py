@@ -73,7 +73,7 @@ def load_forecast_hourly(spark: SparkSession, base: str, out_path: str | None =
     path = out_path or scratch_dir(spark, "forecast-hourly")
     rows = forecast_hourly(spark, base).withColumn("month", F.date_format("local_time", "yyyy-MM"))
     (cluster_for_write(rows, ["month"], salt_from=["location"]).sortWithinPartitions("month", "location", "local_time")
-         .write.mode("overwrite").partitionBy("month").parquet(path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
     return spark.read.parquet(path).select(*HOURLY_COLUMNS)
 
 

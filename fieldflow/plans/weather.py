@@ -176,11 +176,12 @@ def land_raw_and_enriched(b: DataFrame, raw_path: str, enriched_path: str, batch
     replaces what it wrote instead of appending copies."""
     raw = (b.withColumn("raw_id", F.sha2(F.concat_ws("|", "bundle_id", F.col("fetched_at").cast("string")), 256))
             .withColumn("fetch_date", F.to_date("fetched_at")))
-    raw.write.mode("overwrite").partitionBy("fetch_date").parquet(raw_path)
+    raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fetch_date").parquet(raw_path)
     landed = b.sparkSession.read.parquet(raw_path)
     enriched = (bundle_metrics_of(landed).join(landed.select("bundle_id", "raw_id", "fetch_date"), "bundle_id")
                 .withColumn("load_batch_id", F.lit(batch_id)))
-    enriched.write.mode("overwrite").partitionBy("fetch_date").parquet(enriched_path)
+    enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("fetch_date").parquet(enriched_path)
 
 
 def load_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
@@ -197,7 +198,7 @@ def load_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
         out = out.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = out.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
     rows = int(obs.get.get("rows", 0))
     if log_path:
@@ -278,7 +279,7 @@ def write_rollup(df: DataFrame, path: str, mode: str, partition_by: list[str], l
                  .withColumn("load_mode", F.lit(mode)))
     obs = Observation(f"rollup_{table}")
     stamped.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-           .partitionBy(*partition_by).parquet(path)
+           .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     rows = int(obs.get.get("rows", 0))
     spark = df.sparkSession
     spark.createDataFrame([(table, mode, rows)], "table string, load_mode string, rows_loaded long") \
