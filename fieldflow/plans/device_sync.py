@@ -128,7 +128,7 @@ def attach_batch_average(spark: SparkSession, base: str) -> DataFrame:
     return out.select("batch_id", "position", "id", "reading", "batch_avg")
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results stated as DuckDB SQL (tables registered as views) ------
 
 _ITEMS_CTE = """
 batches AS (SELECT DISTINCT ON (batch_id) * FROM sync_batches),

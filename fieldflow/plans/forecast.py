@@ -168,7 +168,7 @@ def weather_trend(spark: SparkSession, base: str, grain: str = "week") -> DataFr
     return rollups.trend(h, "location", F.col("local_time"), measures, grain)
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results stated as DuckDB SQL (tables registered as views) ------
 
 _HOURLY_CTE = """
 hourly_rows AS (

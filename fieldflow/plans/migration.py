@@ -342,7 +342,7 @@ def soil_alert_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results stated as DuckDB SQL (tables registered as views) ------
 
 _CURRENT_SENSORS_CTE = """
 current_sensors AS (

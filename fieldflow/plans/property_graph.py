@@ -131,7 +131,7 @@ def detach_delete_label(spark: SparkSession, base: str, label: str = "Reading")
     return graph.graph_as_set(n, e)
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results stated as DuckDB SQL (tables registered as views) ------
 
 _PATHS_CTE = """
 edges_distinct AS (SELECT DISTINCT ON (src, type, dst) * FROM graph_edges),

@@ -142,7 +142,7 @@ def publish_sensor_snapshots(spark: SparkSession, base: str, as_of: str = "2025-
 
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results stated as DuckDB SQL (tables registered as views) ------
 
 DROP_INCOMPLETE_READINGS_SQL = """
 SELECT * FROM readings

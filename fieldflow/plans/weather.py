@@ -408,7 +408,7 @@ def serve_daily_with_fallback(snapshot: DataFrame, daily: DataFrame, as_of: str)
     return out.select(*DAILY_COLUMNS, "origin")
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results stated as DuckDB SQL (tables registered as views) ------
 
 _ELEMENTS_CTE = """
 elements AS (

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB."""
+"""Comparing a Spark result with the same result stated in SQL and run by DuckDB."""
 
 from __future__ import annotations
 

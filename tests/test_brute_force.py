@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions of
+"""Jobs without SQL statements, checked against plain-Python versions of
 their rules over the small tables and the table copy with odd rows."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Each job that has reference SQL beside it (``<NAME>_SQL`` next to the
+"""Each job that has SQL beside it (``<NAME>_SQL`` next to the
 function ``<name>``) must return the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
@@ -27,6 +27,6 @@ def pairs():
 
 
 @pytest.mark.parametrize("query,sql", pairs())
-def test_matches_reference_sql(spark, sf_mid, query, sql):
+def test_matches_sql(spark, sf_mid, query, sql):
     ok, why = compare(query(spark, sf_mid), sql, sf_mid)
     assert ok, why
