@@ -107,3 +107,34 @@ def flatten_documents(df: DataFrame, mapping: Mapping[str, str | Column],
             c = F.coalesce(c, F.lit(fill[name]))
         cols.append(c.alias(name))
     return df.select(*cols)
+
+
+def coerce_types(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
+    """Coerce mixed-typed text columns; bad values become null.
+
+    ``spec`` maps a column to one of: ``instant`` (ISO text with a zone,
+    zone-less text read as UTC, a date alone at midnight, or epoch
+    milliseconds as digits), ``number`` (decimal text after trimming),
+    ``list`` (comma-separated text to an array of trimmed items) or
+    ``oid`` (extended-JSON ``{"$oid": ...}`` / ``{"$date": ...}`` unwrapped
+    to its text).
+    """
+    from fieldflow.functions.numbers import text_to_double
+    from fieldflow.functions.times import parse_instant_lenient
+
+    out = df
+    for name, kind in spec.items():
+        c = F.col(name).cast("string")
+        if kind == "instant":
+            value = F.when(c.rlike(r"^-?\d{10,}$"), F.timestamp_millis(c.try_cast("long"))) \
+                     .otherwise(parse_instant_lenient(c))
+        elif kind == "number":
+            value = text_to_double(c)
+        elif kind == "list":
+            value = F.filter(F.transform(F.split(c, ","), lambda x: F.trim(x)), lambda x: F.length(x) > 0)
+        elif kind == "oid":
+            value = F.coalesce(F.get_json_object(c, "$.$oid"), F.get_json_object(c, "$.$date"), c)
+        else:
+            raise ValueError(f"unknown coercion {kind!r} for {name}")
+        out = out.withColumn(name, value)
+    return out

@@ -111,3 +111,22 @@ def number_batches(df: DataFrame, order: Sequence[str], size: int, ts_col: str,
                 .withColumn(seq_as, (F.col("_offset") + local - 1).cast("long")))
     label = F.format_string(label_prefix + "%06d", F.floor(F.col(seq_as) / F.lit(size)).cast("long"))
     return numbered.withColumn(label_as, label).drop("_bucket", "_offset")
+
+
+# --- array alerts --------------------------------------------------------------
+
+def array_alerts(df: DataFrame, values: str, threshold: float, name: str = "avg_value",
+                 scale: int = 2) -> DataFrame:
+    """Rows whose array mean is below ``threshold``, with the mean as a
+    decimal rounded half away from zero, the element count and an alert
+    flag. Null elements are skipped; an empty array has no mean."""
+    kept = F.filter(F.col(values), lambda v: v.isNotNull() & ~F.isnan(v))
+    total = F.aggregate(kept, F.lit(0).cast("decimal(30,10)"),
+                        lambda acc, v: (acc + v.cast("decimal(30,10)")).cast("decimal(30,10)"))
+    mean = F.try_divide(total, F.size(kept).cast("decimal(30,10)"))
+    out = df.withColumn("_mean", F.when(F.size(kept) > 0, mean)).withColumn("_n", F.size(kept))
+    return (out.filter(F.col("_mean") < threshold)
+               .withColumn(name, F.round("_mean", scale).cast(f"decimal({scale + 3},{scale})"))
+               .withColumn("readings", F.col("_n").cast("int"))
+               .withColumn("alert", F.lit(True))
+               .drop("_mean", "_n"))

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from fieldflow.functions.jsontext import instant_text, number_text, object_text, string_text
 from fieldflow.functions.numbers import present
-from fieldflow.functions.text import code_point_sum, safe_name, trimmed_or_null
+from fieldflow.functions.text import code_point_sum, trimmed_or_null
 from fieldflow.operators import conform, joins
 from fieldflow.operators.enrich import md5_text, sha256_text
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
-from fieldflow.sources.layout import cluster_for_write
+from fieldflow.sources.sinks import export_documents, write_shards
 
 log = logging.getLogger(__name__)
 
@@ -217,24 +217,6 @@ def migration_stats(spark: SparkSession, base: str) -> DataFrame:
                                                            F.col("shards").cast("double")))
 
 
-def write_shards(docs: DataFrame, path: str, shard_col: str = "shard",
-                 folder_col: str = "folder") -> DataFrame:
-    """Write one JSON folder per shard (``<folder_col>=<safe name>``) and
-    return rows written per folder, read back from the files.
-
-    Rows are clustered by shard before the write so each shard folder gets
-    one file (shards are many and mostly small; a file is streamed out, so a
-    hot shard costs time in one task, not memory); dynamic partition
-    overwrite makes a rerun replace the folders it writes.
-    """
-    out = docs.withColumn(folder_col, safe_name(F.col(shard_col)))
-    (cluster_for_write(out, [folder_col], spread=1).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(folder_col).json(path))
-    # Only the shard name is parsed back; the folder comes from the path.
-    back = docs.sparkSession.read.schema(f"`{shard_col}` string").json(path)
-    return back.groupBy(folder_col, shard_col).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def write_reading_shards(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Write the migrated documents as one folder per farm-and-day shard."""
     path = out_path or scratch_dir(spark, "reading-shards")
@@ -286,16 +268,6 @@ def checksum_documents(spark: SparkSession, base: str) -> DataFrame:
                        F.length(sorted_text).cast("int").alias("json_length"))
 
 
-def export_documents(docs: DataFrame, path: str, extra_meta: dict[str, str]) -> DataFrame:
-    """Merge extra keys into ``metadata`` (others kept) and write JSON documents."""
-    meta = F.col("metadata")
-    for k, v in extra_meta.items():
-        meta = meta.withField(k, F.lit(v))
-    out = docs.withColumn("metadata", meta)
-    out.write.mode("overwrite").json(path)
-    return docs.sparkSession.read.schema(out.schema).json(path)
-
-
 def export_documents_with_metadata(spark: SparkSession, base: str,
                                    out_path: str | None = None) -> DataFrame:
     """Export the migrated documents as JSON with export keys in metadata."""

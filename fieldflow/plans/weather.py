@@ -18,7 +18,7 @@ from fieldflow.operators import retrieval, rollups, serving
 from fieldflow.operators.quality import completeness_status
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
-from fieldflow.sources.layout import cluster_for_write
+from fieldflow.sources.sinks import load_table
 
 OBS_COLUMNS = ["observation_id", "station_id", "ts", "temperature_c", "rainfall_mm", "humidity_percent",
                "wind_speed_ms", "pressure_pa", "source_timestamp", "api_request_id", "etl_batch_id",
@@ -184,31 +184,6 @@ def land_raw_and_enriched(b: DataFrame, raw_path: str, enriched_path: str, batch
             .partitionBy("fetch_date").parquet(enriched_path)
 
 
-def load_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
-               sort_by: list[str] | None = None, log_path: str | None = None, table: str = "") -> int:
-    """Bulk load: cluster rows by the partition columns, sort within files,
-    write (``overwrite`` replaces only the partitions written), and append
-    a load-log row with load time, mode and the row count observed during
-    the write itself (no second pass)."""
-    obs = Observation(f"load_{table or 'table'}")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
-        out = cluster_for_write(out, partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*(partition_by or []), *sort_by)
-    writer = out.write.mode(mode)
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
-    rows = int(obs.get.get("rows", 0))
-    if log_path:
-        spark = df.sparkSession
-        spark.createDataFrame([(table, mode, rows)], "table string, load_mode string, rows_loaded long") \
-             .withColumn("load_time", F.current_timestamp()) \
-             .write.mode("append").parquet(log_path)
-    return rows
-
-
 def load_observations(b: DataFrame, root: str, batch_id: str = "weather-load") -> DataFrame:
     """Land raw and enriched bundles, then load the deduplicated observation
     rows into the warehouse partitioned by month; returns the warehouse."""

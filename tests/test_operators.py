@@ -259,3 +259,35 @@ def test_audit_and_completeness(spark):
     obs = spark.createDataFrame([(1, 1.0), (1, None), (2, 5.0)], "d int, m double")
     st = {r.d: r.status for r in quality.completeness_status(obs, ["m"], ["d"], spine).collect()}
     assert st == {1: "partial", 2: "full", 3: "out-of-sync"}
+
+
+def test_array_alerts_keep_only_low_means(spark):
+    from fieldflow.operators.enrich import array_alerts
+    df = spark.createDataFrame([("f1", [12.0, 13.6]), ("f2", [23.0]), ("f3", [8.0, None, 10.0]), ("f4", [])],
+                               "field_id string, readings_arr array<double>")
+    rows = array_alerts(df, "readings_arr", 12.0, "avg_moisture").collect()
+    assert [(r.field_id, float(r.avg_moisture), r.readings, r.alert) for r in rows] == [("f3", 9.0, 2, True)]
+
+
+def test_coerce_types(spark):
+    from fieldflow.operators.conform import coerce_types
+    # Made-up mixed values as they arrive from loosely typed sources.
+    df = spark.createDataFrame([("2025-10-01T05:00:00+02:00", " 4.5 ", "a, b,,c", '{"$oid":"abc"}'),
+                                ("1759294800000", "n/a", None, "plain"),
+                                ("2025-10-01", "7", "x", '{"$date":"2025-10-01T00:00:00Z"}')],
+                               "t string, n string, l string, o string")
+    rows = coerce_types(df, {"t": "instant", "n": "number", "l": "list", "o": "oid"}).collect()
+    assert rows[0].t == dt.datetime(2025, 10, 1, 3) and rows[0].n == 4.5 and rows[0].l == ["a", "b", "c"]
+    assert rows[0].o == "abc" and rows[1].n is None and rows[1].t == dt.datetime(2025, 10, 1, 5)
+    assert rows[2].t == dt.datetime(2025, 10, 1) and rows[2].o == "2025-10-01T00:00:00Z"
+
+
+def test_read_records_round_trip(spark, tmp_path):
+    import json
+    from fieldflow.sources.records import read_records
+    # Made-up records written as files that each hold one JSON array.
+    recs = [[{"id": 1, "v": 2.5}, {"id": 2, "v": None}], [{"id": 3}]]
+    for i, arr in enumerate(recs):
+        (tmp_path / f"part{i}.json").write_text(json.dumps(arr))
+    got = sorted((r.id, r.v) for r in read_records(spark, str(tmp_path), "id long, v double").collect())
+    assert got == [(1, 2.5), (2, None), (3, None)]
