@@ -9,7 +9,8 @@ Per micro-batch:
   2. every date the batch touches is re-rolled from the observation table
      and overwrites its daily partition; touched months are re-rolled from
      the daily table;
-  3. snapshot keys of touched days and months are republished.
+  3. snapshot keys of the touched months (their days and the month) are
+     republished.
 Nothing is dropped for lateness: a late element lands in its own month and
 corrects its day. Re-merging a replayed batch picks the same winners, so a
 replay changes nothing.
@@ -72,12 +73,16 @@ def rollup_batch(batch: DataFrame, batch_id: int, root: str, as_of: str, ttl: in
         monthly = monthly_of(daily.filter(F.col("_m").isin(touched_months)).drop("_m"))
         _overwrite(monthly, f"{root}/monthly", ["year", "month"])
 
-        fresh_daily = spark.read.parquet(f"{root}/daily").join(F.broadcast(touched_dates), "date", "left_semi")
-        fresh_monthly = spark.read.parquet(f"{root}/monthly").withColumn(
-            "_m", F.format_string("%04d-%02d", "year", "month")).filter(F.col("_m").isin(touched_months)).drop("_m")
-        snaps = serving.snapshot_rows(weather_snapshot_payloads(fresh_daily.select(*DAILY_COLUMNS),
-                                                                fresh_monthly.select(*MONTHLY_COLUMNS)), as_of, ttl)
-        _overwrite(snaps.withColumn("snapshot_key", F.col("key")), f"{root}/snapshots", ["snapshot_key"])
+        # Snapshots are partitioned by period month; every touched month is
+        # republished whole (its daily keys and its monthly key).
+        month_daily = (spark.read.parquet(f"{root}/daily")
+                       .filter(F.date_format("date", "yyyy-MM").isin(touched_months)))
+        month_rollup = (spark.read.parquet(f"{root}/monthly")
+                        .filter(F.format_string("%04d-%02d", "year", "month").isin(touched_months)))
+        payloads = weather_snapshot_payloads(month_daily.select(*DAILY_COLUMNS), month_rollup.select(*MONTHLY_COLUMNS))
+        snaps = serving.snapshot_rows(payloads, as_of, ttl).withColumn(
+            "period_month", F.regexp_extract("key", r"(\d{4}-\d{2})", 1))
+        _overwrite(snaps, f"{root}/snapshots", ["period_month"])
     finally:
         elems.unpersist()
 
