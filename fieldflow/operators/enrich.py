@@ -1,5 +1,5 @@
-"""Reshaping and enrichment: ids, checksums, provenance, batch numbering,
-array unpacking and weather derivations."""
+"""Enrichment: document ids, checksums, provenance, global batch numbering
+and array-mean alerts."""
 
 from __future__ import annotations
 
