@@ -148,3 +148,23 @@ SELECT batch_id, position, id, reading,
        sum(coalesce(reading, 0.0)) OVER (PARTITION BY batch_id) / count(*) OVER (PARTITION BY batch_id) AS batch_avg
 FROM items
 """
+
+GATE_SYNC_BATCHES_SQL = """
+WITH batches AS (SELECT DISTINCT ON (batch_id) * FROM sync_batches)
+SELECT batch_id, len(data)::INTEGER AS items,
+       len(reasons) = 0 AS accepted, reasons
+FROM (
+  SELECT batch_id, data,
+         list_filter([
+           CASE WHEN metadata IS NULL THEN 'missing_metadata' END,
+           CASE WHEN len(data) = 0 THEN 'empty' END,
+           CASE WHEN metadata IS NOT NULL AND metadata.expected_count IS DISTINCT FROM len(data)
+                THEN 'wrong_size' END,
+           CASE WHEN len(list_filter(data, lambda it: it.id IS NULL OR it.reading IS NULL
+                   OR NOT coalesce(regexp_matches(it.timestamp,
+                     '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}(:\\d{2}(\\.\\d+)?)?(Z|[+-]\\d{2}:?\\d{2})$'), false)
+                   OR try_cast(it.timestamp AS TIMESTAMPTZ) IS NULL)) > 0 THEN 'bad_item' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM batches
+)
+"""

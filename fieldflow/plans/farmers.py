@@ -74,3 +74,27 @@ def nest_farmer_documents(spark: SparkSession, base: str, out_path: str | None =
     docs = farmer_documents(farmers(spark, base), profiles(spark, base), harvests(spark, base))
     docs.write.mode("overwrite").json(path)
     return spark.read.schema(docs.schema).json(path)
+
+
+# --- the same results stated as DuckDB SQL (tables registered as views) ------
+
+EMBED_FARMER_PROFILE_SQL = """
+SELECT f.farmer_id, f.name, f.region,
+       coalesce(p.profile, []::STRUCT(phone VARCHAR)[]) AS profile
+FROM farmers f
+LEFT JOIN (SELECT farmer_id, list({'phone': phone} ORDER BY phone NULLS FIRST) AS profile
+           FROM farmer_profiles GROUP BY farmer_id) p ON p.farmer_id = f.farmer_id
+"""
+
+EMBED_FARMER_HARVESTS_SQL = """
+SELECT f.farmer_id, f.name, f.region,
+       coalesce(h.harvests, []::STRUCT(harvest_id BIGINT, crop VARCHAR, yield_kg BIGINT, harvested_on DATE)[])
+         AS harvests,
+       coalesce(h.n, 0)::INTEGER AS harvest_count, coalesce(h.total, 0)::BIGINT AS total_yield_kg
+FROM farmers f
+LEFT JOIN (SELECT farmer_id,
+                  list({'harvest_id': harvest_id, 'crop': crop, 'yield_kg': yield_kg, 'harvested_on': harvested_on}
+                       ORDER BY harvest_id) AS harvests,
+                  count(*) AS n, sum(coalesce(yield_kg, 0)) AS total
+           FROM harvests GROUP BY farmer_id) h ON h.farmer_id = f.farmer_id
+"""

@@ -392,3 +392,25 @@ SELECT s.sensor_id::VARCHAR || '-' || strftime(s.day, '%Y-%m-%d') AS field_id, c
 FROM series s LEFT JOIN current_sensors c ON s.sensor_id = c.sensor_id
 WHERE s.m < 12
 """
+
+DENORMALIZE_READINGS_SQL = "WITH" + _CURRENT_SENSORS_CTE + """
+SELECT r.reading_id, r.sensor_id, r.ts_utc, r.soil_moisture, r.temp_c, r.battery_v, c.farm AS farmId,
+       c.device_id AS deviceId, c.crop, {'lat': c.lat, 'lon': c.lon} AS gps
+FROM readings r JOIN current_sensors c ON r.sensor_id = c.sensor_id
+"""
+
+DENORMALIZE_KEEP_ORPHANS_SQL = "WITH" + _CURRENT_SENSORS_CTE + """
+SELECT r.reading_id, r.sensor_id, r.ts_utc, r.soil_moisture, r.temp_c, r.battery_v,
+       CASE WHEN c.sensor_id IS NULL THEN 'Unknown' ELSE c.farm END AS farmId,
+       CASE WHEN c.sensor_id IS NULL THEN 'SNS-' || r.sensor_id::VARCHAR ELSE c.device_id END AS deviceId,
+       CASE WHEN c.sensor_id IS NULL THEN 'Unknown' ELSE c.crop END AS crop,
+       CASE WHEN c.sensor_id IS NULL THEN NULL ELSE {'lat': c.lat, 'lon': c.lon} END AS gps,
+       c.sensor_id IS NOT NULL AS matched
+FROM readings r LEFT JOIN current_sensors c ON r.sensor_id = c.sensor_id
+"""
+
+FIND_READINGS_WHERE_SQL = "WITH" + _CURRENT_SENSORS_CTE + """
+SELECT r.reading_id::VARCHAR AS _id, c.device_id AS deviceId, c.crop, r.ts_utc, {'lat': c.lat, 'lon': c.lon} AS gps
+FROM (SELECT DISTINCT * FROM readings) r JOIN current_sensors c ON r.sensor_id = c.sensor_id
+WHERE c.farm = 'FARM-001' AND c.crop IN ('Tomato', 'Almond') AND c.lat IS NOT NULL
+"""

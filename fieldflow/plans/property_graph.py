@@ -160,3 +160,10 @@ FROM paths
 SCAN_GRAPH_NODES_SQL = """
 SELECT node_id, labels, props FROM graph_nodes WHERE list_contains(labels, 'Device')
 """
+
+GRAPH_EDGE_TRIPLETS_SQL = """
+SELECT e.src, s.labels AS src_labels, e.type, e.props AS edge_props, e.dst, d.labels AS dst_labels
+FROM (SELECT DISTINCT ON (src, type, dst) * FROM graph_edges WHERE type = 'GENERATES') e
+JOIN graph_nodes s ON s.node_id = e.src
+JOIN graph_nodes d ON d.node_id = e.dst
+"""

@@ -510,3 +510,15 @@ SELECT station_id, date, avg(t) AS avg_temperature_c, sum(r) AS total_rainfall_m
        max(hi) AS max_temperature_c, min(lo) AS min_temperature_c, sum(n)::BIGINT AS observation_count
 FROM station_hourly GROUP BY 1, 2
 """
+
+NORMALIZE_WEATHER_UNITS_SQL = "WITH" + _ELEMENTS_CTE + """
+SELECT bundle_id, list, position::INTEGER AS position, e.temperature.value AS raw_value,
+       e.temperature.unit_code AS unit, temperature_c, rainfall_mm
+FROM converted
+UNION ALL
+SELECT bundle_id, 'forecast', (i - 1)::INTEGER, forecast_periods[i].temperature, forecast_periods[i].temperature_unit,
+       CASE WHEN forecast_periods[i].temperature_unit = 'F' THEN (forecast_periods[i].temperature - 32) * 5 / 9
+            WHEN forecast_periods[i].temperature_unit = 'C' THEN forecast_periods[i].temperature END,
+       NULL::DOUBLE
+FROM (SELECT *, unnest(generate_series(1, len(forecast_periods))) AS i FROM weather_bundles)
+"""
