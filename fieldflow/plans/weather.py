@@ -522,3 +522,37 @@ SELECT bundle_id, 'forecast', (i - 1)::INTEGER, forecast_periods[i].temperature,
        NULL::DOUBLE
 FROM (SELECT *, unnest(generate_series(1, len(forecast_periods))) AS i FROM weather_bundles)
 """
+
+BUNDLE_METRICS_SQL = """
+WITH e AS (
+  SELECT bundle_id, coalesce(observations, []) || coalesce(historical_observations, []) AS els,
+         coalesce(forecast_periods, []) AS fc
+  FROM weather_bundles
+), v AS (
+  SELECT bundle_id, len(els) AS n,
+    list_filter(list_transform(els, lambda x:
+      CASE WHEN x.temperature.value IS NULL THEN NULL
+           WHEN x.temperature.unit_code = 'wmoUnit:K' THEN x.temperature.value - 273.15
+           WHEN x.temperature.unit_code = 'wmoUnit:degC' THEN x.temperature.value
+           WHEN x.temperature.unit_code = 'wmoUnit:degF' THEN (x.temperature.value - 32) * 5 / 9
+           WHEN x.temperature.unit_code IS NULL AND x.temperature.value > 100 THEN x.temperature.value - 273.15
+           ELSE x.temperature.value END), lambda t: t IS NOT NULL)
+    || list_filter(list_transform(fc[1:7], lambda p: (p.temperature - 32) * 5 / 9), lambda t: t IS NOT NULL) AS temps,
+    list_filter(list_transform(els, lambda x:
+      CASE WHEN x.precipitation_last_hour.value IS NULL THEN NULL
+           WHEN x.precipitation_last_hour.unit_code = 'wmoUnit:m' THEN x.precipitation_last_hour.value * 1000
+           WHEN x.precipitation_last_hour.unit_code = 'wmoUnit:mm' THEN x.precipitation_last_hour.value
+           WHEN x.precipitation_last_hour.unit_code IS NULL AND x.precipitation_last_hour.value < 1
+                THEN x.precipitation_last_hour.value * 1000
+           ELSE x.precipitation_last_hour.value END), lambda r: r IS NOT NULL) AS rains,
+    list_filter(list_transform(els, lambda x: x.relative_humidity.value), lambda h: h IS NOT NULL) AS hums
+  FROM e
+)
+SELECT bundle_id, CASE WHEN len(temps) > 0 THEN list_sum(temps) / len(temps) END AS avg_temperature_c,
+       CASE WHEN len(rains) > 0 THEN list_sum(rains) END AS total_rainfall_mm,
+       CASE WHEN len(rains) > 0 THEN list_sum(rains) / len(rains) END AS avg_rainfall_mm,
+       CASE WHEN len(hums) > 0 THEN list_sum(hums) / len(hums) END AS avg_humidity_percent,
+       n::INTEGER AS observation_count, len(temps)::INTEGER AS temperature_count,
+       len(rains)::INTEGER AS rainfall_count, len(hums)::INTEGER AS humidity_count
+FROM v
+"""
