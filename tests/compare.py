@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["sensors", "readings", "api_posts", "sync_batches", "weather_bundles", "forecast_series", "farmers",
-          "farmer_profiles", "harvests", "reading_updates", "graph_nodes", "graph_edges", "embeddings"]
+          "farmer_profiles", "harvests", "reading_updates", "graph_nodes", "graph_edges", "embeddings", "documents"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
