@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def random_words(n: int, seed: int) -> np.ndarray:
     """``n`` fixed pseudo-random 64-bit numbers for a seed."""
     steps = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return mix(steps + np.uint64(seed) * np.uint64(0xD1B54A32D192ED03))
+    return mix(steps + np.uint64(seed * 0xD1B54A32D192ED03 % (1 << 64)))
 
 
 _BYTE = random_words(256, 1)
@@ -116,18 +116,17 @@ def hashed_texts(column: pa.Array | pa.ChunkedArray, lower: bool = False
         yield row, hashes, np.searchsorted(starts, edges)
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start byte and end byte of each word of one text's bytes."""
-    return _hash_buffer(data, np.array([0, len(data)]), False)
+def runs(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words that start at each place; the last places, where fewer follow, have none."""
+    count = len(words) - length + 1
+    if count <= 0:
+        return np.zeros(0, dtype=np.uint64)
+    up, down = _Powers.upto(len(words))
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up, out=total[1:])
+    return mix((total[length:] - total[:count]) * down[:count] + np.uint64(length))
 
 
 def shingles(words: np.ndarray, length: int) -> np.ndarray:
     """Hashes of all runs of ``length`` words; of the whole sequence if shorter; none without words."""
-    if len(words) == 0:
-        return words
-    width = min(length, len(words))
-    count = len(words) - width + 1
-    total = np.zeros(count, dtype=np.uint64)
-    for k, factor in enumerate(random_words(width, 2) | np.uint64(1)):
-        total += words[k:k + count] * factor
-    return mix(total + np.uint64(width))
+    return runs(words, min(length, len(words))) if len(words) else words
