@@ -40,6 +40,7 @@ _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[ord(c) for c in WHITE_SPACE]] = True
+_IS_LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 
 class _Powers:
@@ -59,26 +60,27 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def _hash_buffer(data: np.ndarray, edges: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of each word in ``data``; texts begin and end at ``edges``."""
-    n = len(data)
-    if n == 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return np.zeros(0, dtype=np.uint64), empty, empty
-    word = ~_IS_SPACE[data]
-    first = word.copy()
+def _spans(word: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of true bytes; texts begin and end at ``edges``."""
+    first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
-    last = word.copy()
     last[:-1] &= ~word[1:]
-    inner = edges[(edges > 0) & (edges < n)]
+    inner = edges[(edges > 0) & (edges < len(word))]
     first[inner] = word[inner]
     last[inner - 1] = word[inner - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = _Powers.upto(n)
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * up, out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return hashes, starts, ends
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+class _Hasher:
+    """Hashes of any byte ranges of a buffer, from one running sum."""
+
+    def __init__(self, data: np.ndarray, lower: bool) -> None:
+        up, self.down = _Powers.upto(len(data) + 1)
+        self.total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * up[:-1], out=self.total[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
 
 def chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -112,8 +114,17 @@ def hashed_texts(column: pa.Array | pa.ChunkedArray, lower: bool = False
     treats A-Z as a-z.
     """
     for row, _, data, edges in chunks(column):
-        hashes, starts, _ = _hash_buffer(data, edges, lower)
-        yield row, hashes, np.searchsorted(starts, edges)
+        starts, ends = _spans(~_IS_SPACE[data], edges)
+        yield row, _Hasher(data, lower).of(starts, ends), np.searchsorted(starts, edges)
+
+
+def stems(data: np.ndarray, edges: np.ndarray, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each run of letters (and any bytes beyond ASCII), and a column
+    of hashes for the whole run and for its first ``lengths`` bytes, A-Z as a-z."""
+    starts, ends = _spans(_IS_LETTER[data], edges)
+    hasher = _Hasher(data, lower=True)
+    columns = [hasher.of(starts, ends)] + [hasher.of(starts, np.minimum(starts + n, ends)) for n in lengths]
+    return starts, np.stack(columns, axis=1)
 
 
 def runs(words: np.ndarray, length: int) -> np.ndarray:
