@@ -21,21 +21,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldflow.llm.storage import stored
 from fieldflow.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-DOCS_PER_RANGE = 20_000
+DOCS_PER_RANGE = 1_000
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def prose_weight(text: Column, words: Column) -> Column:
+def prose_weight(chars: Column, words: Column) -> Column:
     """Quality weight of a text: 1 if its mean word length is that of prose
     (3 to 12 characters with the space), else 0.25."""
-    mean = F.length(text) / words
-    return F.when(mean.between(3, 12), F.lit(1.0)).otherwise(F.lit(0.25))
+    return F.when((words > 0) & (chars / words).between(3, 12), F.lit(1.0)).otherwise(F.lit(0.25))
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
@@ -67,11 +67,11 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), m
 
 
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3, seed: int = 7) -> DataFrame:
-    """For each row of ``docs`` (doc_id, source, size, quality): its source's
+    """For each row of ``docs`` (as ``sized`` makes them): its source's
     size and target, and how many words the mix takes of it. ``taken`` over
     ``size`` is the number of repeats, the last one cut to its first words."""
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    keyed = docs.select("doc_id", "source", "size", (-F.log(uniform) / F.col("quality")).alias("key"))
+    keyed = docs.select("doc_id", "text_key", "source", "size", (-F.log(uniform) / F.col("quality")).alias("key"))
     sources = source_targets(keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")),
                              weights, max_epochs)
     sources = sources.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(
@@ -89,14 +89,34 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs
         Window.unboundedPreceding, Window.currentRow)
     start = F.col("offset") + F.sum("size").over(inside) - F.col("size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - start))
-    return placed.select("doc_id", "source", "size", "source_size", "target",
+    return placed.select("doc_id", "text_key", "source", "size", "source_size", "target",
                          (F.col("epochs") * F.col("size") + part).cast("long").alias("taken"))
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    counted = docs.withColumn("size", word_count(F.col("text")))
-    return counted.select("doc_id", "source", "size", F.coalesce(
-        prose_weight(F.col("text"), F.col("size")), F.lit(0.25)).alias("quality"))
+    """What the plan needs of each text. Stored, since the plan reads it several times."""
+    counted = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), F.length("text").alias("chars"),
+                          word_count(F.col("text")).alias("size"))
+    return stored(counted.withColumn("quality", prose_weight(F.col("chars"), F.col("size"))).drop("chars"), "sizes")
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3, seed: int = 7) -> DataFrame:
+    """The mixed corpus with the columns of ``docs`` (doc_id, text, source and
+    others): a row for every epoch of a document, where the last one may hold
+    only its first words. ``n_chars``, if there, follows the text."""
+    plan = plan_mix(sized(docs), weights, max_epochs, seed).filter("taken > 0")
+    share = plan.groupBy(F.col("doc_id").alias("plan_id"), "text_key").agg(
+        F.max("taken").alias("taken"), F.first("size").alias("size"))
+    rows = docs.select(F.struct("*").alias("row"))
+    match = F.col("row.doc_id").eqNullSafe(F.col("plan_id")) & (F.xxhash64("row.text") == F.col("text_key"))
+    epochs = rows.join(share, match).withColumn("left", F.explode(F.expr("sequence(taken, 1, -size)")))
+    # Each piece is a word with the white space before it.
+    pieces = F.split("row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(F.col("left") >= F.col("size"), F.col("row.text")).otherwise(
+        F.array_join(F.slice(pieces, F.lit(1), F.col("left").cast("int")), ""))
+    cut = epochs.withColumn("cut", text)
+    replaced = {"text": F.col("cut"), "n_chars": F.length("cut").cast("long")}
+    return cut.select(*(replaced.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns))
 
 
 def mixture_plan(spark: SparkSession, base: str) -> DataFrame:

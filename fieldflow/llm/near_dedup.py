@@ -191,6 +191,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates of a smaller id."""
+    gone = near_duplicates(docs, length, percent).filter("NOT kept").select(F.col("doc_id").alias("gone_id")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+
+
 def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
     """Near duplicates among all documents: 3-word runs, similarity 0.85."""
     return near_duplicates(read_table(spark, base, "documents", ["doc_id", "text"]), length=3, percent=85)

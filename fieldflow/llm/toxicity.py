@@ -187,6 +187,11 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose score stays below the threshold."""
+    return score_toxicity(docs, train(docs, labels)).filter(F.col("toxicity") < THRESHOLD).select(docs.columns)
+
+
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learnt from labels outside the held-out ids."""
     docs = read_table(spark, base, "documents", ["doc_id", "text"])
