@@ -1,9 +1,10 @@
 """Main text of web pages with a site style tree.
 
 Pages of one host share templates. Their element trees are merged into one
-style tree: a node is a path of tags and classes. For each node, two entropies
-over the host's distinct pages tell how much it varies: that of its
-presentation (the sequence of child tags) and that of its content (the text).
+style tree: a node is a path of tags, classes and places among like siblings.
+For each node, two entropies over the host's distinct pages tell how much it
+varies: that of its presentation (the sequence of child tags) and that of its
+content (the text).
 A branch that looks and reads the same on nearly every page is template, not
 text, and is cut from each page.
 
@@ -23,6 +24,7 @@ counts as template; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -33,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldflow.llm.storage import stored
 from fieldflow.sources.tables import read_table
 
 IMPORTANCE = 0.3
@@ -69,6 +72,7 @@ class Node:
     text_root: bool
     first_block: int
     children: list[str] = field(default_factory=list)
+    named: Counter = field(default_factory=Counter)
 
 
 @dataclass
@@ -144,7 +148,9 @@ def parse(html: str) -> Page:
         parent = open_nodes[-1]
         parent.children.append(tag)
         style = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found)))
-        open_nodes.append(Node(tag, f"{parent.path}/{tag}" + (f"[{style}]" if style else ""),
+        name = f"{tag}[{style}]" if style else tag
+        parent.named[name] += 1
+        open_nodes.append(Node(tag, f"{parent.path}/{name}:{parent.named[name]}",
                                parent.template or declares_template(tag, attributes, parent.text_root),
                                parent.text_root or tag in TEXT_ROOTS, len(page.blocks)))
     if not open_nodes[-1].template:
@@ -198,7 +204,9 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     """``pages`` with the main text of each page."""
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/]*//(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     hosted = pages.drop(out_col).select(F.struct("*").alias("row"), host.alias("host"), F.col(html_col).alias("html"))
-    marked = hosted.select("row", "host").join(template_branches(hosted), "host", "left") \
+    # Stored, so that Spark knows how small it is and need not move the pages to their hosts.
+    branches = stored(template_branches(hosted), "template-branches")
+    marked = hosted.select("row", "host").join(branches, "host", "left") \
                    .select("row.*", F.col("template_paths").alias(out_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ def word_count(text: Column) -> Column:
 def prose_weight(chars: Column, words: Column) -> Column:
     """Quality weight of a text: 1 if its mean word length is that of prose
     (3 to 12 characters with the space), else 0.25."""
-    return F.when((words > 0) & (chars / words).between(3, 12), F.lit(1.0)).otherwise(F.lit(0.25))
+    return F.when((words > 0) & chars.between(3 * words, 12 * words), F.lit(1.0)).otherwise(F.lit(0.25))
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
