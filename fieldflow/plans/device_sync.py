@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fieldflow.functions.times import parse_instant_lenient, parse_zoned_instant
 from fieldflow.operators import joins, quality
-from fieldflow.operators.changes import upsert_replace
 from fieldflow.session import scratch_dir
 from fieldflow.sources import keyed, tables
 
@@ -75,7 +74,7 @@ def normalize_items(items: DataFrame) -> DataFrame:
 
 def upsert_items(items: DataFrame, target_path: str) -> DataFrame:
     """Upsert normalised items into the keyed target by ``id`` (latest
-    received_at wins, ties to the larger batch id); only the key buckets the
+    received_at wins, ties to the larger batch id; items without id are one key); only the key buckets the
     items touch are rewritten. Logs input items, dropped items and target
     rows."""
     counts = Observation("sync_items")
@@ -83,8 +82,9 @@ def upsert_items(items: DataFrame, target_path: str) -> DataFrame:
                              F.count_if(parse_zoned_instant(F.col("timestamp")).isNull()).alias("dropped_items"))
     fresh = normalize_items(observed)
     latest = joins.latest_per_key(fresh, ["id"], ["received_at", "batch_id"]).select(*SYNCED_COLUMNS)
-    result = keyed.merge_into(target_path, latest, ["id"],
-                              lambda current, new: upsert_replace(current, new, ["id"], ["received_at", "batch_id"]))
+    # Stored and new rows compete, so a batch that arrives late cannot replace a newer row.
+    result = keyed.merge_into(target_path, latest, ["id"], lambda current, new: joins.latest_per_key(
+        current.unionByName(new), ["id"], ["received_at", "batch_id"]).select(*SYNCED_COLUMNS))
     stats = counts.get
     log.info("sync: %s input items, %s dropped, %s target rows", stats.get("input_items"),
              stats.get("dropped_items"), result.count())

@@ -69,11 +69,11 @@ def forecast_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 def load_forecast_hourly(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Write the hourly warehouse table partitioned by month (a rerun
-    replaces the months it writes) and return it."""
+    replaces the whole table) and return it."""
     path = out_path or scratch_dir(spark, "forecast-hourly")
     rows = forecast_hourly(spark, base).withColumn("month", F.date_format("local_time", "yyyy-MM"))
-    (cluster_for_write(rows, ["month"], salt_from=["location"]).sortWithinPartitions("month", "location", "local_time")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    (cluster_for_write(rows, ["month"]).sortWithinPartitions("month", "location", "local_time")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path))
     return spark.read.parquet(path).select(*HOURLY_COLUMNS)
 
 

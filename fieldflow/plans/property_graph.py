@@ -83,14 +83,16 @@ def path_documents(paths: DataFrame) -> DataFrame:
 
 
 def upsert_into_lake(docs: DataFrame, lake_path: str) -> DataFrame:
-    """Insert documents whose ``_id`` the lake does not hold yet (existing
-    documents keep their ingest time); a rerun adds nothing. The lake is
+    """Insert new documents and replace those whose ``_id`` the lake already
+    holds, which keep their first ingest time; a rerun changes nothing. The lake is
     partitioned by source and key bucket, and only touched buckets are
     rewritten."""
-    def insert_missing(current: DataFrame, new: DataFrame) -> DataFrame:
-        return current.unionByName(new.join(current.select("_id"), "_id", "left_anti"))
+    def replace(current: DataFrame, new: DataFrame) -> DataFrame:
+        first = current.select("_id", F.col("ingestedAt").alias("first"))
+        fresh = new.join(first, "_id", "left").withColumn("ingestedAt", F.coalesce("first", "ingestedAt"))
+        return current.join(new.select("_id"), "_id", "left_anti").unionByName(fresh.select(*ENVELOPE))
 
-    return keyed.merge_into(lake_path, docs.select(*ENVELOPE), ["_id"], insert_missing,
+    return keyed.merge_into(lake_path, docs.select(*ENVELOPE), ["_id"], replace,
                             partition_by=["sourceDB"])
 
 

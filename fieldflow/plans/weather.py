@@ -10,6 +10,8 @@ daily and monthly rollups are published as keyed JSON snapshots.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from fieldflow.operators import retrieval, rollups, serving
 from fieldflow.operators.quality import completeness_status
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
-from fieldflow.sources.sinks import load_table
+from fieldflow.sources.sinks import load_table, read_partitions, replace_partitions
 
 OBS_COLUMNS = ["observation_id", "station_id", "ts", "temperature_c", "rainfall_mm", "humidity_percent",
                "wind_speed_ms", "pressure_pa", "source_timestamp", "api_request_id", "etl_batch_id",
@@ -97,14 +99,18 @@ def observation_elements(b: DataFrame, parseable_only: bool = True) -> DataFrame
     return out.filter(F.col("ts").isNotNull()) if parseable_only else out
 
 
-def observations(b: DataFrame, load_time: Column | None = None) -> DataFrame:
+def observations(b: DataFrame, load_time: Column | None = None, dates: DataFrame | None = None) -> DataFrame:
     """Warehouse rows: one per observation id, the element from the latest
     fetch (ties to the larger bundle id, then current before historical).
 
     ``max_by`` keeps one candidate per id in each task before the shuffle,
     so the heavy repetition across consecutive fetches is removed map-side.
+    ``dates`` (a column ``date``) restricts the elements before they are
+    grouped; the id holds the time, so no id is split by that.
     """
     elems = observation_elements(b)
+    if dates is not None:
+        elems = elems.join(dates, F.to_date("ts") == dates["date"], "left_semi")
     rank = F.struct(F.col("fetched_at"), F.col("bundle_id"),
                     (F.col("list") == "current").alias("is_current"), (-F.col("position")).alias("p"))
     fields = ["station_id", "ts", "temperature_c", "rainfall_mm", "humidity_percent", "wind_speed_ms",
@@ -126,10 +132,11 @@ def observation_rows(spark: SparkSession, base: str) -> DataFrame:
 
 # --- landing and loading ----------------------------------------------------------
 
-def bundle_metrics_of(b: DataFrame) -> DataFrame:
+def bundle_metrics_of(b: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per bundle, without a shuffle (array functions only): mean
     temperature over observations plus the first 7 forecast periods, rain
-    total and mean, humidity mean and counts. Empty lists give nulls."""
+    total and mean, humidity mean and counts. Empty lists give nulls.
+    ``keep`` names further columns to carry along."""
     elems = F.concat(F.coalesce(F.col("observations"), F.array()),
                      F.coalesce(F.col("historical_observations"), F.array()))
     obs_t = F.filter(F.transform(elems, lambda e: temperature_c(e["temperature"]["value"],
@@ -150,7 +157,7 @@ def bundle_metrics_of(b: DataFrame) -> DataFrame:
     def mean(a: Column) -> Column:
         return F.try_divide(total(a), F.size(a).cast("double"))
 
-    staged = b.select("bundle_id", elems.alias("_e"), temps.alias("_t"), rains.alias("_r"), hums.alias("_h"))
+    staged = b.select("bundle_id", *keep, elems.alias("_e"), temps.alias("_t"), rains.alias("_r"), hums.alias("_h"))
     return staged.select(
         "bundle_id",
         mean(F.col("_t")).alias("avg_temperature_c"),
@@ -161,6 +168,7 @@ def bundle_metrics_of(b: DataFrame) -> DataFrame:
         F.size("_t").cast("int").alias("temperature_count"),
         F.size("_r").cast("int").alias("rainfall_count"),
         F.size("_h").cast("int").alias("humidity_count"),
+        *keep,
     )
 
 
@@ -169,25 +177,23 @@ def bundle_metrics(spark: SparkSession, base: str) -> DataFrame:
     return bundle_metrics_of(bundles(spark, base))
 
 
-def land_raw_and_enriched(b: DataFrame, raw_path: str, enriched_path: str, batch_id: str) -> None:
+def land_raw_and_enriched(b: DataFrame, raw_path: str, enriched_path: str, load_id: str) -> None:
     """Land each bundle unchanged with a raw id, and its enriched form (the
-    bundle metrics) linked to the raw id and the load batch. Both are
-    partitioned by fetch date and overwritten per partition, so a rerun
-    replaces what it wrote instead of appending copies."""
+    bundle metrics) linked to the raw id and the load. Both are partitioned
+    by load and fetch date: another load adds to a day, and repeating a load
+    under its id replaces what it wrote."""
     raw = (b.withColumn("raw_id", F.sha2(F.concat_ws("|", "bundle_id", F.col("fetched_at").cast("string")), 256))
-            .withColumn("fetch_date", F.to_date("fetched_at")))
-    raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fetch_date").parquet(raw_path)
-    landed = b.sparkSession.read.parquet(raw_path)
-    enriched = (bundle_metrics_of(landed).join(landed.select("bundle_id", "raw_id", "fetch_date"), "bundle_id")
-                .withColumn("load_batch_id", F.lit(batch_id)))
-    enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("fetch_date").parquet(enriched_path)
+            .withColumn("load_batch_id", F.lit(load_id)).withColumn("fetch_date", F.to_date("fetched_at")))
+    keys = ["load_batch_id", "fetch_date"]
+    for rows, path in ((raw, raw_path), (bundle_metrics_of(raw, ("raw_id", *keys)), enriched_path)):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
-def load_observations(b: DataFrame, root: str, batch_id: str = "weather-load") -> DataFrame:
+def load_observations(b: DataFrame, root: str, load_id: str) -> DataFrame:
     """Land raw and enriched bundles, then load the deduplicated observation
-    rows into the warehouse partitioned by month; returns the warehouse."""
-    land_raw_and_enriched(b, f"{root}/raw_bundles", f"{root}/enriched_bundles", batch_id)
+    rows of all landed bundles into the warehouse partitioned by month;
+    returns the warehouse."""
+    land_raw_and_enriched(b, f"{root}/raw_bundles", f"{root}/enriched_bundles", load_id)
     landed = b.sparkSession.read.parquet(f"{root}/raw_bundles").select(*BUNDLE_COLUMNS)
     obs = observations(landed).withColumn("month", F.date_format("ts", "yyyy-MM"))
     load_table(obs, f"{root}/observations", "overwrite", ["month"], ["station_id", "ts"],
@@ -195,10 +201,12 @@ def load_observations(b: DataFrame, root: str, batch_id: str = "weather-load") -
     return b.sparkSession.read.parquet(f"{root}/observations").select(*OBS_COLUMNS)
 
 
-def load_weather_observations(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Land bundles and load unit-normalised, deduplicated observation rows."""
+def load_weather_observations(spark: SparkSession, base: str, out_root: str | None = None,
+                              load_id: str | None = None) -> DataFrame:
+    """Land bundles and load unit-normalised, deduplicated observation rows.
+    Without ``load_id`` each call is a load of its own."""
     root = out_root or scratch_dir(spark, "weather-load")
-    return load_observations(bundles(spark, base), root)
+    return load_observations(bundles(spark, base), root, load_id or f"load-{uuid.uuid4().hex}")
 
 
 def normalize_weather_units(spark: SparkSession, base: str) -> DataFrame:
@@ -247,14 +255,20 @@ def rollup_weather_daily_by_station(spark: SparkSession, base: str) -> DataFrame
     return rollups.rollup_daily(hourly, by=["station_id"]).select("station_id", *DAILY_COLUMNS)
 
 
-def write_rollup(df: DataFrame, path: str, mode: str, partition_by: list[str], log_path: str, table: str) -> None:
-    """Write a rollup table with load time, rows loaded and load mode on
-    every row (dynamic partition overwrite replaces only touched periods)."""
-    stamped = (df.withColumn("load_time", F.current_timestamp())
-                 .withColumn("load_mode", F.lit(mode)))
+def write_rollup(df: DataFrame, path: str, mode: str, partition_by: list[str], log_path: str, table: str,
+                 touched: DataFrame | None = None) -> None:
+    """Write a rollup table with load time and load mode on every row, and
+    log the rows loaded. With ``touched`` (the partition columns of the
+    periods to refresh) exactly these periods are replaced, including those
+    that have no row any more; else the whole table is."""
     obs = Observation(f"rollup_{table}")
-    stamped.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-           .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    stamped = (df.withColumn("load_time", F.current_timestamp()).withColumn("load_mode", F.lit(mode))
+                 .observe(obs, F.count(F.lit(1)).alias("rows")))
+    if touched is not None:
+        replace_partitions(stamped, touched.select(*partition_by), path)
+    else:
+        stamped.withColumn("present", F.lit(True)).write.mode("overwrite") \
+               .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     rows = int(obs.get.get("rows", 0))
     spark = df.sparkSession
     spark.createDataFrame([(table, mode, rows)], "table string, load_mode string, rows_loaded long") \
@@ -281,25 +295,23 @@ def rollup_weather_monthly(spark: SparkSession, base: str, out_root: str | None
 def refresh_rollups(all_bundles: DataFrame, new_bundles: DataFrame, daily_path: str, monthly_path: str,
                     log_path: str) -> DataFrame:
     """Incremental refresh: recompute every date and month that has an
-    observation from a new bundle, over all bundles, and overwrite only
-    those partitions of the stored daily and monthly tables.
+    observation from a new bundle, over all bundles, and replace only those
+    periods of the stored daily and monthly tables.
 
-    Dates are found from the new bundles' elements; the recomputation runs
-    over all deduplicated observations restricted to those dates by a semi
-    join, so a late element in a new bundle corrects its old day.
+    Dates are found from the new bundles' elements, and only elements of
+    these dates are deduplicated and rolled up, so a late element in a new
+    bundle corrects its old day.
     """
     spark = all_bundles.sparkSession
     touched = observation_elements(new_bundles).select(F.to_date("ts").alias("date")).distinct()
-    obs = observations(all_bundles).withColumn("date", F.to_date("ts"))
-    obs = obs.join(touched, "date", "left_semi").drop("date")
-    fresh_daily = daily_of(obs)
-    write_rollup(fresh_daily, daily_path, "incremental", ["date"], log_path, "daily_weather")
-    daily = spark.read.parquet(daily_path).select(*DAILY_COLUMNS)
+    write_rollup(daily_of(observations(all_bundles, dates=touched)), daily_path, "incremental", ["date"], log_path,
+                 "daily_weather", touched)
+    daily = read_partitions(spark, daily_path).select(*DAILY_COLUMNS)
     months = touched.select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
     fresh_monthly = monthly_of(daily.join(
         months, (F.year("date") == months["year"]) & (F.month("date") == months["month"]), "left_semi"))
-    write_rollup(fresh_monthly, monthly_path, "incremental", ["year", "month"], log_path, "monthly_weather")
-    return spark.read.parquet(daily_path).select(*DAILY_COLUMNS)
+    write_rollup(fresh_monthly, monthly_path, "incremental", ["year", "month"], log_path, "monthly_weather", months)
+    return daily
 
 
 def period_overview(spark: SparkSession, base: str, n: int = 12) -> DataFrame:

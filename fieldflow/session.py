@@ -42,14 +42,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is used as is.
-    Only when it is unset (a laptop or a test run) is a private folder made
-    and registered, so later jobs in the same session reuse it.
+    On a cluster this setting must point at shared storage: executors cannot
+    read what others write to their own disks. Only in local mode, and only
+    when it is unset, is a private folder made and registered, so later jobs
+    in the same session reuse it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fieldflow-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

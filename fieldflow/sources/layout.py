@@ -5,25 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def cluster_for_write(df: DataFrame, partition_cols: Sequence[str], spread: int = 8,
-                      salt_from: Sequence[str] | None = None) -> DataFrame:
+def cluster_for_write(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Cluster rows by the output partition columns before a partitioned write.
 
-    Each output partition is written by at most ``spread`` tasks (so a
-    folder holds at most ``spread`` files), and a hot partition value is
-    split over ``spread`` tasks instead of landing in one. The shuffle uses
-    the session's partition count explicitly, so adaptive coalescing does
-    not fold the whole write into a single task.
+    Spark decides at run time how many tasks write: small partition values
+    share one, and a hot value is split into tasks of the advisory size, so
+    the number of writers follows the data.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in partition_cols]
-    if spread > 1:
-        salt_cols = [F.col(c) for c in (salt_from or df.columns[:1])]
-        keys.append(F.pmod(F.xxhash64(*salt_cols), F.lit(spread)))
-    return df.repartition(n, *keys).sortWithinPartitions(*partition_cols)
+    return df.hint("rebalance", *partition_cols).sortWithinPartitions(*partition_cols)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ Per micro-batch:
      element from the latest fetch wins (the stored rows keep the fields
      that rank them), and those months are overwritten;
   2. every date the batch touches is re-rolled from the observation table
-     and overwrites its daily partition; touched months are re-rolled from
-     the daily table;
+     and replaces its daily partition, also if no value is left; touched
+     months are re-rolled from the daily table;
   3. snapshot keys of the touched months (their days and the month) are
      republished.
 Nothing is dropped for lateness: a late element lands in its own month and
@@ -26,6 +26,7 @@ from fieldflow.operators import serving
 from fieldflow.plans.weather import (BUNDLE_COLUMNS, DAILY_COLUMNS, MONTHLY_COLUMNS, OBS_COLUMNS, daily_of,
                                      monthly_of, observation_elements, weather_snapshot_payloads)
 from fieldflow.sources.keyed import exists
+from fieldflow.sources.sinks import read_partitions, replace_partitions
 
 RANK_COLUMNS = ["bundle_id", "is_current", "position"]
 STORED_COLUMNS = OBS_COLUMNS + RANK_COLUMNS + ["month"]
@@ -67,22 +68,24 @@ def rollup_batch(batch: DataFrame, batch_id: int, root: str, as_of: str, ttl: in
         stored_obs = spark.read.parquet(obs_path).filter(F.col("month").isin(touched_months))
         day_rows = stored_obs.withColumn("date", F.to_date("ts")).join(F.broadcast(touched_dates), "date",
                                                                       "left_semi")
-        _overwrite(daily_of(day_rows.drop("date")), f"{root}/daily", ["date"])
+        replace_partitions(daily_of(day_rows.drop("date")), touched_dates, f"{root}/daily")
 
-        daily = spark.read.parquet(f"{root}/daily").withColumn("_m", F.date_format("date", "yyyy-MM"))
+        daily = read_partitions(spark, f"{root}/daily").withColumn("_m", F.date_format("date", "yyyy-MM"))
         monthly = monthly_of(daily.filter(F.col("_m").isin(touched_months)).drop("_m"))
-        _overwrite(monthly, f"{root}/monthly", ["year", "month"])
+        replace_partitions(monthly, touched_dates.select(F.year("date").alias("year"), F.month("date").alias("month")),
+                           f"{root}/monthly")
 
         # Snapshots are partitioned by period month; every touched month is
         # republished whole (its daily keys and its monthly key).
-        month_daily = (spark.read.parquet(f"{root}/daily")
+        month_daily = (read_partitions(spark, f"{root}/daily")
                        .filter(F.date_format("date", "yyyy-MM").isin(touched_months)))
-        month_rollup = (spark.read.parquet(f"{root}/monthly")
+        month_rollup = (read_partitions(spark, f"{root}/monthly")
                         .filter(F.format_string("%04d-%02d", "year", "month").isin(touched_months)))
         payloads = weather_snapshot_payloads(month_daily.select(*DAILY_COLUMNS), month_rollup.select(*MONTHLY_COLUMNS))
         snaps = serving.snapshot_rows(payloads, as_of, ttl).withColumn(
             "period_month", F.regexp_extract("key", r"(\d{4}-\d{2})", 1))
-        _overwrite(snaps, f"{root}/snapshots", ["period_month"])
+        replace_partitions(snaps, touched_dates.select(F.date_format("date", "yyyy-MM").alias("period_month")),
+                           f"{root}/snapshots")
     finally:
         elems.unpersist()
 
@@ -102,7 +105,7 @@ def tables_of(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The observation, daily, monthly and snapshot tables kept by the stream."""
     return {
         "observations": spark.read.parquet(f"{root}/observations").select(*OBS_COLUMNS),
-        "daily": spark.read.parquet(f"{root}/daily").select(*DAILY_COLUMNS),
-        "monthly": spark.read.parquet(f"{root}/monthly").select(*MONTHLY_COLUMNS),
-        "snapshots": spark.read.parquet(f"{root}/snapshots").select(*serving.SNAPSHOT_COLUMNS),
+        "daily": read_partitions(spark, f"{root}/daily").select(*DAILY_COLUMNS),
+        "monthly": read_partitions(spark, f"{root}/monthly").select(*MONTHLY_COLUMNS),
+        "snapshots": read_partitions(spark, f"{root}/snapshots").select(*serving.SNAPSHOT_COLUMNS),
     }

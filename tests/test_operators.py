@@ -101,13 +101,11 @@ def test_soil_alerts_keep_only_low_means(spark):
 
 
 def test_nearest_neighbours_small_example(spark):
-    farms = [("A", [0.75, 0.60, 0.82]), ("B", [0.80, 0.62, 0.81]), ("C", [0.25, 0.30, 0.28]),
-             ("D", [0.78, 0.65, 0.85]), ("E", [0.40, 0.50, 0.55])]
-    df = spark.createDataFrame([(i, v) for i, (_, v) in enumerate(farms)], "vec_id long, embedding array<float>")
-    df = df.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("embedding"))
+    points = [[0.0, 0.0], [9.0, 9.0], [0.0, 3.0], [1.0, 2.0], [-6.0, 1.0]]
+    df = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>")
     out = nearest_neighbors(df, "vec_id", "embedding", k=3).filter("query_id = 0").orderBy("rank").collect()
-    assert [r.neighbor_id for r in out] == [0, 1, 3]
-    assert [round(r.distance, 4) for r in out] == [0.0, 0.003, 0.0043]
+    assert [r.neighbor_id for r in out] == [0, 3, 2]
+    assert [r.distance for r in out] == [0.0, 5.0, 9.0]
 
 
 def test_nearest_neighbours_match_brute_force_across_blocks(spark):
@@ -126,65 +124,60 @@ def test_nearest_neighbours_match_brute_force_across_blocks(spark):
             assert got[(q, rank)][1] == pytest.approx(d[j])
 
 
-def _seed_graph(spark):
+def _two_farms(spark):
+    """Farm north owns probes a and b, farm south probe c, which is silent."""
     nodes = spark.createDataFrame([
-        ("farm:F-001", ["Farm"], {"name": "Sunrise Farm"}), ("farm:F-002", ["Farm"], {"name": "Riverbend Farm"}),
-        ("device:D-001", ["Device"], {"model": "SM-100"}), ("device:D-002", ["Device"], {"model": "TH-200"}),
-        ("device:D-003", ["Device"], {"model": "PH-10"}),
-        ("reading:R-1001", ["Reading"], {}), ("reading:R-1002", ["Reading"], {}),
-        ("reading:R-1003", ["Reading"], {}), ("reading:R-1004", ["Reading"], {})],
+        ("farm:north", ["Farm"], {"name": "North"}), ("farm:south", ["Farm"], {}),
+        ("device:a", ["Device"], {"model": "one"}), ("device:b", ["Device"], {}), ("device:c", ["Device"], {}),
+        *((f"reading:{k}", ["Reading"], {}) for k in range(5))],
         "node_id string, labels array<string>, props map<string,string>")
+    # Reading 3 has a repeated edge, reading 4 a device that is no node and an edge of another type.
     edges = spark.createDataFrame([
-        ("farm:F-001", "device:D-001", "HAS_DEVICE"), ("farm:F-001", "device:D-002", "HAS_DEVICE"),
-        ("farm:F-002", "device:D-003", "HAS_DEVICE"), ("device:D-001", "reading:R-1001", "GENERATES"),
-        ("device:D-002", "reading:R-1002", "GENERATES"), ("device:D-003", "reading:R-1003", "GENERATES"),
-        ("device:D-001", "reading:R-1004", "GENERATES"), ("device:D-001", "reading:R-1004", "GENERATES"),
-        ("device:D-009", "reading:R-1001", "GENERATES"), ("device:D-001", "reading:R-1002", "generates")],
+        ("farm:north", "device:a", "HAS_DEVICE"), ("farm:north", "device:b", "HAS_DEVICE"),
+        ("farm:south", "device:c", "HAS_DEVICE"), *(("device:a", f"reading:{k}", "GENERATES") for k in (0, 1)),
+        ("device:b", "reading:2", "GENERATES"), *[("device:b", "reading:3", "GENERATES")] * 2,
+        ("device:lost", "reading:4", "GENERATES"), ("device:c", "reading:4", "generates")],
         "src string, dst string, type string").withColumn("props", F.lit(None).cast("map<string,string>"))
     return nodes, edges
 
 
-def test_seed_graph_has_four_paths(spark):
+def test_paths_need_nodes_and_the_exact_edge_type(spark):
     from fieldflow.plans.property_graph import farm_paths
-    nodes, edges = _seed_graph(spark)
-    paths = farm_paths(nodes, edges)
-    assert paths.count() == 4
-    assert {r.farm_id for r in paths.collect()} == {"F-001", "F-002"}
+    paths = farm_paths(*_two_farms(spark)).collect()
+    assert sorted((r.device_id, r.reading_node) for r in paths) == [
+        ("a", "reading:0"), ("a", "reading:1"), ("b", "reading:2"), ("b", "reading:3")]
 
 
 def test_merge_graph_is_idempotent_and_detach_delete_removes_edges(spark):
-    nodes, edges = _seed_graph(spark)
-    new_nodes = spark.createDataFrame([("device:D-001", ["Device", "Sensor"], {"model": "SM-200"}),
-                                       ("device:D-004", ["Device"], {"model": "X"})],
+    nodes, edges = _two_farms(spark)
+    new_nodes = spark.createDataFrame([("device:a", ["Device", "Sensor"], {"model": "two"}), ("device:d", ["Device"], {})],
                                       "node_id string, labels array<string>, props map<string,string>")
-    new_edges = spark.createDataFrame([("farm:F-002", "device:D-004", "HAS_DEVICE", None),
-                                       ("farm:F-404", "device:D-004", "HAS_DEVICE", None)],
+    new_edges = spark.createDataFrame([("farm:south", "device:d", "HAS_DEVICE", None),
+                                       ("farm:west", "device:d", "HAS_DEVICE", None)],
                                       "src string, dst string, type string, props map<string,string>")
     n1, e1 = graph.merge_graph(nodes, edges, new_nodes, new_edges)
     n2, e2 = graph.merge_graph(n1, e1, new_nodes, new_edges)
-    once = sorted(map(str, graph.graph_as_set(n1, e1).collect()))
-    twice = sorted(map(str, graph.graph_as_set(n2, e2).collect()))
-    assert once == twice
-    d1 = n1.filter("node_id = 'device:D-001'").first()
-    assert d1.labels == ["Device", "Sensor"] and d1.props["model"] == "SM-200"
-    assert e1.filter("dst = 'device:D-004'").count() == 1
+    assert sorted(map(str, graph.graph_as_set(n1, e1).collect())) == sorted(map(str, graph.graph_as_set(n2, e2).collect()))
+    changed = n1.filter("node_id = 'device:a'").first()
+    assert changed.labels == ["Device", "Sensor"] and changed.props["model"] == "two"
+    assert [r.src for r in e1.filter("dst = 'device:d'").collect()] == ["farm:south"]
     kept_nodes, kept_edges = graph.detach_delete(nodes, edges, "Reading")
-    assert kept_nodes.count() == 5
-    assert kept_edges.filter("type = 'GENERATES' or type = 'generates'").count() == 0
+    assert kept_nodes.count() == 5 and {r.type for r in kept_edges.collect()} == {"HAS_DEVICE"}
 
 
 def test_change_log_final_state(spark):
-    # Add 1, 2, 3; reprice 1; delete 2; add 4 -- and a patch that sets a field to null.
-    rows = [(1, "1", "put", "Chair", 49.0, True, True), (2, "2", "put", "Table", 129.0, True, True),
-            (3, "3", "put", "Sofa", 499.0, True, True), (4, "1", "patch", None, 59.0, False, True),
-            (5, "2", "delete", None, None, False, False), (6, "4", "put", "Lamp", 35.0, True, True),
-            (7, "3", "patch", None, None, False, True), (4, "1", "patch", None, 59.0, False, True)]
+    # k1 is patched, k2 deleted and put again, k3 deleted for good, and a patch sets a field of k4 to null.
+    rows = [(1, "k1", "put", "red", 7.5, True, True), (2, "k2", "put", "blue", 1.0, True, True),
+            (3, "k2", "delete", None, None, False, False), (4, "k3", "put", "grey", 2.0, True, True),
+            (5, "k4", "put", "teal", 3.0, True, True), (6, "k1", "patch", "pink", None, True, False),
+            (7, "k2", "put", "navy", 4.0, True, True), (8, "k4", "patch", None, None, False, True),
+            (9, "k3", "delete", None, None, False, False), (6, "k1", "patch", "pink", None, True, False)]
     log = spark.createDataFrame(rows, "seq long, key string, op string, name string, price double, "
                                       "has_name boolean, has_price boolean")
     state = changes.apply_changes(log, "key", "seq", "op", ["name", "price"],
                                   {"name": F.col("has_name"), "price": F.col("has_price")})
     got = {r.key: (r.name, r.price, r.last_update_id) for r in state.collect()}
-    assert got == {"1": ("Chair", 59.0, 4), "3": ("Sofa", None, 7), "4": ("Lamp", 35.0, 6)}
+    assert got == {"k1": ("pink", 7.5, 6), "k2": ("navy", 4.0, 7), "k4": ("teal", None, 8)}
 
 
 def test_patch_keeps_unsupplied_fields_and_inserts_missing_keys(spark):
