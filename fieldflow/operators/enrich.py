@@ -3,16 +3,15 @@ and array-mean alerts."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from fieldflow.functions.jsontext import object_text
 from fieldflow.functions.times import iso_z
+from fieldflow.session import scratch_dir
 
 
 # --- ids and checksums -------------------------------------------------------
@@ -74,43 +73,29 @@ def attach_provenance(df: DataFrame, fields: Mapping[str, Column], name: str = "
 
 # --- batch numbering ---------------------------------------------------------
 
-def number_batches(df: DataFrame, order: Sequence[str], size: int, ts_col: str,
-                   seq_as: str = "seq", label_as: str = "batch_label",
-                   label_prefix: str = "batch-", rows_per_bucket: int = 2_000_000) -> DataFrame:
+def number_batches(df: DataFrame, order: Sequence[str], size: int, seq_as: str = "seq",
+                   label_as: str = "batch_label", label_prefix: str = "batch-") -> DataFrame:
     """Global 0-based sequence numbers in ``order`` and fixed-size batch labels.
 
     A global ``row_number`` would pull every row into one task. Instead the
-    rows are cut into equal-count ranges of ``ts_col`` (approximate
-    quantiles), numbered within each range, and shifted by the cumulative
-    count of earlier ranges. Only the small per-range count table is
-    windowed, and it is joined back as a broadcast of bounded size.
+    rows are sorted over ranges of the whole order, as many as the session's
+    shuffle partitions, and stored once with their range and place in it. A
+    row's number is its place plus the rows of all earlier ranges.
     """
-    total = df.count()
-    buckets = max(1, min(100_000, math.ceil(total / rows_per_bucket)))
-    key = F.unix_micros(F.col(ts_col)).cast("double")
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = df.select(F.percentile_approx(key, probs, 10_000).alias("b")).first()["b"]
-        bounds = sorted(set(float(b) for b in bounds if b is not None))
-    else:
-        bounds = []
-    # Bucket = index of the range holding the key (binary search, JVM side).
-    if bounds:
-        splits = [-float("inf")] + bounds + [float("inf")]
-        bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep")
-        bucketed = bucketizer.transform(df.withColumn("_key", key)).drop("_key")
-    else:
-        bucketed = df.withColumn("_bucket", F.lit(0.0))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_bucket", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order]))
-    numbered = (bucketed.join(F.broadcast(offsets), on="_bucket")
-                .withColumn(seq_as, (F.col("_offset") + local - 1).cast("long")))
+    spark = df.sparkSession
+    place = F.monotonically_increasing_id()
+    # The upper bits of the increasing id are the partition, the lower 33 the row in it.
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumn("_range", F.shiftright(place, 33)).withColumn("_place", place.bitwiseAND(F.lit((1 << 33) - 1))))
+    path = scratch_dir(spark, "numbered")
+    ranged.write.parquet(path)
+    rows = spark.read.schema(ranged.schema).parquet(path)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = rows.join(offsets, "_range").withColumn(seq_as, F.col("_offset") + F.col("_place"))
     label = F.format_string(label_prefix + "%06d", F.floor(F.col(seq_as) / F.lit(size)).cast("long"))
-    return numbered.withColumn(label_as, label).drop("_bucket", "_offset")
+    return numbered.withColumn(label_as, label).drop("_range", "_place", "_offset")
 
 
 # --- array alerts --------------------------------------------------------------

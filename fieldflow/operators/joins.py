@@ -9,7 +9,7 @@ join with skewed partitions split.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 
 from pyspark.sql import Column, DataFrame
@@ -105,13 +105,11 @@ def lookup_by_keys(table: DataFrame, keys: DataFrame, on: str, key_col: str,
     return out.withColumn("found", F.coalesce(F.col("found"), F.lit(False)))
 
 
-def attach_group_average(df: DataFrame, value: Column, by: Sequence[str],
-                         name: str = "avg") -> DataFrame:
-    """Each row gets its group's mean of ``value`` (callers decide how
-    missing values count). Grouped and joined back instead of a window so
-    that a large group is pre-aggregated before the shuffle."""
-    sums = df.groupBy(*by).agg((F.sum(value) / F.count(F.lit(1))).alias(name))
-    return df.join(sums, on=list(by), how="left")
+def array_average(items: str, value: Callable[[Column], Column]) -> Column:
+    """Mean of ``value`` over the elements of an array column (callers decide
+    how missing values count); null for an empty array."""
+    total = F.aggregate(items, F.lit(0.0), lambda sum_so_far, item: sum_so_far + value(item))
+    return F.try_divide(total, F.size(items))
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -120,6 +118,6 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name:
 
 __all__ = [
     "latest_per_key", "denormalize", "denormalize_keep_orphans", "find_orphans",
-    "embed_one", "embed_many", "lookup_by_keys", "attach_group_average", "rank_within",
+    "embed_one", "embed_many", "lookup_by_keys", "array_average", "rank_within",
 ]
 

@@ -7,7 +7,7 @@ whole table is validated in one pass with no Python per row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,17 +80,17 @@ def completeness_status(df: DataFrame, metrics: Sequence[str], by: Sequence[str]
     return stats.select(*by, rows.alias("rows"), nulls.alias("null_metrics"), status.alias("status"))
 
 
-def gate_batches(items: DataFrame, batches: DataFrame, batch: str, reasons: Sequence[Column],
-                 item_ok: Column, items_col: str = "items") -> DataFrame:
+def gate_batches(batches: DataFrame, items: str, item_ok: Callable[[Column], Column],
+                 reasons: Sequence[Column]) -> DataFrame:
     """Accept or reject whole batches.
 
-    ``batches`` has one row per batch; ``reasons`` are text-or-null
-    expressions over the batch row plus ``items`` (item count) and
-    ``bad_items`` (count of items failing ``item_ok``). A batch is accepted
-    when no reason applies.
+    ``batches`` has one row per batch with its items in the array ``items``.
+    ``reasons`` are text-or-null expressions over the batch row plus
+    ``bad_items``, the number of items that fail ``item_ok``. A batch is
+    accepted when no reason applies. Items are judged inside their array, so
+    nothing is shuffled.
     """
-    per_batch = items.groupBy(batch).agg(F.count_if(~F.coalesce(item_ok, F.lit(False))).alias("bad_items"))
-    joined = batches.join(per_batch, on=batch, how="left").withColumn(
-        "bad_items", F.coalesce(F.col("bad_items"), F.lit(0)))
-    return (joined.withColumn("reasons", collect_errors(list(reasons)))
+    bad = F.filter(items, lambda item: ~F.coalesce(item_ok(item), F.lit(False)))
+    judged = batches.withColumn("bad_items", F.coalesce(F.size(bad), F.lit(0)))
+    return (judged.withColumn("reasons", collect_errors(list(reasons)))
                   .withColumn("accepted", F.size(F.col("reasons")) == 0))

@@ -99,11 +99,11 @@ def sync_device_batches(spark: SparkSession, base: str, target_path: str | None
 
 def gate_sync_batches(spark: SparkSession, base: str) -> DataFrame:
     """Accept or reject each distinct batch on metadata, size and items."""
-    batches = distinct_batches(sync_batches(spark, base))
-    items = unpack_envelope(batches)
-    item_ok = (F.col("id").isNotNull() & F.col("reading").isNotNull()
-               & parse_zoned_instant(F.col("timestamp")).isNotNull())
-    heads = batches.select("batch_id", "metadata", F.size("data").cast("int").alias("items"))
+    batches = distinct_batches(sync_batches(spark, base)).withColumn("items", F.size("data").cast("int"))
+
+    def item_ok(item: Column) -> Column:
+        return item["id"].isNotNull() & item["reading"].isNotNull() & parse_zoned_instant(item["timestamp"]).isNotNull()
+
     reasons: list[Column] = [
         F.when(F.col("metadata").isNull(), F.lit("missing_metadata")),
         F.when(F.col("items") == 0, F.lit("empty")),
@@ -111,7 +111,7 @@ def gate_sync_batches(spark: SparkSession, base: str) -> DataFrame:
                F.lit("wrong_size")),
         F.when(F.col("bad_items") > 0, F.lit("bad_item")),
     ]
-    gated = quality.gate_batches(items, heads, "batch_id", reasons, item_ok)
+    gated = quality.gate_batches(batches, "data", item_ok, reasons)
     return gated.select("batch_id", "items", "accepted", "reasons")
 
 
@@ -123,9 +123,10 @@ def accepted_sync_items(spark: SparkSession, base: str) -> DataFrame:
 
 def attach_batch_average(spark: SparkSession, base: str) -> DataFrame:
     """Each item with its batch's mean reading (missing readings count as 0)."""
-    items = items_of(spark, base)
-    out = joins.attach_group_average(items, F.coalesce(F.col("reading"), F.lit(0.0)), ["batch_id"], "batch_avg")
-    return out.select("batch_id", "position", "id", "reading", "batch_avg")
+    average = joins.array_average("data", lambda item: F.coalesce(item["reading"], F.lit(0.0)))
+    items = distinct_batches(sync_batches(spark, base)).select("batch_id", average.alias("batch_avg"),
+                                                               F.posexplode("data").alias("position", "item"))
+    return items.select("batch_id", F.col("position").cast("int"), "item.id", "item.reading", "batch_avg")
 
 
 # --- the same results stated as DuckDB SQL (tables registered as views) ------

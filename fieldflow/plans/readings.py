@@ -101,7 +101,7 @@ def assign_reading_ids(spark: SparkSession, base: str) -> DataFrame:
 def number_reading_batches(spark: SparkSession, base: str, size: int = 1000) -> DataFrame:
     """Global time-order sequence numbers and zero-padded load-batch labels."""
     r = tables.readings(spark, base).select("reading_id", "ts_utc")
-    out = number_batches(r, ["ts_utc", "reading_id"], size, "ts_utc")
+    out = number_batches(r, ["ts_utc", "reading_id"], size)
     return out.select("seq", "reading_id", "ts_utc", "batch_label")
 
 

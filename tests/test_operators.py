@@ -214,7 +214,7 @@ def test_replace_slice_keeps_rows_outside_the_batch_range(spark):
 def test_number_batches_equals_a_global_row_number(spark):
     rows = [(i, ts(i % 5, i % 7)) for i in range(40)] + [(3, ts(3, 3))]
     df = spark.createDataFrame(rows, "reading_id long, ts_utc timestamp")
-    out = number_batches(df, ["ts_utc", "reading_id"], size=6, ts_col="ts_utc", rows_per_bucket=5).collect()
+    out = number_batches(df, ["ts_utc", "reading_id"], size=6).collect()
     expect = sorted(rows, key=lambda r: (r[1], r[0]))
     got = sorted(out, key=lambda r: r.seq)
     assert [r.seq for r in got] == list(range(len(rows)))
