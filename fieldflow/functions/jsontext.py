@@ -60,9 +60,10 @@ def string_text(x: Column) -> Column:
     return F.when(t.isNull(), F.lit(None)).when(t.rlike(r'^[^"\\\x00-\x1f]*$'), plain).otherwise(escaped)
 
 
-def instant_text(x: Column) -> Column:
-    """Quoted ``YYYY-MM-DDTHH:MM:SSZ`` text of an instant, or null."""
-    return F.when(x.isNotNull(), F.concat(F.lit('"'), iso_z(x), F.lit('"')))
+def instant_text(x: Column, exact: bool = False) -> Column:
+    """Quoted ``YYYY-MM-DDTHH:MM:SSZ`` text of an instant, or null; with
+    microseconds if ``exact``."""
+    return F.when(x.isNotNull(), F.concat(F.lit('"'), iso_z(x, exact), F.lit('"')))
 
 
 def object_text(fields: Sequence[tuple[str, Column]]) -> Column:

@@ -40,13 +40,10 @@ def parse_utc_z(text: Column) -> Column:
     return F.when(text.rlike(ISO_UTC_Z), _cast_ts(text))
 
 
-def iso_z(ts: Column) -> Column:
-    """Instant as ``YYYY-MM-DDTHH:MM:SSZ`` (session time zone must be UTC)."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
-
-
-def epoch_millis_to_ts(millis: Column) -> Column:
-    return F.timestamp_millis(millis.cast("long"))
+def iso_z(ts: Column, exact: bool = False) -> Column:
+    """Instant as ``YYYY-MM-DDTHH:MM:SSZ`` (session time zone must be UTC),
+    with microseconds after the seconds if ``exact``."""
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss" + (".SSSSSS" if exact else "") + "'Z'")
 
 
 def local_datetime(text: Column) -> Column:

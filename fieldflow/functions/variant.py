@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldflow.functions.numbers import DECIMAL_TEXT
-
 
 def parse(text: Column) -> Column:
     """VARIANT of a JSON text; null when the text is not valid JSON."""
@@ -44,14 +42,6 @@ def as_double(m: Column) -> Column:
     return F.try_variant_get(m, "$", "double")
 
 
-def number_or_numeric_text(m: Column) -> Column:
-    """A JSON number as is; text that is a decimal number after trimming as
-    that number; anything else null."""
-    k = kind(m)
-    t = F.trim(as_text(m))
-    return (F.when(k == "number", as_double(m))
-            .when((k == "string") & t.rlike(DECIMAL_TEXT), t.try_cast("double")))
-
 
 def with_members(df, doc: Column, paths: dict[str, str]):
     """Add, per name, the member at its path (``m_<name>``), its kind

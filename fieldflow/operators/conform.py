@@ -99,14 +99,9 @@ def flatten_documents(df: DataFrame, mapping: Mapping[str, str | Column],
                       fill: Mapping[str, Any] | None = None) -> DataFrame:
     """Nested documents to flat rows: ``mapping`` names output columns and
     the nested path or expression each comes from; ``fill`` gives opt-in
-    defaults for nulls."""
-    cols = []
-    for name, src in mapping.items():
-        c = F.col(src) if isinstance(src, str) else src
-        if fill and name in fill:
-            c = F.coalesce(c, F.lit(fill[name]))
-        cols.append(c.alias(name))
-    return df.select(*cols)
+    defaults for null and NaN values."""
+    flat = df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in mapping.items()])
+    return flat.fillna(dict(fill)) if fill else flat
 
 
 def coerce_types(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
@@ -115,6 +110,7 @@ def coerce_types(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
     ``spec`` maps a column to one of: ``instant`` (ISO text with a zone,
     zone-less text read as UTC, a date alone at midnight, or epoch
     milliseconds as digits), ``number`` (decimal text after trimming),
+    ``integer`` (digits after trimming, exact up to 64 bits),
     ``list`` (comma-separated text to an array of trimmed items) or
     ``oid`` (extended-JSON ``{"$oid": ...}`` / ``{"$date": ...}`` unwrapped
     to its text).
@@ -130,6 +126,8 @@ def coerce_types(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
                      .otherwise(parse_instant_lenient(c))
         elif kind == "number":
             value = text_to_double(c)
+        elif kind == "integer":
+            value = F.trim(c).try_cast("long")
         elif kind == "list":
             value = F.filter(F.transform(F.split(c, ","), lambda x: F.trim(x)), lambda x: F.length(x) > 0)
         elif kind == "oid":

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from fieldflow.functions.jsontext import object_text
 from fieldflow.functions.times import iso_z
 from fieldflow.session import scratch_dir
 
@@ -24,23 +23,6 @@ def sha256_text(text: Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
 
-def checksum_rows(df: DataFrame, fields: Sequence[tuple[str, Column]], algo: str = "md5",
-                  name: str = "checksum", sort_keys: bool = False) -> DataFrame:
-    """Checksum of the canonical JSON of chosen fields: ``md5``, ``sha256``
-    or ``length`` (characters of the JSON text). With ``sort_keys`` the
-    top-level keys are ordered by code unit, as sorted-key JSON writers do."""
-    pairs = sorted(fields, key=lambda kv: kv[0]) if sort_keys else list(fields)
-    text = object_text(pairs)
-    if algo == "md5":
-        value = md5_text(text)
-    elif algo == "sha256":
-        value = sha256_text(text)
-    elif algo == "length":
-        value = F.length(text)
-    else:
-        raise ValueError(f"unknown checksum algorithm {algo!r}")
-    return df.withColumn(name, value)
-
 
 def assign_ids(df: DataFrame, strategy: str, cols: Sequence[str] = (), prefix: str = "",
                name: str = "doc_id") -> DataFrame:

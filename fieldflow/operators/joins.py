@@ -14,7 +14,6 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -112,12 +111,8 @@ def array_average(items: str, value: Callable[[Column], Column]) -> Column:
     return F.try_divide(total, F.size(items))
 
 
-def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-
 
 __all__ = [
     "latest_per_key", "denormalize", "denormalize_keep_orphans", "find_orphans",
-    "embed_one", "embed_many", "lookup_by_keys", "array_average", "rank_within",
+    "embed_one", "embed_many", "lookup_by_keys", "array_average",
 ]
-

@@ -20,11 +20,6 @@ def collect_errors(checks: Sequence[Column]) -> Column:
     return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
 
 
-def split_by_errors(df: DataFrame, errors: str = "errors") -> tuple[DataFrame, DataFrame]:
-    """Accepted rows (no errors) and rejected rows."""
-    ok = F.size(F.col(errors)) == 0
-    return df.filter(ok), df.filter(~ok)
-
 
 def flag_quality(df: DataFrame, battery: str = "battery_v", temp: str = "temp_c",
                  measures: Sequence[str] = ("soil_moisture", "temp_c", "battery_v"),

@@ -55,9 +55,3 @@ def preview(df: DataFrame, key: Sequence[Column], n: int, position_as: str = "po
     head = top_rows(df, key, n, position_as)
     total = df.agg(F.count(F.lit(1)).alias(total_as))
     return head.crossJoin(F.broadcast(total))
-
-
-def ordered_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole table as one series sorted on ``keys`` (range-partitioned
-    global sort, no single-task bottleneck)."""
-    return df.orderBy(*keys)

@@ -7,8 +7,6 @@ live rows and recompute only missing or expired keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +28,6 @@ def snapshot_rows(df: DataFrame, as_of: str, ttl: int, cache_time: Column | None
     )
 
 
-def publish_snapshot(df: DataFrame, key: Column, fields: Sequence[str], as_of: str, ttl: int,
-                     sort_by: Sequence[str] = ()) -> DataFrame:
-    """One JSON payload per key: the key's rows as a sorted JSON array.
-    Rows are grouped with a partial aggregate; keys are expected to carry
-    bounded row counts (one period, one sensor)."""
-    elem = F.struct(*[F.col(c) for c in (list(sort_by) + [f for f in fields if f not in sort_by])])
-    grouped = df.groupBy(key.alias("key")).agg(F.to_json(F.array_sort(F.collect_list(elem))).alias("payload"))
-    return snapshot_rows(grouped, as_of, ttl)
-
 
 def write_snapshots(snapshot: DataFrame, path: str) -> DataFrame:
     """Write the snapshot table, replacing the previous keys, and read it back."""

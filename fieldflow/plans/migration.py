@@ -19,7 +19,8 @@ from fieldflow.functions.jsontext import instant_text, number_text, object_text,
 from fieldflow.functions.numbers import present
 from fieldflow.functions.text import code_point_sum, trimmed_or_null
 from fieldflow.operators import conform, joins
-from fieldflow.operators.enrich import md5_text, sha256_text
+from fieldflow.operators.enrich import attach_provenance, md5_text, sha256_text
+from fieldflow.operators.quality import collect_errors
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
 from fieldflow.sources.sinks import export_documents, write_shards
@@ -145,29 +146,40 @@ def shard_name(farm: Column, ts: Column) -> Column:
                     F.date_format(ts, "yyyy-MM-dd"))
 
 
+def document_flags() -> Column:
+    """What is missing from a document or out of range, as a list of names."""
+    measures = {name: F.col(name) for name in ("soil_moisture", "temp_c", "battery_v")}
+    flags = [F.when(~present(value), F.lit(f"missing:{name}")) for name, value in measures.items()]
+    flags.append(F.when(~measures["soil_moisture"].between(0, 100) & present(measures["soil_moisture"]),
+                        F.lit("range:soil_moisture")))
+    return collect_errors(flags)
+
+
 def build_documents(readings: DataFrame, sensors: DataFrame, run_id: str = "migration",
-                    sync_time: str | None = None) -> DataFrame:
+                    sync_time: str | None = None, author: str = "fieldflow") -> DataFrame:
     """One document per distinct reading_id that has a current sensor.
 
     Repeated readings rows share a reading_id and are identical, so
     ``dropDuplicates`` on the id is exact. The shuffle on ``reading_id`` is
     the only wide step besides the (normally broadcast) sensor join.
+    ``sync_time`` defaults to the start of the run.
     """
     docs = denormalize_rows(readings.dropDuplicates(["reading_id"]), sensors)
     docs = docs.withColumn("_id", F.col("reading_id").cast("string"))
-    sync = F.lit(sync_time).cast("timestamp") if sync_time else F.lit(None).cast("timestamp")
-    metadata = F.struct(
-        md5_text(doc_md5_text()).alias("checksum_md5"),
-        F.lit("sql").alias("source_db"),
-        F.array(F.lit("readings"), F.lit("sensors")).alias("source_tables"),
-        F.lit(run_id).alias("ingest_batch_id"),
-        F.lit("readings+sensors->documents").alias("lineage"),
-        F.create_map(F.lit("soil_moisture"), F.lit("%"), F.lit("temp_c"), F.lit("C"),
-                     F.lit("battery_v"), F.lit("V")).alias("units"),
-        sync.alias("sync_time_utc"),
-        F.lit("migrated").alias("transform_status"),
-    )
-    return docs.select(*DOC_FIELDS, metadata.alias("metadata"))
+    return attach_provenance(docs.select(*DOC_FIELDS), {
+        "checksum_md5": md5_text(doc_md5_text()),
+        "document_id": F.col("_id"),
+        "author": F.lit(author),
+        "source_db": F.lit("sql"),
+        "source_tables": F.array(F.lit("readings"), F.lit("sensors")),
+        "ingest_batch_id": F.lit(run_id),
+        "lineage": F.lit("readings+sensors->documents"),
+        "units": F.create_map(F.lit("soil_moisture"), F.lit("%"), F.lit("temp_c"), F.lit("C"),
+                              F.lit("battery_v"), F.lit("V")),
+        "quality_flags": document_flags(),
+        "sync_time_utc": F.lit(sync_time).cast("timestamp") if sync_time else F.current_timestamp(),
+        "transform_status": F.lit("migrated"),
+    })
 
 
 def migrate_sensor_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -224,9 +236,6 @@ def write_reading_shards(spark: SparkSession, base: str, out_path: str | None =
     return write_shards(docs, path).select("folder", "shard", F.col("rows").cast("long"))
 
 
-def read_documents(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).json(path)
-
 
 def reconcile(source: DataFrame, target: DataFrame, key: str, target_key: Column) -> DataFrame:
     """Source rows and keys, target rows, and matched, missing and extra keys."""

@@ -71,7 +71,7 @@ def path_documents(paths: DataFrame) -> DataFrame:
     data = object_text([
         ("farm", object_text([("id", string_text(F.col("farm_id"))), ("name", string_text(F.col("farm_name")))])),
         ("device", object_text([("id", string_text(F.col("device_id"))), ("model", string_text(F.col("model")))])),
-        ("reading", object_text([("id", string_text(F.col("reading_node"))), ("ts", instant_text(F.col("ts"))),
+        ("reading", object_text([("id", string_text(F.col("reading_node"))), ("ts", instant_text(F.col("ts"), exact=True)),
                                  ("soil_moisture", number_text(F.col("soil_moisture"))),
                                  ("temp_c", number_text(F.col("temp_c")))])),
     ])

@@ -17,11 +17,38 @@ from fieldflow.operators import changes, conform, quality, retrieval, serving
 from fieldflow.operators.enrich import assign_ids, number_batches
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
+from fieldflow.sources.records import read_records
 
 COLUMNS = tables.READING_COLUMNS
 SPAN_START = "2025-09-01T00:00:00Z"
 SPAN_END = "2025-12-01T00:00:00Z"
 
+# The names under which exports have carried each column, and its type.
+EXPORT_NAMES = {
+    "reading_id": ["reading_id", "id"],
+    "sensor_id": ["sensor_id", "sensorId"],
+    "ts_utc": ["ts_utc", "timestamp"],
+    "soil_moisture": ["soil_moisture", "value"],
+    "temp_c": ["temp_c", "temperature"],
+    "battery_v": ["battery_v", "batt_v"],
+}
+EXPORT_TYPES = {"reading_id": "integer", "sensor_id": "integer", "ts_utc": "instant", "soil_moisture": "number",
+                "temp_c": "number", "battery_v": "number"}
+
+
+def load_record_files(spark: SparkSession, path: str, array_files: bool = True) -> DataFrame:
+    """Exported JSON records as typed readings, one row per record.
+
+    Every field is read as text first, so numbers and numeric text, and old
+    and new field names, end in the same columns. What is missing, null or
+    unreadable is null, never 0.
+    """
+    fields = [name for names in EXPORT_NAMES.values() for name in names]
+    records = read_records(spark, path, ", ".join(f"`{name}` string" for name in fields), array_files)
+    for name, sources in EXPORT_NAMES.items():
+        records = conform.resolve_aliases(records, name, sources)
+    return conform.coerce_types(records.select(*EXPORT_NAMES), EXPORT_TYPES)
+
 
 def drop_incomplete_readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings with a sensor, a time and all three measures (0 counts)."""

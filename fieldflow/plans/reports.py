@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldflow.functions.numbers import nan_to_null
 from fieldflow.functions.times import parse_zoned_instant
 from fieldflow.plans import forecast, sensor_api, weather
 from fieldflow.plans.migration import UNKNOWN_FARM, current_sensors, migrate_sensor_documents
@@ -14,10 +15,6 @@ from fieldflow.sources import tables
 DAY_SECONDS = 86_400
 
 
-def number(value: Column) -> Column:
-    """NaN as null, so that means leave it out."""
-    return F.when(~F.isnan(value), value)
-
 
 def compare_shard_keys(spark: SparkSession, base: str) -> DataFrame:
     """For each candidate shard key of the migrated documents: the number of
@@ -87,8 +84,8 @@ def farm_weather_daily(spark: SparkSession, base: str) -> DataFrame:
     the seven days that end with it."""
     soil = migrate_sensor_documents(spark, base).filter("farmId IS NOT NULL").groupBy(
         "farmId", F.to_date("ts_utc").alias("date")).agg(
-        F.count("*").alias("readings"), F.avg(number(F.col("soil_moisture"))).alias("avg_soil_moisture"),
-        F.avg(number(F.col("temp_c"))).alias("avg_soil_temp_c"))
+        F.count("*").alias("readings"), F.avg(nan_to_null(F.col("soil_moisture"))).alias("avg_soil_moisture"),
+        F.avg(nan_to_null(F.col("temp_c"))).alias("avg_soil_temp_c"))
     daily = weather.daily_of(weather.observation_rows(spark, base)).select("date", "avg_temperature_c", "total_rainfall_mm")
     # A day's rain counts for itself and the six days after it.
     reach = F.explode(F.sequence(F.col("date"), F.date_add("date", 6)))
@@ -103,7 +100,7 @@ def forecast_drift(spark: SparkSession, base: str) -> DataFrame:
     """How far earlier forecasts lie from the last one for the same hour, by
     location and age in days."""
     hours = forecast.hourly_rows(forecast.series(spark, base)).filter("local_time IS NOT NULL")
-    values = F.struct(number(F.col("temperature_2m")).alias("temp"), number(F.col("precipitation")).alias("rain"))
+    values = F.struct(nan_to_null(F.col("temperature_2m")).alias("temp"), nan_to_null(F.col("precipitation")).alias("rain"))
     listed = hours.groupBy("location", "local_time", "series_id", "fetched_at").agg(F.min_by(values, "position").alias("v"))
     keys = ["location", "local_time"]
     last = listed.groupBy(*keys).agg(F.max(F.struct("fetched_at", "series_id", "v")).alias("last"))

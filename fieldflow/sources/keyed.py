@@ -5,52 +5,62 @@ key; an upsert reads only the buckets its new rows touch, merges them and
 overwrites those buckets with dynamic partition overwrite (the new files are
 staged and swapped in when the job commits). Untouched buckets are never
 read or rewritten, and a rerun with the same rows rewrites the same content.
+
+The number of buckets is chosen when a table is first written and stored with
+it, as a partition column, so later upserts find every key where it lies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "key_bucket"
+COUNT, BUCKET = "key_buckets", "key_bucket"
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def bucket_count(table: DataFrame | None, spark: SparkSession, buckets: int | None = None) -> int:
+    """Buckets of a stored table; a new one gets ``buckets``, or else as many
+    as the session has shuffle partitions."""
+    if table is not None:
+        return table.select(COUNT).first()[0]
+    return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder holds committed data. Dynamic partition
-    overwrite moves finished partition folders in at commit and leaves no
-    ``_SUCCESS`` marker, so the test is for any non-hidden entry."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(not st.getPath().getName().startswith((".", "_")) for st in fs.listStatus(p))
+def with_bucket(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    return rows.withColumn(COUNT, F.lit(count)).withColumn(
+        BUCKET, F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int"))
 
 
 def merge_into(path: str, new_rows: DataFrame, keys: Sequence[str],
-               merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64,
+               merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int | None = None,
                partition_by: Sequence[str] = ()) -> DataFrame:
     """Upsert ``new_rows`` into the keyed table at ``path`` with
     ``merge(current_rows_of_touched_buckets, new_rows)`` and return the
-    whole table."""
+    whole table. ``buckets`` counts for a new table only."""
     spark = new_rows.sparkSession
     cols = new_rows.columns
-    staged = new_rows.withColumn(BUCKET, bucket_of(keys, buckets))
-    if exists(spark, path):
-        touched = staged.select(*partition_by, BUCKET).distinct()
-        current = (spark.read.parquet(path)
-                   .join(F.broadcast(touched), [*partition_by, BUCKET], "left_semi")
-                   .select(*cols))
-        merged = merge(current, new_rows.select(*cols)).withColumn(BUCKET, bucket_of(keys, buckets))
-    else:
-        merged = staged
+    table = stored_table(spark, path)
+    count = bucket_count(table, spark, buckets)
+    merged = with_bucket(new_rows, keys, count)
+    if table is not None:
+        place = [*partition_by, BUCKET]
+        touched = merged.select(*place).distinct()
+        current = table.join(F.broadcast(touched), place, "left_semi").select(*cols)
+        merged = with_bucket(merge(current, new_rows), keys, count)
     (merged.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *partition_by, BUCKET)
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_by, BUCKET).parquet(path))
+           .partitionBy(*partition_by, COUNT, BUCKET).parquet(path))
     return spark.read.parquet(path).select(*cols)

@@ -3,15 +3,15 @@ current as bundles stream in.
 
 Per micro-batch:
   1. the batch's observation elements are merged with the stored
-     observation rows of the months they fall in: per observation id the
+     observation rows of the days they fall in: per observation id the
      element from the latest fetch wins (the stored rows keep the fields
-     that rank them), and those months are overwritten;
+     that rank them), and only those days are overwritten;
   2. every date the batch touches is re-rolled from the observation table
      and replaces its daily partition, also if no value is left; touched
      months are re-rolled from the daily table;
   3. snapshot keys of the touched months (their days and the month) are
      republished.
-Nothing is dropped for lateness: a late element lands in its own month and
+Nothing is dropped for lateness: a late element lands in its own day and
 corrects its day. Re-merging a replayed batch picks the same winners, so a
 replay changes nothing.
 """
@@ -25,16 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldflow.operators import serving
 from fieldflow.plans.weather import (BUNDLE_COLUMNS, DAILY_COLUMNS, MONTHLY_COLUMNS, OBS_COLUMNS, daily_of,
                                      monthly_of, observation_elements, weather_snapshot_payloads)
-from fieldflow.sources.keyed import exists
+from fieldflow.sources.keyed import stored_table
+from fieldflow.sources.layout import cluster_for_write
 from fieldflow.sources.sinks import read_partitions, replace_partitions
 
 RANK_COLUMNS = ["bundle_id", "is_current", "position"]
-STORED_COLUMNS = OBS_COLUMNS + RANK_COLUMNS + ["month"]
-
-
-def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+STORED_COLUMNS = OBS_COLUMNS + RANK_COLUMNS + ["day"]
 
 
 def _as_stored(elems: DataFrame) -> DataFrame:
@@ -43,32 +39,33 @@ def _as_stored(elems: DataFrame) -> DataFrame:
         "pressure_pa", F.col("fetched_at").alias("source_timestamp"), "api_request_id", "etl_batch_id",
         F.current_timestamp().alias("ingest_time_utc"), "bundle_id",
         (F.col("list") == "current").alias("is_current"), F.col("position").cast("int").alias("position"),
-        F.date_format("ts", "yyyy-MM").alias("month"))
+        F.to_date("ts").alias("day"))
 
 
 def rollup_batch(batch: DataFrame, batch_id: int, root: str, as_of: str, ttl: int) -> None:
     spark = batch.sparkSession
     elems = _as_stored(observation_elements(batch.select(*BUNDLE_COLUMNS))).persist()
     try:
-        touched_months = [r["month"] for r in elems.select("month").distinct().collect()]
-        if not touched_months:
+        # A batch touches few days, however many rows it has.
+        touched_days = [r["day"] for r in elems.select("day").distinct().collect()]
+        if not touched_days:
             return
+        touched_months = sorted({f"{day:%Y-%m}" for day in touched_days})
         obs_path = f"{root}/observations"
         candidates = elems
-        if exists(spark, obs_path):
-            stored = spark.read.parquet(obs_path).filter(F.col("month").isin(touched_months))
-            candidates = stored.select(*STORED_COLUMNS).unionByName(elems)
+        stored = stored_table(spark, obs_path)
+        if stored is not None:
+            candidates = stored.filter(F.col("day").isin(touched_days)).select(*STORED_COLUMNS).unionByName(elems)
         rank = F.struct("source_timestamp", "bundle_id", "is_current", (-F.col("position")).alias("p"))
         fields = [c for c in STORED_COLUMNS if c != "observation_id"]
         winners = (candidates.groupBy("observation_id").agg(F.max_by(F.struct(*fields), rank).alias("w"))
                              .select("observation_id", "w.*"))
-        _overwrite(winners, obs_path, ["month"])
+        (cluster_for_write(winners, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day").parquet(obs_path))
 
-        touched_dates = elems.select(F.to_date("ts").alias("date")).distinct()
-        stored_obs = spark.read.parquet(obs_path).filter(F.col("month").isin(touched_months))
-        day_rows = stored_obs.withColumn("date", F.to_date("ts")).join(F.broadcast(touched_dates), "date",
-                                                                      "left_semi")
-        replace_partitions(daily_of(day_rows.drop("date")), touched_dates, f"{root}/daily")
+        touched_dates = elems.select(F.col("day").alias("date")).distinct()
+        day_rows = spark.read.parquet(obs_path).filter(F.col("day").isin(touched_days)).drop("day")
+        replace_partitions(daily_of(day_rows), touched_dates, f"{root}/daily")
 
         daily = read_partitions(spark, f"{root}/daily").withColumn("_m", F.date_format("date", "yyyy-MM"))
         monthly = monthly_of(daily.filter(F.col("_m").isin(touched_months)).drop("_m"))

@@ -1,11 +1,14 @@
 """Write-behind application of the sensor change feed.
 
-Each micro-batch is reduced to one mergeable summary row per key (see
-``operators.changes.change_partials``) and stored under its batch id. The
-state table is rebuilt only for the key buckets the batch touched, by
-merging every stored summary of those buckets, so an update that arrives
-after a higher update_id of its key still takes its place in update_id
-order, and a replayed batch rewrites the same files.
+The state is one mergeable summary row per key (see
+``operators.changes.change_partials``), in buckets of the key. A micro-batch is
+reduced to such rows too and merged into the buckets it touches, so its work
+follows the size of those buckets and not the length of the feed. An update
+that arrives after a higher update_id of its key still takes its place in
+update_id order, and merging a batch again changes nothing.
+
+Each bucket has two slots. A merge writes the one that is not the latest, so a
+stop in the middle of a write loses nothing; readers merge both.
 """
 
 from __future__ import annotations
@@ -16,37 +19,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldflow.operators.changes import change_partials, finish_changes, merge_partials
 from fieldflow.plans.change_log import FIELDS, STATE_COLUMNS, decode_changes
+from fieldflow.sources import keyed
+from fieldflow.sources.layout import cluster_for_write
 
 UPDATE_SCHEMA = "update_id long, sensor_key string, op string, payload string, sent_at timestamp"
 
 
-def bucket_of(key: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def merged_summaries(summaries: DataFrame) -> DataFrame:
+    return merge_partials(summaries, "sensor_key", FIELDS)
 
 
-def apply_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 16) -> None:
+def apply_batch(batch: DataFrame, batch_id: int, root: str, buckets: int | None = None) -> None:
+    """Merge one micro-batch into the buckets it touches. ``buckets`` counts
+    for a new table only."""
     spark = batch.sparkSession
-    decoded = decode_changes(batch)
-    partials = change_partials(decoded, "sensor_key", "update_id", "op", FIELDS,
-                               {f: F.col(f"has_{f}") for f in FIELDS})
-    partials = partials.withColumn("bucket", bucket_of(F.col("sensor_key"), buckets)) \
-                       .withColumn("batch", F.lit(batch_id))
-    (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch").parquet(f"{root}/partials"))
-    # The buckets this batch touched, from the folders it just wrote.
-    stored = spark.read.parquet(f"{root}/partials")
-    touched = stored.filter(F.col("batch") == batch_id).select("bucket").distinct()
-    in_touched = stored.join(F.broadcast(touched), "bucket", "left_semi")
-    merged = merge_partials(in_touched, "sensor_key", FIELDS)
-    state = finish_changes(merged, "sensor_key", FIELDS).withColumn("bucket", bucket_of(F.col("sensor_key"), buckets))
-    # Every touched bucket is rewritten, even when all its keys were deleted.
-    (state.join(touched, "bucket", "right").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{root}/state"))
+    table = keyed.stored_table(spark, root)
+    count = keyed.bucket_count(table, spark, buckets)
+    summaries = change_partials(decode_changes(batch), "sensor_key", "update_id", "op", FIELDS,
+                                {f: F.col(f"has_{f}") for f in FIELDS})
+    if table is None:
+        placed = keyed.with_bucket(summaries, ["sensor_key"], count).withColumn("version", F.lit(0))
+    else:
+        touched = keyed.with_bucket(summaries, ["sensor_key"], count).select(keyed.BUCKET).distinct()
+        current = table.join(F.broadcast(touched), keyed.BUCKET, "left_semi")
+        following = current.groupBy(keyed.BUCKET).agg((F.max("version") + 1).alias("version"))
+        merged = merged_summaries(current.select(*summaries.columns).unionByName(summaries))
+        placed = (keyed.with_bucket(merged, ["sensor_key"], count)
+                       .join(F.broadcast(following), keyed.BUCKET, "left").fillna(0, ["version"]))
+    place = [keyed.COUNT, keyed.BUCKET, "slot"]
+    (cluster_for_write(placed.withColumn("slot", F.col("version") % 2), place)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*place).parquet(root))
 
 
 def stream_updates(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                    max_files_per_trigger: int = 1, processing_time: str | None = "3 seconds",
-                   buckets: int = 16) -> StreamingQuery:
+                   buckets: int | None = None) -> StreamingQuery:
     """Start the write-behind stream; ``processing_time=None`` runs what is
     available and stops."""
     stream = (spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -58,5 +65,5 @@ def stream_updates(spark: SparkSession, source_dir: str, root: str, checkpoint:
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed state table (keys that exist)."""
-    return spark.read.parquet(f"{root}/state").filter(F.col("sensor_key").isNotNull()).select(*STATE_COLUMNS)
+    """The keyed state (keys that exist)."""
+    return finish_changes(merged_summaries(spark.read.parquet(root)), "sensor_key", FIELDS).select(*STATE_COLUMNS)
