@@ -8,8 +8,9 @@ equal with the sets' Jaccard similarity as probability.
 
 1. Documents with equal sets form a class, of which one member goes on.
 2. Runs of ``BAND`` registers are buckets; classes that share one, directly
-   or through others, form a group. A pair at similarity 0.85 shares none with
-   a probability below one in a million.
+   or through others, form a group. A pair at similarity 0.8 shares none with
+   a probability of five in a million, while texts that only share a phrase
+   hardly ever meet, which keeps groups small in a large corpus.
 3. Inside a group, the joint likelihood of two sketches and set sizes gives an
    estimate; pairs whose estimate is within five standard errors of the limit
    are compared on their full sets, unless they are connected already.
@@ -41,7 +42,7 @@ from fieldflow.llm.storage import stored
 from fieldflow.llm.words import hashed_texts, mix, random_words, shingles
 from fieldflow.sources.tables import read_table
 
-REGISTERS, BAND = 120, 5
+REGISTERS, BAND = 240, 6
 SCALE = np.log(1.001)
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_000_000
 _FACTORS = (random_words(REGISTERS, 3) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
