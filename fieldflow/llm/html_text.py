@@ -2,11 +2,16 @@
 
 Pages of one host share templates. Their element trees are merged into one
 style tree: a node is a path of tags, classes and places among like siblings.
-For each node, two entropies over the host's distinct pages tell how much it
+For each node, two entropies over all texts of the host tell how much it
 varies: that of its presentation (the sequence of child tags) and that of its
-content (the text).
+content (the text). A page that lacks the node counts as one that differs.
 A branch that looks and reads the same on nearly every page is template, not
-text, and is cut from each page.
+text, and is cut from the pages where it reads so.
+
+Copies of one text count once, or a story that fills many pages of a host would
+pass for its template. Pages carry the same text if their longest block agrees.
+Blocks that most pages share are left out of this, unless a page has little
+else: then they are its text.
 
 Two kinds of nodes need no statistics. Elements that declare a template role
 by tag, class or ARIA role (navigation, adverts, forms, reader comments and so
@@ -17,8 +22,8 @@ decide only on pages that have neither.
 Character references are decoded, white space inside a block becomes one
 blank, and blocks are joined by two line feeds. Defined results: null, empty
 and text-free pages give an empty text; a page without a readable host shares
-its tree with the others of that kind; on a host with one distinct page nothing
-counts as template; an empty table gives an empty result.
+its tree with the others of that kind; on a host with one or two different texts
+nothing counts as template; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +44,13 @@ from fieldflow.llm.storage import stored
 from fieldflow.sources.tables import read_table
 
 IMPORTANCE = 0.3
-NODES_SCHEMA = "host string, page long, nodes array<struct<path:string,look:long,content:long>>"
+# Fewer different texts do not tell what a host repeats.
+LEAST_TEXTS = 3
+# A page with a smaller share of text of its own is a copy.
+OWN_SHARE = 1 / 3
+# A block's number is its length, then so many bits of its digest: the largest number is the longest block.
+DIGEST_BITS = 43
+TREE_SCHEMA = "host string, page long, blocks array<long>, nodes array<struct<path:long,look:long,content:long>>"
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe".split())
@@ -160,44 +171,79 @@ def parse(html: str) -> Page:
     return page
 
 
-def main_text(html: str, template_paths: set[str]) -> str:
-    """The page's text without the branches that its host's tree rules out."""
+def digest(value: str | bytes) -> int:
+    data = value if isinstance(value, bytes) else value.encode(errors="replace")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "big", signed=True)
+
+
+def contents(page: Page) -> list[int]:
+    """For each branch of the page, a digest of its path and text."""
+    blocks = [blake2b(block.encode(errors="replace"), digest_size=16).digest() for block in page.blocks]
+    return [digest(path.encode(errors="replace") + b"\n" + b"".join(blocks[first:end])) for path, _, first, end in page.branches]
+
+
+def main_text(html: str, template: set[int]) -> str:
+    """The page's text without the branches that its host's tree rules out,
+    given by their ``contents``."""
     page = parse(html)
     if any(page.declared):
         return "\n\n".join(block for block, declared in zip(page.blocks, page.declared) if declared)
-    cut = {k for path, _, first, end in page.branches if path in template_paths for k in range(first, end)}
+    cut = {k for (_, _, first, end), content in zip(page.branches, contents(page)) if content in template
+           for k in range(first, end)}
     return "\n\n".join(block for k, block in enumerate(page.blocks) if k not in cut)
 
 
-def template_branches(pages: DataFrame) -> DataFrame:
-    """host and the paths of its unimportant branches, from ``pages`` (host, html)."""
-    def digest(value: str) -> int:
-        return int.from_bytes(blake2b(value.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
-
+def page_trees(pages: DataFrame) -> DataFrame:
+    """The blocks and branches of each distinct page of ``pages`` (host, html)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
                 page = parse(html.as_py() or "")
-                if page.branches and not any(page.declared):
-                    seen = {path: {"path": path, "look": digest(look), "content": digest("\n".join(page.blocks[a:b]))}
-                            for path, look, a, b in page.branches}
-                    rows.append({"host": host.as_py(), "page": digest(html.as_py()), "nodes": list(seen.values())})
+                if page.blocks and not any(page.declared):
+                    blocks = {min(len(block), (1 << 63 - DIGEST_BITS) - 1) << DIGEST_BITS
+                              | digest(block) & (1 << DIGEST_BITS) - 1 for block in page.blocks}
+                    nodes = {path: {"path": digest(path), "look": digest(look), "content": content}
+                             for (path, look, _, _), content in zip(page.branches, contents(page))}
+                    rows.append({"host": host.as_py(), "page": digest(html.as_py()), "blocks": list(blocks),
+                                 "nodes": list(nodes.values())})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("host", pa.string()), ("page", pa.int64()), ("nodes", pa.list_(pa.struct([
-                    ("path", pa.string()), ("look", pa.int64()), ("content", pa.int64())])))]))
+                ("host", pa.string()), ("page", pa.int64()), ("blocks", pa.list_(pa.int64())),
+                ("nodes", pa.list_(pa.struct([("path", pa.int64()), ("look", pa.int64()), ("content", pa.int64())])))]))
 
-    nodes = (pages.select("host", "html").mapInArrow(run, NODES_SCHEMA)
-             .dropDuplicates(["host", "page"]).select("host", F.inline("nodes")))
-    importance = None
+    return pages.select("host", "html").mapInArrow(run, TREE_SCHEMA).dropDuplicates(["host", "page"])
+
+
+def different_texts(trees: DataFrame) -> DataFrame:
+    """host and nodes of one page for each text that a host has."""
+    def chars(blocks: str) -> Column:
+        return F.aggregate(blocks, F.lit(0).cast("long"), lambda total, block: total + F.shiftright(block, DIGEST_BITS))
+
+    pages = trees.groupBy("host").agg(F.count("*").alias("pages"))
+    shared = (trees.select("host", F.explode("blocks").alias("block")).groupBy("host", "block").agg(F.count("*").alias("n"))
+              .join(pages, "host").filter(F.col("n") * 2 > F.col("pages"))
+              .groupBy("host").agg(F.collect_list("block").alias("shared")))
+    own = F.array_except("blocks", F.coalesce("shared", F.array().cast("array<long>")))
+    text = F.when(chars("own") >= OWN_SHARE * chars("blocks"), F.array_max("own")).otherwise(F.array_max("blocks"))
+    return (trees.join(shared, "host", "left").withColumn("own", own).groupBy("host", text.alias("text"))
+            .agg(F.min_by("nodes", "page").alias("nodes")))
+
+
+def template_branches(pages: DataFrame) -> DataFrame:
+    """host and the ``contents`` of its unimportant branches, from ``pages`` (host, html)."""
+    texts = stored(different_texts(stored(page_trees(pages), "page-trees")), "page-texts")
+    nodes = texts.select("host", F.inline("nodes"))
+    importance = texts.groupBy("host").agg(F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS)
     for kind in ("look", "content"):
         counts = nodes.groupBy("host", "path", kind).agg(F.count("*").alias("n"))
-        pages_with = F.sum("n")
-        entropy = (F.log(pages_with) - F.sum(F.col("n") * F.log("n")) / pages_with) / F.log(pages_with)
-        one = counts.groupBy("host", "path").agg(F.when(pages_with > 1, entropy).otherwise(1.0).alias(kind))
-        importance = one if importance is None else importance.join(one, ["host", "path"])
+        # A text without the node is one of a kind and adds 1 * log(1) to the sum.
+        one = counts.groupBy("host", "path").agg(F.sum(F.col("n") * F.log("n")).alias("same"), F.max("n").alias("most"),
+                                                 F.max_by(kind, "n").alias(f"usual_{kind}"))
+        importance = importance.join(one, "host" if kind == "look" else ["host", "path"]).withColumn(
+            kind, 1 - F.col("same") / (F.col("texts") * F.log("texts"))).drop("same")
+        importance = importance.filter(F.col("most") * 2 > F.col("texts")).drop("most")
     return importance.filter(F.greatest("look", "content") < IMPORTANCE).groupBy("host").agg(
-        F.collect_set("path").alias("template_paths"))
+        F.collect_set("usual_content").alias("template"))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out_col: str = "main_text") -> DataFrame:
@@ -207,12 +253,12 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     # Stored, so that Spark knows how small it is and need not move the pages to their hosts.
     branches = stored(template_branches(hosted), "template-branches")
     marked = hosted.select("row", "host").join(branches, "host", "left") \
-                   .select("row.*", F.col("template_paths").alias(out_col))
+                   .select("row.*", F.col("template").alias(out_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py() or "", set(paths.as_py() or ()))
-                     for html, paths in zip(batch[html_col], batch[out_col])]
+            texts = [main_text(html.as_py() or "", set(template.as_py() or ()))
+                     for html, template in zip(batch[html_col], batch[out_col])]
             kept = [column for column, name in zip(batch.columns, batch.schema.names) if name != out_col]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], names=batch.schema.names)
 

@@ -75,6 +75,22 @@ def test_identical_pages_are_not_template(spark):
     assert {row.main_text for row in html_text.extract_text(table).collect()} == {"Same story"}
 
 
+def test_copies_of_a_story_are_not_template(spark):
+    story = "<p>The river rose over its banks in the night.<p>Nobody was hurt, but two bridges are closed."
+    kept = "The river rose over its banks in the night.\n\nNobody was hurt, but two bridges are closed."
+    near = [(f"http://near.example/{k}", f"<div><h1>Day {k}</h1>{story}</div>") for k in range(2)]
+    top = "<div class=top>All the news of the valley</div>"
+    most = [(f"http://most.example/{k}", f"{top}<div><h1>Day {k}</h1>{story}</div>") for k in range(16)]
+    other = [(f"http://most.example/other{k}", f"{top}<div><h1>Else {k}</h1><p>Report {k} on the {k * 77} sheep of the upper farms.</div>")
+             for k in range(4)]
+    table = spark.createDataFrame(near + most + other, "url string, html string")
+    texts = {row.url: row.main_text for row in html_text.extract_text(table).collect()}
+    for url, _ in near + most:
+        assert texts[url] == f"Day {url.split('/')[-1]}\n\n{kept}"
+    for k, (url, _) in enumerate(other):
+        assert texts[url] == f"Else {k}\n\nReport {k} on the {k * 77} sheep of the upper farms."
+
+
 def shares(sizes, max_epochs=3):
     """Targets by resharing the excess until no source is above its cap."""
     weights = [k % 3 + 1 for k in range(len(sizes))]
