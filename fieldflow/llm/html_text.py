@@ -2,6 +2,8 @@
 
 Pages of one host share templates. Their element trees are merged into one
 style tree: a node is a path of tags, classes and places among like siblings.
+Names with digits, and those of the elements around the whole text,
+often belong to one page and are left out.
 For each node, two entropies over all texts of the host tell how much it
 varies: that of its presentation (the sequence of child tags) and that of its
 content (the text). A page that lacks the node counts as one that differs.
@@ -13,11 +15,12 @@ pass for its template. Pages carry the same text if their longest block agrees.
 Blocks that most pages share are left out of this, unless a page has little
 else: then they are its text.
 
-Two kinds of nodes need no statistics. Elements that declare a template role
-by tag, class or ARIA role (navigation, adverts, forms, reader comments and so
-on) are always cut, since a menu or an advert may change from page to page.
-What ``article`` or ``main`` encloses is the text by declaration, so entropies
-decide only on pages that have neither.
+Elements that declare a template role by tag, class or ARIA role (navigation,
+adverts, forms, reader comments and so on) need no statistics and are always
+cut, since a menu or an advert may change from page to page.
+What ``article`` or ``main`` encloses is text by declaration, which doubles its
+importance: a branch in there must be the same on more pages to be cut. Text
+outside of them stays too if it is important, as a page may enclose only a teaser.
 
 Character references are decoded, white space inside a block becomes one
 blank, and blocks are joined by two line feeds. Defined results: null, empty
@@ -44,13 +47,15 @@ from fieldflow.llm.storage import stored
 from fieldflow.sources.tables import read_table
 
 IMPORTANCE = 0.3
+TEXT_ROOT_WEIGHT = 2
 # Fewer different texts do not tell what a host repeats.
 LEAST_TEXTS = 3
 # A page with a smaller share of text of its own is a copy.
 OWN_SHARE = 1 / 3
 # A block's number is its length, then so many bits of its digest: the largest number is the longest block.
 DIGEST_BITS = 43
-TREE_SCHEMA = "host string, page long, blocks array<long>, nodes array<struct<path:long,look:long,content:long>>"
+TREE_SCHEMA = "host string, page long, blocks array<long>, " \
+              "nodes array<struct<path:long,in_text:boolean,look:long,content:long>>"
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe".split())
@@ -60,6 +65,7 @@ BLOCKS = frozenset("""address article aside blockquote body dd details dialog di
     ul""".split())
 BRANCHES = frozenset("div section table ul ol dl p header h1 h2 h3 h4 h5 h6 span center td".split())
 TEXT_ROOTS = frozenset("article main".split())
+WHOLE_PAGE = TEXT_ROOTS | {"html", "body"}
 TEMPLATE_TAGS = frozenset("nav footer aside form button select dialog head svg object canvas menu".split())
 # Words in class names, ids and roles that declare a template role.
 TEMPLATE_WORDS = frozenset("""ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice
@@ -88,13 +94,16 @@ class Node:
 
 @dataclass
 class Page:
-    """Text blocks outside declared template, in order; whether each is inside
-    ``article`` or ``main``; and branches as (path, child tags, first block,
-    end block)."""
+    """Text blocks outside declared template, in order, and branches as (path,
+    whether inside ``article`` or ``main``, child tags, first block, end block)."""
 
     blocks: list[str] = field(default_factory=list)
-    declared: list[bool] = field(default_factory=list)
-    branches: list[tuple[str, str, int, int]] = field(default_factory=list)
+    branches: list[tuple[str, bool, str, int, int]] = field(default_factory=list)
+
+
+def names_of(attributes: str) -> list[str]:
+    """All classes, ids and roles."""
+    return " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found))).split()
 
 
 def declares_template(tag: str, attributes: str, in_text: bool) -> bool:
@@ -102,8 +111,7 @@ def declares_template(tag: str, attributes: str, in_text: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    names = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found))).split()
-    for name in names:
+    for name in names_of(attributes):
         words = set(re.split(r"[-_:]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
         if words & TEMPLATE_WORDS and not words & NEUTRAL_WORDS:
             return True
@@ -119,7 +127,6 @@ def parse(html: str) -> Page:
         text.clear()
         if joined:
             page.blocks.append(joined)
-            page.declared.append(open_nodes[-1].text_root)
 
     def close(count: int) -> None:
         for _ in range(count):
@@ -127,7 +134,7 @@ def parse(html: str) -> Page:
                 end_block()
             node = open_nodes.pop()
             if node.tag in BRANCHES and not node.template and len(page.blocks) > node.first_block:
-                page.branches.append((node.path, " ".join(node.children), node.first_block, len(page.blocks)))
+                page.branches.append((node.path, node.text_root, " ".join(node.children), node.first_block, len(page.blocks)))
 
     at = 0
     while token := _TOKEN.search(html, at):
@@ -158,8 +165,8 @@ def parse(html: str) -> Page:
             close(1)
         parent = open_nodes[-1]
         parent.children.append(tag)
-        style = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found)))
-        name = f"{tag}[{style}]" if style else tag
+        style = [] if tag in WHOLE_PAGE else [name for name in names_of(attributes) if not re.search(r"\d", name)]
+        name = f"{tag}[{' '.join(style)}]" if style else tag
         parent.named[name] += 1
         open_nodes.append(Node(tag, f"{parent.path}/{name}:{parent.named[name]}",
                                parent.template or declares_template(tag, attributes, parent.text_root),
@@ -179,16 +186,15 @@ def digest(value: str | bytes) -> int:
 def contents(page: Page) -> list[int]:
     """For each branch of the page, a digest of its path and text."""
     blocks = [blake2b(block.encode(errors="replace"), digest_size=16).digest() for block in page.blocks]
-    return [digest(path.encode(errors="replace") + b"\n" + b"".join(blocks[first:end])) for path, _, first, end in page.branches]
+    return [digest(path.encode(errors="replace") + b"\n" + b"".join(blocks[first:end]))
+            for path, _, _, first, end in page.branches]
 
 
 def main_text(html: str, template: set[int]) -> str:
     """The page's text without the branches that its host's tree rules out,
     given by their ``contents``."""
     page = parse(html)
-    if any(page.declared):
-        return "\n\n".join(block for block, declared in zip(page.blocks, page.declared) if declared)
-    cut = {k for (_, _, first, end), content in zip(page.branches, contents(page)) if content in template
+    cut = {k for (*_, first, end), content in zip(page.branches, contents(page)) if content in template
            for k in range(first, end)}
     return "\n\n".join(block for k, block in enumerate(page.blocks) if k not in cut)
 
@@ -200,16 +206,17 @@ def page_trees(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
                 page = parse(html.as_py() or "")
-                if page.blocks and not any(page.declared):
+                if page.blocks:
                     blocks = {min(len(block), (1 << 63 - DIGEST_BITS) - 1) << DIGEST_BITS
                               | digest(block) & (1 << DIGEST_BITS) - 1 for block in page.blocks}
-                    nodes = {path: {"path": digest(path), "look": digest(look), "content": content}
-                             for (path, look, _, _), content in zip(page.branches, contents(page))}
+                    nodes = {path: {"path": digest(path), "in_text": in_text, "look": digest(look), "content": content}
+                             for (path, in_text, look, _, _), content in zip(page.branches, contents(page))}
                     rows.append({"host": host.as_py(), "page": digest(html.as_py()), "blocks": list(blocks),
                                  "nodes": list(nodes.values())})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("host", pa.string()), ("page", pa.int64()), ("blocks", pa.list_(pa.int64())),
-                ("nodes", pa.list_(pa.struct([("path", pa.int64()), ("look", pa.int64()), ("content", pa.int64())])))]))
+                ("nodes", pa.list_(pa.struct([
+                    ("path", pa.int64()), ("in_text", pa.bool_()), ("look", pa.int64()), ("content", pa.int64())])))]))
 
     return pages.select("host", "html").mapInArrow(run, TREE_SCHEMA).dropDuplicates(["host", "page"])
 
@@ -235,14 +242,15 @@ def template_branches(pages: DataFrame) -> DataFrame:
     nodes = texts.select("host", F.inline("nodes"))
     importance = texts.groupBy("host").agg(F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS)
     for kind in ("look", "content"):
-        counts = nodes.groupBy("host", "path", kind).agg(F.count("*").alias("n"))
+        counts = nodes.groupBy("host", "path", "in_text", kind).agg(F.count("*").alias("n"))
         # A text without the node is one of a kind and adds 1 * log(1) to the sum.
-        one = counts.groupBy("host", "path").agg(F.sum(F.col("n") * F.log("n")).alias("same"), F.max("n").alias("most"),
+        one = counts.groupBy("host", "path", "in_text").agg(F.sum(F.col("n") * F.log("n")).alias("same"), F.max("n").alias("most"),
                                                  F.max_by(kind, "n").alias(f"usual_{kind}"))
-        importance = importance.join(one, "host" if kind == "look" else ["host", "path"]).withColumn(
+        importance = importance.join(one, "host" if kind == "look" else ["host", "path", "in_text"]).withColumn(
             kind, 1 - F.col("same") / (F.col("texts") * F.log("texts"))).drop("same")
         importance = importance.filter(F.col("most") * 2 > F.col("texts")).drop("most")
-    return importance.filter(F.greatest("look", "content") < IMPORTANCE).groupBy("host").agg(
+    weight = F.when(F.col("in_text"), TEXT_ROOT_WEIGHT).otherwise(1)
+    return importance.filter(F.greatest("look", "content") * weight < IMPORTANCE).groupBy("host").agg(
         F.collect_set("usual_content").alias("template"))
 
 

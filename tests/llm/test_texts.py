@@ -91,6 +91,18 @@ def test_copies_of_a_story_are_not_template(spark):
         assert texts[url] == f"Else {k}\n\nReport {k} on the {k * 77} sheep of the upper farms."
 
 
+def test_article_tags_only_weigh(spark):
+    pages = [(f"http://a.example/{k}", f"""<article id="post-{k}"><h1>Head {k}</h1><div class=box>Follow us every day</div>
+              <p>Story {k} about the {k * 7} boats in the harbour</article>""") for k in range(5)]
+    pages += [(f"http://b.example/{k}", f"""<div><p>Report {k} on the {k * 7} boats in the harbour</div>
+               <article><p>Next: {k + 1}</article>""") for k in range(5)]
+    table = spark.createDataFrame(pages, "url string, html string")
+    texts = {row.url: row.main_text for row in html_text.extract_text(table).collect()}
+    for k in range(5):
+        assert texts[f"http://a.example/{k}"] == f"Head {k}\n\nStory {k} about the {k * 7} boats in the harbour"
+        assert texts[f"http://b.example/{k}"].startswith(f"Report {k} on the {k * 7} boats in the harbour")
+
+
 def shares(sizes, max_epochs=3):
     """Targets by resharing the excess until no source is above its cap."""
     weights = [k % 3 + 1 for k in range(len(sizes))]
