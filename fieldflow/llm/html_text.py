@@ -21,6 +21,9 @@ cut, since a menu or an advert may change from page to page.
 What ``article`` or ``main`` encloses is text by declaration, which doubles its
 importance: a branch in there must be the same on more pages to be cut. Text
 outside of them stays too if it is important, as a page may enclose only a teaser.
+In there, names are weaker signs, since ids are often made from headings: a block
+that is named like template is cut if the tree shows that blocks of this name and
+place recur on the host. If the tree knows too little, only whole names count.
 
 Character references are decoded, white space inside a block becomes one
 blank, and blocks are joined by two line feeds. Defined results: null, empty
@@ -50,11 +53,13 @@ IMPORTANCE = 0.3
 TEXT_ROOT_WEIGHT = 2
 # Fewer different texts do not tell what a host repeats.
 LEAST_TEXTS = 3
+# Named blocks recur if they are on two texts and on this share of a host's texts.
+RECURS = 0.01
 # A page with a smaller share of text of its own is a copy.
 OWN_SHARE = 1 / 3
 # A block's number is its length, then so many bits of its digest: the largest number is the longest block.
 DIGEST_BITS = 43
-TREE_SCHEMA = "host string, page long, blocks array<long>, " \
+TREE_SCHEMA = "host string, page long, blocks array<long>, named array<long>, " \
               "nodes array<struct<path:long,in_text:boolean,look:long,content:long>>"
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -77,7 +82,7 @@ NEUTRAL_WORDS = frozenset("with has no without content main page body wrapper co
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
                     r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
@@ -88,6 +93,7 @@ class Node:
     template: bool
     text_root: bool
     first_block: int
+    named_template: str = ""
     children: list[str] = field(default_factory=list)
     named: Counter = field(default_factory=Counter)
 
@@ -95,15 +101,32 @@ class Node:
 @dataclass
 class Page:
     """Text blocks outside declared template, in order, and branches as (path,
-    whether inside ``article`` or ``main``, child tags, first block, end block)."""
+    whether inside ``article`` or ``main``, child tags, first block, end block).
+    Blocks of text that are named like template are (path, "whole" or "word",
+    first block, end block)."""
 
     blocks: list[str] = field(default_factory=list)
     branches: list[tuple[str, bool, str, int, int]] = field(default_factory=list)
+    named: list[tuple[str, str, int, int]] = field(default_factory=list)
 
 
-def names_of(attributes: str) -> list[str]:
-    """All classes, ids and roles."""
-    return " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found))).split()
+def names_of(attributes: str) -> list[tuple[str, str]]:
+    """All classes, ids and roles, each with its attribute."""
+    return [(kind.lower(), name) for kind, *values in _NAMES.findall(attributes) for name in "".join(values).split()]
+
+
+def has_template_word(name: str) -> bool:
+    words = set(re.split(r"[-_:]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+    return bool(words & TEMPLATE_WORDS and not words & NEUTRAL_WORDS)
+
+
+def named_template(tag: str, attributes: str) -> str:
+    """How an element inside a text is named like template: by a "whole" name,
+    by a "word" of a class, or not at all. Of ids only those of a div count."""
+    names = names_of(attributes)
+    if any(name.lower() in TEMPLATE_WORDS and (kind != "id" or tag == "div") for kind, name in names):
+        return "whole"
+    return "word" if any(kind == "class" and has_template_word(name) for kind, name in names) else ""
 
 
 def declares_template(tag: str, attributes: str, in_text: bool) -> bool:
@@ -111,11 +134,11 @@ def declares_template(tag: str, attributes: str, in_text: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    for name in names_of(attributes):
-        words = set(re.split(r"[-_:]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
-        if words & TEMPLATE_WORDS and not words & NEUTRAL_WORDS:
-            return True
-    return bool(_HIDDEN.search(attributes))
+    if in_text:
+        named = tag not in BLOCKS and named_template(tag, attributes) == "whole"
+    else:
+        named = any(has_template_word(name) for _, name in names_of(attributes))
+    return named or bool(_HIDDEN.search(attributes))
 
 
 def parse(html: str) -> Page:
@@ -130,9 +153,11 @@ def parse(html: str) -> Page:
 
     def close(count: int) -> None:
         for _ in range(count):
-            if open_nodes[-1].tag in BRANCHES:
+            if open_nodes[-1].tag in BRANCHES or open_nodes[-1].named_template:
                 end_block()
             node = open_nodes.pop()
+            if node.named_template and len(page.blocks) > node.first_block:
+                page.named.append((node.path, node.named_template, node.first_block, len(page.blocks)))
             if node.tag in BRANCHES and not node.template and len(page.blocks) > node.first_block:
                 page.branches.append((node.path, node.text_root, " ".join(node.children), node.first_block, len(page.blocks)))
 
@@ -165,12 +190,14 @@ def parse(html: str) -> Page:
             close(1)
         parent = open_nodes[-1]
         parent.children.append(tag)
-        style = [] if tag in WHOLE_PAGE else [name for name in names_of(attributes) if not re.search(r"\d", name)]
+        style = [] if tag in WHOLE_PAGE else [name for _, name in names_of(attributes) if not re.search(r"\d", name)]
         name = f"{tag}[{' '.join(style)}]" if style else tag
         parent.named[name] += 1
-        open_nodes.append(Node(tag, f"{parent.path}/{name}:{parent.named[name]}",
-                               parent.template or declares_template(tag, attributes, parent.text_root),
-                               parent.text_root or tag in TEXT_ROOTS, len(page.blocks)))
+        in_text = parent.text_root or tag in TEXT_ROOTS
+        template = parent.template or declares_template(tag, attributes, in_text)
+        weigh = in_text and not template and tag in BLOCKS and tag not in WHOLE_PAGE
+        open_nodes.append(Node(tag, f"{parent.path}/{name}:{parent.named[name]}", template, in_text, len(page.blocks),
+                               named_template(tag, attributes) if weigh else ""))
     if not open_nodes[-1].template:
         text.append(unescape(html[at:]))
     end_block()
@@ -190,13 +217,16 @@ def contents(page: Page) -> list[int]:
             for path, _, _, first, end in page.branches]
 
 
-def main_text(html: str, template: set[int]) -> str:
+def main_text(html: str, template: set[int] | None) -> str:
     """The page's text without the branches that its host's tree rules out,
-    given by their ``contents``."""
+    given by their ``contents`` or, if they are named like template, by the
+    digest of their path. None stands for a host with too few texts."""
     page = parse(html)
-    cut = {k for (*_, first, end), content in zip(page.branches, contents(page)) if content in template
+    named = {k for path, how, first, end in page.named for k in range(first, end)
+             if (how == "whole" if template is None else digest(path) in template)}
+    cut = {k for (*_, first, end), content in zip(page.branches, contents(page)) if content in (template or ())
            for k in range(first, end)}
-    return "\n\n".join(block for k, block in enumerate(page.blocks) if k not in cut)
+    return "\n\n".join(block for k, block in enumerate(page.blocks) if k not in cut | named)
 
 
 def page_trees(pages: DataFrame) -> DataFrame:
@@ -207,14 +237,17 @@ def page_trees(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch["host"], batch["html"]):
                 page = parse(html.as_py() or "")
                 if page.blocks:
+                    named = {k for *_, first, end in page.named for k in range(first, end)}
+                    texts = [block for k, block in enumerate(page.blocks) if k not in named] or page.blocks
                     blocks = {min(len(block), (1 << 63 - DIGEST_BITS) - 1) << DIGEST_BITS
-                              | digest(block) & (1 << DIGEST_BITS) - 1 for block in page.blocks}
+                              | digest(block) & (1 << DIGEST_BITS) - 1 for block in texts}
                     nodes = {path: {"path": digest(path), "in_text": in_text, "look": digest(look), "content": content}
                              for (path, in_text, look, _, _), content in zip(page.branches, contents(page))}
                     rows.append({"host": host.as_py(), "page": digest(html.as_py()), "blocks": list(blocks),
-                                 "nodes": list(nodes.values())})
+                                 "named": [digest(path) for path, *_ in page.named], "nodes": list(nodes.values())})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("host", pa.string()), ("page", pa.int64()), ("blocks", pa.list_(pa.int64())),
+                ("named", pa.list_(pa.int64())),
                 ("nodes", pa.list_(pa.struct([
                     ("path", pa.int64()), ("in_text", pa.bool_()), ("look", pa.int64()), ("content", pa.int64())])))]))
 
@@ -222,7 +255,7 @@ def page_trees(pages: DataFrame) -> DataFrame:
 
 
 def different_texts(trees: DataFrame) -> DataFrame:
-    """host and nodes of one page for each text that a host has."""
+    """host, nodes and named blocks of one page for each text that a host has."""
     def chars(blocks: str) -> Column:
         return F.aggregate(blocks, F.lit(0).cast("long"), lambda total, block: total + F.shiftright(block, DIGEST_BITS))
 
@@ -230,17 +263,23 @@ def different_texts(trees: DataFrame) -> DataFrame:
     shared = (trees.select("host", F.explode("blocks").alias("block")).groupBy("host", "block").agg(F.count("*").alias("n"))
               .join(pages, "host").filter(F.col("n") * 2 > F.col("pages"))
               .groupBy("host").agg(F.collect_list("block").alias("shared")))
+    # Stored, so that Spark knows how small it is and need not move the trees of a host into one task.
+    shared = stored(shared, "shared-blocks")
     own = F.array_except("blocks", F.coalesce("shared", F.array().cast("array<long>")))
     text = F.when(chars("own") >= OWN_SHARE * chars("blocks"), F.array_max("own")).otherwise(F.array_max("blocks"))
     return (trees.join(shared, "host", "left").withColumn("own", own).groupBy("host", text.alias("text"))
-            .agg(F.min_by("nodes", "page").alias("nodes")))
+            .agg(F.min_by(F.struct("nodes", "named"), "page").alias("tree")).select("host", "tree.*"))
 
 
 def template_branches(pages: DataFrame) -> DataFrame:
-    """host and the ``contents`` of its unimportant branches, from ``pages`` (host, html)."""
+    """host and what ``main_text`` cuts from its pages, from ``pages`` (host, html).
+    Hosts with too few texts are left out."""
     texts = stored(different_texts(stored(page_trees(pages), "page-trees")), "page-texts")
     nodes = texts.select("host", F.inline("nodes"))
-    importance = texts.groupBy("host").agg(F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS)
+    hosts = texts.groupBy("host").agg(F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS)
+    named = (texts.select("host", F.explode("named").alias("cut")).groupBy("host", "cut").agg(F.count("*").alias("n"))
+             .join(hosts, "host").filter((F.col("n") > 1) & (F.col("n") >= RECURS * F.col("texts"))))
+    importance = hosts
     for kind in ("look", "content"):
         counts = nodes.groupBy("host", "path", "in_text", kind).agg(F.count("*").alias("n"))
         # A text without the node is one of a kind and adds 1 * log(1) to the sum.
@@ -250,8 +289,10 @@ def template_branches(pages: DataFrame) -> DataFrame:
             kind, 1 - F.col("same") / (F.col("texts") * F.log("texts"))).drop("same")
         importance = importance.filter(F.col("most") * 2 > F.col("texts")).drop("most")
     weight = F.when(F.col("in_text"), TEXT_ROOT_WEIGHT).otherwise(1)
-    return importance.filter(F.greatest("look", "content") * weight < IMPORTANCE).groupBy("host").agg(
-        F.collect_set("usual_content").alias("template"))
+    repeated = importance.filter(F.greatest("look", "content") * weight < IMPORTANCE)
+    cuts = repeated.select("host", F.col("usual_content").alias("cut")).union(named.select("host", "cut"))
+    # Nulls are not collected: a host without anything to cut gets an empty set.
+    return cuts.union(hosts.select("host", F.lit(None).cast("long"))).groupBy("host").agg(F.collect_set("cut").alias("template"))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out_col: str = "main_text") -> DataFrame:
@@ -265,7 +306,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py() or "", set(template.as_py() or ()))
+            texts = [main_text(html.as_py() or "", set(template.as_py()) if template.is_valid else None)
                      for html, template in zip(batch[html_col], batch[out_col])]
             kept = [column for column, name in zip(batch.columns, batch.schema.names) if name != out_col]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], names=batch.schema.names)

@@ -103,6 +103,20 @@ def test_article_tags_only_weigh(spark):
         assert texts[f"http://b.example/{k}"].startswith(f"Report {k} on the {k * 7} boats in the harbour")
 
 
+def test_sections_named_by_their_headings_stay(spark):
+    section = """<section id="related-work"><h2 id="social-history">Related</h2><p>Others did so too</section>
+                 <section id="search-options"><h2 id="notice">Options</h2><p>There are two</section>"""
+    kept = "Related\n\nOthers did so too\n\nOptions\n\nThere are two"
+    pages = [("http://paper.example/", f"<main><p>Long ago{section}</main>")]
+    pages += [(f"http://wiki.example/{k}", f"""<article><p>Entry {k} on the {k * 7} lakes{section if k == 3 else ""}
+               <div class="post-comments"><p>I like number {k}</div></article>""") for k in range(5)]
+    table = spark.createDataFrame(pages, "url string, html string")
+    texts = {row.url: row.main_text for row in html_text.extract_text(table).collect()}
+    assert texts["http://paper.example/"] == f"Long ago\n\n{kept}"
+    for k in range(5):
+        assert texts[f"http://wiki.example/{k}"] == f"Entry {k} on the {k * 7} lakes" + (f"\n\n{kept}" if k == 3 else "")
+
+
 def shares(sizes, max_epochs=3):
     """Targets by resharing the excess until no source is above its cap."""
     weights = [k % 3 + 1 for k in range(len(sizes))]
