@@ -31,7 +31,7 @@ def without_white_space(text: Column) -> Column:
 def _salt() -> Column:
     """Neighbouring input partitions share a salt, so a salted group gathers
     the rows of a few partitions at most, however large the table is."""
-    return F.floor(F.spark_partition_id() / PARTITIONS_PER_SALT)
+    return F.coalesce(F.floor(F.spark_partition_id() / PARTITIONS_PER_SALT), F.lit(0))
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -40,13 +40,17 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     stays, and the SHA-256 of the normalised text."""
     rows = docs.select(F.col(id_col).alias("doc_id"), (-F.length(F.coalesce(F.col(text_col), F.lit("")))).alias("rank"),
                        without_white_space(F.col(text_col)).alias("body"), _salt().alias("salt")) \
-               .withColumn("text_sha256", F.sha2("body", 256))
+               .withColumn("text_sha256", F.coalesce(F.sha2("body", 256), F.lit("")))
+    # Used twice below, but shuffled once: keys that cannot be null need no filter, so both plans are equal.
     salted = rows.groupBy("text_sha256", "body", "salt").agg(
         F.array_sort(F.collect_list(F.struct("rank", "doc_id", "salt"))).alias("members"))
-    group = Window.partitionBy("text_sha256", "body")
-    combined = salted.select("text_sha256", "members",
-                             F.min(F.col("members")[0]).over(group).alias("best"),
-                             F.sum(F.size("members").cast("long")).over(group).alias("group_size"))
+    winners = salted.select("text_sha256", "body", "salt", F.col("members")[0].alias("winner"),
+                            F.size("members").cast("long").alias("n"))
+    groups = winners.groupBy("text_sha256", "body").agg(
+        F.min("winner").alias("best"), F.sum("n").alias("group_size"), F.collect_list("salt").alias("salts"))
+    # Back to the members by digest and salt, so that those of one text stay spread over tasks.
+    combined = salted.select("text_sha256", "salt", "members").join(
+        groups.select("text_sha256", "best", "group_size", F.explode("salts").alias("salt")), ["text_sha256", "salt"])
     each = combined.select("text_sha256", "best", "group_size", F.posexplode("members").alias("place", "member"))
     return each.select(F.col("member.doc_id").alias("doc_id"), F.col("best.doc_id").alias("keep_id"), "group_size",
                        ((F.col("place") == 0) & F.col("member").eqNullSafe(F.col("best"))).alias("kept"),

@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldflow.llm import exact_dedup, near_dedup, substring_dedup
 from fieldflow.llm.components import connected_components
@@ -62,6 +63,22 @@ def test_exact_copies(spark, rows):
     assert sorted(row.doc_id for row in kept.collect()) == sorted({row.keep_id for row in marked})
 
 
+def test_members_of_one_text_stay_spread(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "PARTITIONS_PER_SALT", 1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    docs = spark.range(0, 160, 1, 16).selectExpr("id AS doc_id", "'same text' AS text")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        marked = exact_dedup.mark_copies(docs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(marked) == 160 and {(row.keep_id, row.group_size) for row in marked} == {(0, 160)}
+    assert len({row.task for row in marked}) > 2
+
+
 def test_exact_copies_match_sql(spark, sf_small):
     ok, why = compare(exact_dedup.exact_duplicates(spark, sf_small), exact_dedup.EXACT_DUPLICATES_SQL, sf_small)
     assert ok, why
