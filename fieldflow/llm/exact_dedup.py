@@ -3,7 +3,7 @@
 Copies are combined in three steps, so that a text which fills a third of the
 corpus never meets in one task as single rows: each input partition first
 reduces its own copies, groups of neighbouring partitions are merged under a
-salted key, and only the salt winners are combined globally. Every step
+salted key, and only the salt winners are combined globally. ``mark_copies``
 groups by the whole normalised text; the digest only leads the key, so that
 sorting rarely has to look further.
 
@@ -15,7 +15,7 @@ one of its occurrences stays. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldflow.llm.words import WHITE_SPACE
@@ -59,19 +59,17 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that stay, with all their columns. Same choice as
-    ``mark_copies``; only original rows are shuffled, and the normalised text
-    is made again where it is compared."""
-    rows = docs.select(F.struct("*").alias("row"), _salt().alias("salt"),
+    ``mark_copies``. Rows are grouped by the SHA-256 of the normalised text
+    alone, so that no text is shuffled besides its row."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), _salt().alias("salt"), F.struct(-F.length(text), id_col).alias("rank"),
                        F.sha2(without_white_space(F.col(text_col)), 256).alias("digest"))
-    text = F.col("row").getField(text_col)
-    order = [F.length(F.coalesce(text, F.lit(""))).desc(), F.col("row").getField(id_col).asc()]
 
-    def best(df: DataFrame, keys: list[str]) -> DataFrame:
-        group = Window.partitionBy(*keys, "body").orderBy(*order)
-        return (df.repartition(*keys).withColumn("body", without_white_space(text))
-                  .withColumn("place", F.row_number().over(group)).filter("place = 1").drop("place", "body"))
+    def best(df: DataFrame, *keys: str) -> DataFrame:
+        # Each task reduces its own rows before they are shuffled.
+        return df.groupBy(*keys).agg(F.min_by("row", "rank").alias("row"), F.min("rank").alias("rank"))
 
-    return best(best(rows, ["digest", "salt"]), ["digest"]).select("row.*")
+    return best(best(rows, "digest", "salt"), "digest").select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:

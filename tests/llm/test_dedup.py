@@ -79,6 +79,15 @@ def test_members_of_one_text_stay_spread(spark, monkeypatch):
     assert len({row.task for row in marked}) > 2
 
 
+def test_copies_are_dropped_before_the_shuffle(spark):
+    docs = spark.range(0, 90, 1, 3).selectExpr("id AS doc_id", "'same text' AS text")
+    kept = exact_dedup.drop_copies(docs)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    first = plan.splitlines()[::-1]
+    assert "partial_min_by" in next(line for line in first if "Aggregate" in line or "Window" in line or "Exchange" in line)
+
+
 def test_exact_copies_match_sql(spark, sf_small):
     ok, why = compare(exact_dedup.exact_duplicates(spark, sf_small), exact_dedup.EXACT_DUPLICATES_SQL, sf_small)
     assert ok, why
