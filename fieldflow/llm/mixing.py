@@ -7,7 +7,8 @@ weight, documents are taken in key order, and the prefix sum of their sizes
 tells where the budget ends. The document on that edge is taken in part.
 
 Long sources are not sorted in one task. Keys fall into ranges whose number
-follows the source's document count; ranges are summed first, and prefix sums
+follows the source's document count, and whose bounds follow its quality
+weights, so that all are about equally long; ranges are summed first, and prefix sums
 then run inside each range from its known offset.
 
 Defined results: null and blank texts have size 0 and take no words; null is
@@ -39,7 +40,7 @@ def prose_weight(chars: Column, words: Column) -> Column:
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
-    """Budgets for ``sources`` (source, source_size, docs): all words of the
+    """Budgets for ``sources`` (source, source_size, classes): all words of the
     corpus are shared by weight, where no source gets more than
     ``max_epochs`` times its size and the excess goes to the others by weight.
 
@@ -62,24 +63,38 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), m
              / F.sum("weight").over(after))
     levels = rows.withColumn("level", level)
     share = F.max("level").over(every)
-    return levels.select("source", "source_size", "docs",
+    return levels.select("source", "source_size", "classes",
                          F.least(F.col("cap").cast("double"), share * F.col("weight")).alias("target"))
 
 
+def range_of(key: Column, classes: Column) -> Column:
+    """The range of a key in a source with these ``classes`` (quality, docs).
+    Of a class, a share of 1 - exp(-quality * key) has smaller keys, so the sum
+    over the classes is the place to expect for the key in the whole source."""
+    def total(value) -> Column:
+        return F.aggregate(classes, F.lit(0.0), lambda so_far, one: so_far + value(one))
+
+    docs = total(lambda one: one["docs"])
+    before = total(lambda one: one["docs"] * (1 - F.exp(-one["quality"] * key)))
+    return F.floor(before / docs * F.ceil(docs / DOCS_PER_RANGE))
+
+
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3, seed: int = 7) -> DataFrame:
     """For each row of ``docs`` (as ``sized`` makes them): its source's
     size and target, and how many words the mix takes of it. ``taken`` over
     ``size`` is the number of repeats, the last one cut to its first words."""
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    keyed = docs.select("doc_id", "text_key", "source", "size", (-F.log(uniform) / F.col("quality")).alias("key"))
-    sources = source_targets(keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")),
-                             weights, max_epochs)
+    keyed = docs.select("doc_id", "text_key", "source", "size", "quality", (-F.log(uniform) / F.col("quality")).alias("key"))
+    classes = keyed.groupBy("source", "quality").agg(F.sum("size").alias("size"), F.count("*").alias("docs"))
+    # Sorted, so that sums over the classes are the same each time.
+    sources = source_targets(classes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.array_sort(F.collect_list(F.struct("quality", "docs"))).alias("classes")),
+        weights, max_epochs)
     sources = sources.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(
         F.round("target") / F.col("source_size"))).otherwise(0)) \
         .withColumn("rest", F.round("target").cast("long") - F.col("epochs") * F.col("source_size"))
-    ranges = F.ceil(F.col("docs") / DOCS_PER_RANGE)
     rows = (keyed.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-                 .drop("name").withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges)))
+                 .drop("name").withColumn("range", range_of(F.col("key"), F.col("classes"))))
     sums = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(F.col("source").alias("name"), F.col("range").alias("at"),
