@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training corpus.
 
 Toxic documents go, then exact copies, then near duplicates; the rest is mixed
-to source weights and encoded. Each stage takes (spark, docs, sf_dir), where
+to source weights and encoded; ``decodes`` tells whether the tokens give back
+the text. Each stage takes (spark, docs, sf_dir), where
 ``sf_dir`` holds the tables, and works on all that the stage before has kept.
 """
 
@@ -32,8 +33,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    encoded = bpe.encode_texts(docs, bpe.read_ranks(bpe.ranks_path()))
-    return encoded.select("doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens"))
+    ranks = bpe.read_ranks(bpe.ranks_path())
+    digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    decoded = bpe.decode_tokens(bpe.encode_texts(digested, ranks).drop("text"), ranks)
+    return decoded.select("doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens"),
+                          (F.sha2("decoded", 256) == F.col("text_sha256")).alias("decodes"))
 
 
 STAGES = [

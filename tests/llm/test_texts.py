@@ -9,7 +9,9 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldflow.llm import bpe, chat, html_text, mixing, neighbours, quality, toxicity
 
 TURNS = "conv_id long, turn long, role string, text string, last int, segments string"
@@ -31,6 +33,14 @@ def test_token_round_trip(spark, ranks):
     assert bpe.encode_texts(docs.limit(0), ranks).collect() == []
 
 
+def test_corpus_tokens_are_decoded(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "ü中 x", "en", "s"), (2, None, "en", "s")], "doc_id long, text string, lang string, source string")
+    assert [row.decodes for row in corpus_pipeline.tokenize(spark, docs, "").collect()] == [True, True]
+    encode = bpe.encode_texts
+    monkeypatch.setattr(bpe, "encode_texts", lambda docs, ranks: encode(docs, ranks).withColumn("tokens", F.slice("tokens", 1, 1)))
+    assert {row.doc_id: row.decodes for row in corpus_pipeline.tokenize(spark, docs, "").collect()} == {1: False, 2: True}
+
+
 def test_cuts_do_not_change_tokens(ranks):
     library, rng = bpe._encoding(ranks), np.random.default_rng(1)
     parts = ["a", "b'", "'s", "9", "é", "!", " ", "  ", "\n", "\t", "\x1c", "\x85", "中"]
@@ -157,6 +167,14 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert mixing.mix(table.limit(0)).collect() == []
 
 
+def test_ranges_are_equally_long_for_any_quality(spark):
+    draws = spark.range(20_000).selectExpr("id", "(id + 0.5D) / 20000 AS uniform", "IF(id % 10 = 0, 1D, 0.25D) AS quality")
+    classes = F.expr("array(named_struct('quality', 0.25D, 'docs', 18000L), named_struct('quality', 1D, 'docs', 2000L))")
+    ranges = draws.groupBy(mixing.range_of(-F.log("uniform") / F.col("quality"), classes).alias("range")).count().collect()
+    assert [row.range for row in sorted(ranges)] == list(range(20))
+    assert max(row["count"] for row in ranges) < 1.1 * mixing.DOCS_PER_RANGE
+
+
 def test_neighbours_reach_recall(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 300)
     rng = np.random.default_rng(5)
