@@ -83,8 +83,9 @@ class _Hasher:
         return mix((self.total[ends] - self.total[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
 
-def chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about ``CHUNK_BYTES``.
+def chunks(column: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES
+           ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of rows of about ``size`` bytes.
 
     Yields (first row, end row, bytes, edges), where text ``i`` of the run is
     ``bytes[edges[i]:edges[i + 1]]``. Nulls are empty texts.
@@ -99,7 +100,7 @@ def chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.nd
     body = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(column):
-        end = int(np.searchsorted(edges, edges[row] + CHUNK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(edges, edges[row] + size, side="right")) - 1
         end = min(max(end, row + 1), len(column))
         yield row, end, body[edges[row]:edges[end]], edges[row:end + 1] - edges[row]
         row = end
