@@ -3,7 +3,10 @@
 Long texts are cut before they reach the tokenizer, so its memory does not
 grow with the text. A cut lies between a character that is not white space
 and a blank or line end: no alternative of the split pattern matches across
-it, so the ids are those of the whole text.
+it, so the ids are those of the whole text. Very long runs of white space, on
+which the tokenizer's pattern gives up, are taken out and merged on their own:
+the pattern makes one piece of a run, but leaves its last character to the word
+that follows.
 
 Defined results: a null or empty text has no tokens and decodes to no bytes;
 null tokens decode to no bytes; strings that look like special tokens are
@@ -32,6 +35,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 1 << 16
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n\r\t])")
+# What the split pattern takes for white space.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"(?<![{_SPACE}])[{_SPACE}]{{10000,}}")
 
 
 def read_ranks(path: str) -> bytes:
@@ -62,7 +68,12 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
-    parts = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text)]
+    parts, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        parts += [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text[start:run.start()])]
+        start = run.end() - (run.end() < len(text))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start():start])))
+    parts += [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text[start:])]
     return (parts[0] if len(parts) == 1 else np.concatenate(parts)).astype(np.int32)
 
 
