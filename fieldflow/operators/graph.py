@@ -3,7 +3,7 @@
 
 Patterns have a fixed length, so each is a chain of equi-joins. Edges are
 made distinct on (src, type, dst) first; repeated identical edges count
-once.
+once. Paths of any length up to a limit are followed hop by hop.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldflow.sources.scratch import stored
+
 
 def scan_nodes(nodes: DataFrame, label: str) -> DataFrame:
     """Nodes whose labels contain ``label`` (case-sensitive)."""
@@ -55,6 +57,31 @@ def match_path(nodes: DataFrame, edges: DataFrame, pattern: Sequence[str]) -> Da
     return path
 
 
+def reachable(nodes: DataFrame, edges: DataFrame, sources: DataFrame, hops: int) -> DataFrame:
+    """Every node that can be reached from each of the ``sources`` (source) over
+    1 to ``hops`` edges of any type: source, node_id and the fewest ``hops``.
+    The source itself is not listed. Edges lead from src to dst; those with an
+    end that is no node are ignored.
+
+    Each hop starts only from nodes that the hop before reached first, and is
+    stored, so nothing is followed twice.
+    """
+    ids = nodes.select("node_id")
+    links = stored(edges.select("src", "dst").filter("src <> dst").distinct()
+                        .join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi")
+                        .join(ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi"), "links")
+    frontier = sources.select("source", F.col("source").alias("node_id"), F.lit(0).alias("hops")).distinct()
+    seen = frontier
+    for hop in range(1, hops + 1):
+        following = frontier.select("source", F.col("node_id").alias("src")).join(links, "src").select(
+            "source", F.col("dst").alias("node_id")).distinct()
+        frontier = stored(following.join(seen, ["source", "node_id"], "left_anti").withColumn("hops", F.lit(hop)), "frontier")
+        if frontier.isEmpty():
+            break
+        seen = seen.unionByName(frontier)
+    return seen.filter("hops > 0")
+
+
 def merge_graph(nodes: DataFrame, edges: DataFrame, new_nodes: DataFrame, new_edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Idempotent upsert: nodes by id (labels are the old ones plus new ones
     not present; props are the old map with new keys overwriting); an edge

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fieldflow.functions.jsontext import instant_text, number_text, object_text, string_text
 from fieldflow.functions.numbers import present
 from fieldflow.functions.text import code_point_sum, trimmed_or_null
-from fieldflow.operators import conform, joins
+from fieldflow.operators import conform, intervals, joins
 from fieldflow.operators.enrich import attach_provenance, md5_text, sha256_text
 from fieldflow.operators.quality import collect_errors
 from fieldflow.session import scratch_dir
@@ -88,6 +88,17 @@ def denormalize_readings(spark: SparkSession, base: str) -> DataFrame:
     return denormalize_rows(tables.readings(spark, base), tables.sensors(spark, base))
 
 
+def attach_registration_in_force(spark: SparkSession, base: str) -> DataFrame:
+    """Readings with the registration their sensor had at that time; readings
+    from before a sensor's first registration are dropped."""
+    registered = tables.sensors(spark, base).select(
+        "sensor_id", "updated_at", farm_of(F.col("farm_id"), F.col("farm_code")).alias("farmId"),
+        F.col("device_id").alias("deviceId"), F.trim("crop").alias("crop"), F.struct("lat", "lon").alias("gps"),
+        F.col("updated_at").alias("registered_at"))
+    return intervals.as_of_join(tables.readings(spark, base), registered, "sensor_id", "ts_utc", "updated_at",
+                                ["farmId", "deviceId", "crop", "gps", "registered_at"])
+
+
 def denormalize_keep_orphans(spark: SparkSession, base: str) -> DataFrame:
     """Readings left-joined to current sensors; unknown sensors get defaults."""
     r = tables.readings(spark, base)

@@ -66,6 +66,15 @@ def count_graph_paths(spark: SparkSession, base: str) -> DataFrame:
     return farm_paths(nodes(spark, base), edges(spark, base)).agg(F.count(F.lit(1)).alias("paths"))
 
 
+def reachable_from_farms(spark: SparkSession, base: str, hops: int = 4) -> DataFrame:
+    """All that hangs on each farm within a number of hops."""
+    n = nodes(spark, base)
+    farms = graph.scan_nodes(n, "Farm").select(F.col("node_id").alias("source"))
+    found = graph.reachable(n, edges(spark, base), farms, hops)
+    return found.join(n.select("node_id", "labels"), "node_id").select(
+        F.col("source").alias("farm_node"), "node_id", "labels", "hops")
+
+
 def path_documents(paths: DataFrame) -> DataFrame:
     """Each path as a tagged lake document keyed by its reading."""
     data = object_text([

@@ -1,20 +1,24 @@
 """Reports that combine or compare whole tables: candidate shard keys, sensor
-outages, device activity, soil beside weather, and how forecasts drift."""
+outages and their weather, device activity, soil beside weather, how forecasts
+drift, the forecast nearest to each sensor, and subtotals of readings."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldflow.functions.numbers import nan_to_null
+from fieldflow.functions.numbers import nan_to_null, present
 from fieldflow.functions.times import parse_zoned_instant
+from fieldflow.operators.intervals import summarize_during
+from fieldflow.operators.joins import latest_per_key
+from fieldflow.operators.sphere import nearest_point
 from fieldflow.plans import forecast, sensor_api, weather
-from fieldflow.plans.migration import UNKNOWN_FARM, current_sensors, migrate_sensor_documents
+from fieldflow.plans.migration import (UNKNOWN_FARM, current_sensors, denormalize_rows, latest_sensor_registry,
+                                       migrate_sensor_documents)
 from fieldflow.sources import tables
 
 DAY_SECONDS = 86_400
-
-
+SUBTOTAL_COLUMNS = ["farmId", "crop", "deviceId", "day"]
 
 def compare_shard_keys(spark: SparkSession, base: str) -> DataFrame:
     """For each candidate shard key of the migrated documents: the number of
@@ -41,8 +45,9 @@ def compare_shard_keys(spark: SparkSession, base: str) -> DataFrame:
                        F.col("most").alias("largest_count"), (F.col("most") / F.col("documents")).alias("largest_share"))
 
 
-def find_sensor_outages(spark: SparkSession, base: str) -> DataFrame:
-    """Periods of more than 24 hours in which a registered sensor sent nothing.
+def outages(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of more than 24 hours in which a registered sensor sent nothing;
+    ``until`` is the end or, if there is none yet, the latest time of all readings.
 
     Two times of one UTC day are never that far apart, so the first and last
     time per day are enough. They are partial aggregates, which spares a sort
@@ -56,10 +61,26 @@ def find_sensor_outages(spark: SparkSession, base: str) -> DataFrame:
     newest = days.agg(F.max("last").alias("newest"))
     following = F.lead("first").over(Window.partitionBy("sensor_id").orderBy("day"))
     gaps = days.join(sensors, "sensor_id").withColumn("resumed_at", following).crossJoin(F.broadcast(newest))
-    micros = F.unix_micros(F.coalesce("resumed_at", "newest")) - F.unix_micros("last")
+    until = F.coalesce("resumed_at", "newest")
+    micros = F.unix_micros(until) - F.unix_micros("last")
     return gaps.filter(micros > DAY_SECONDS * 1_000_000).select(
         "sensor_id", "farmId", "deviceId", F.col("last").alias("silent_from"), "resumed_at",
-        F.floor(micros / 1_000_000).cast("long").alias("silent_seconds"))
+        F.floor(micros / 1_000_000).cast("long").alias("silent_seconds"), until.alias("until"))
+
+
+def find_sensor_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Every outage with its farm, device and length."""
+    return outages(spark, base).drop("until")
+
+
+def weather_during_outages(spark: SparkSession, base: str) -> DataFrame:
+    """The weather between the last reading before each outage and the next one."""
+    periods = outages(spark, base).select("sensor_id", "silent_from", "resumed_at", "until")
+    hourly = weather.hourly_of(weather.observation_rows(spark, base))
+    return summarize_during(periods, "silent_from", "until", hourly, "hour", {
+        "weather_hours": ("hour", "count"), "avg_temperature_c": ("avg_temperature_c", "mean"),
+        "min_temperature_c": ("min_temperature_c", "min"), "max_temperature_c": ("max_temperature_c", "max"),
+        "rainfall_mm": ("max_rainfall_mm", "sum")}).drop("until")
 
 
 def device_activity(spark: SparkSession, base: str, since: str = "2025-11-01T00:00:00Z", limit: int = 10) -> DataFrame:
@@ -110,3 +131,64 @@ def forecast_drift(spark: SparkSession, base: str) -> DataFrame:
     return pairs.select("location", age.cast("int").alias("age_days"), temp.alias("t"), rain.alias("r")).groupBy(
         "location", "age_days").agg(F.count("t").alias("temp_pairs"), F.avg("t").alias("temp_diff_c"),
                                     F.count("r").alias("rain_pairs"), F.avg("r").alias("rain_diff_mm"))
+
+
+def nearest_forecast_location(spark: SparkSession, base: str) -> DataFrame:
+    """The forecast location nearest to each sensor that has a usable position.
+    A location lies where its latest forecast says."""
+    places = latest_per_key(tables.read_table(spark, base, "forecast_series", [
+        "location", "latitude", "longitude", "fetched_at", "series_id"]), ["location"], ["fetched_at", "series_id"])
+    located = places.select("location", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    sensors = latest_sensor_registry(spark, base).select("sensor_id", "farm", "lat", "lon")
+    return nearest_point(sensors, located, "location").select("sensor_id", "farm", "location", "distance_km")
+
+
+def irrigation_outlook(spark: SparkSession, base: str, dry_below: float = 12.0) -> DataFrame:
+    """How dry the soil is at each placed sensor, and how much rain the nearest
+    location's latest forecast expects after the day it was fetched."""
+    measured = tables.readings(spark, base).filter(present(F.col("soil_moisture"))).groupBy("sensor_id").agg(
+        F.max_by(F.struct("soil_moisture", "ts_utc"), F.struct("ts_utc", "reading_id")).alias("last"))
+    latest = latest_per_key(forecast.series(spark, base).select("location", "fetched_at", "series_id", "daily"),
+                            ["location"], ["fetched_at", "series_id"])
+    dates = F.transform("daily.time", lambda day: day.try_cast("date"))
+    days = latest.select("location", "fetched_at", F.posexplode_outer(F.arrays_zip(
+        dates.alias("date"), F.col("daily.precipitation_sum").alias("rain"))).alias("position", "day"))
+    once = days.groupBy("location", "fetched_at", "day.date").agg(F.min_by(F.struct("day.rain"), "position").alias("first"))
+    ahead = F.when(F.col("date") > F.to_date("fetched_at"), nan_to_null(F.col("first.rain")))
+    rain = once.groupBy("location", F.col("fetched_at").alias("forecast_at")).agg(F.sum(ahead).alias("rain_mm"))
+    placed = nearest_forecast_location(spark, base)
+    return placed.join(measured, "sensor_id", "left").join(rain, "location").select(
+        "sensor_id", "farm", F.col("last.soil_moisture").alias("soil_moisture"), F.col("last.ts_utc").alias("measured_at"),
+        (F.col("last.soil_moisture") < dry_below).alias("dry"), "location", "forecast_at", "rain_mm")
+
+
+def reading_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and means of readings by farm, crop, device and day, with all
+    subtotals. Readings are added up per device and day first, and the subtotals
+    are made from these few rows."""
+    rows = denormalize_rows(tables.readings(spark, base).dropDuplicates(["reading_id"]), tables.sensors(spark, base))
+    measures = {name: nan_to_null(F.col(name)) for name in ("soil_moisture", "temp_c")}
+    days = rows.withColumn("day", F.to_date("ts_utc")).groupBy(*SUBTOTAL_COLUMNS).agg(
+        F.count("*").alias("readings"), *[F.sum(value).alias(f"sum_{name}") for name, value in measures.items()],
+        *[F.count(value).alias(f"n_{name}") for name, value in measures.items()])
+    means = [F.when(F.sum(f"n_{name}") > 0, F.sum(f"sum_{name}") / F.sum(f"n_{name}")).alias(f"avg_{name}") for name in measures]
+    cube = days.cube(*SUBTOTAL_COLUMNS).agg(
+        F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in SUBTOTAL_COLUMNS]).alias("level"),
+        F.sum("readings").alias("readings"), *means)
+    return cube.select("level", *SUBTOTAL_COLUMNS, "readings", "avg_soil_moisture", "avg_temp_c")
+
+
+# The same subtotals in SQL.
+READING_SUBTOTALS_SQL = """
+WITH once AS (SELECT DISTINCT ON (reading_id) * FROM readings),
+latest AS (SELECT * FROM sensors QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY updated_at DESC) = 1),
+docs AS (
+  SELECT upper(coalesce(nullif(trim(farm_id, ' '), ''), nullif(trim(farm_code, ' '), ''))) AS "farmId", trim(crop, ' ') AS crop,
+         device_id AS "deviceId", CAST(ts_utc AT TIME ZONE 'UTC' AS DATE) AS day, soil_moisture, temp_c
+  FROM once JOIN latest USING (sensor_id))
+SELECT concat_ws(',', CASE WHEN grouping("farmId") = 0 THEN 'farmId' END, CASE WHEN grouping(crop) = 0 THEN 'crop' END,
+                 CASE WHEN grouping("deviceId") = 0 THEN 'deviceId' END, CASE WHEN grouping(day) = 0 THEN 'day' END) AS level,
+       "farmId", crop, "deviceId", day, count(*) AS readings,
+       avg(soil_moisture) FILTER (NOT isnan(soil_moisture)) AS avg_soil_moisture, avg(temp_c) FILTER (NOT isnan(temp_c)) AS avg_temp_c
+FROM docs GROUP BY CUBE ("farmId", crop, "deviceId", day)
+"""
