@@ -60,7 +60,8 @@ class SilenceWatcher(StatefulProcessor):
             for timer in list(self.handle.listTimers()):
                 self.handle.deleteTimer(timer)
             self.last.update((seen, alarmed))
-            self.handle.registerTimer((seen + self.threshold) // 1000 - LATENESS // dt.timedelta(milliseconds=1))
+            # A timer runs out when time reaches it; a silence must be longer than the threshold.
+            self.handle.registerTimer((seen + self.threshold) // 1000 + 1 - LATENESS // dt.timedelta(milliseconds=1))
 
     def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
         seen, _ = self.last.get()
