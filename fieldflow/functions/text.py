@@ -16,8 +16,8 @@ def code_point_sum(text: Column) -> Column:
 
 
 def safe_name(text: Column) -> Column:
-    """Every character outside A-Z, a-z, 0-9, '-' and '_' becomes '_'."""
-    return F.regexp_replace(text, r"[^A-Za-z0-9_\-]", "_")
+    """Every character outside A-Z, a-z, 0-9, '.', '-' and '_' becomes '_'."""
+    return F.regexp_replace(text, r"[^A-Za-z0-9._\-]", "_")
 
 
 def trimmed_or_null(text: Column) -> Column:

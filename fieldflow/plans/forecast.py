@@ -9,10 +9,12 @@ latest fetch wins. Local times carry no zone and are never shifted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldflow.functions.numbers import round_half_away
+from fieldflow.functions.numbers import is_finite, round_half_away
 from fieldflow.functions.times import local_datetime, monday_of
 from fieldflow.operators import conform, rollups
 from fieldflow.operators.joins import latest_per_key
@@ -54,6 +56,27 @@ def unzip_forecast_series(spark: SparkSession, base: str) -> DataFrame:
         "series_id", "position", "location", "local_time", *HOURLY_MEASURES)
 
 
+def audit_forecast_arrays(spark: SparkSession, base: str) -> DataFrame:
+    """Faults of the packed hourly arrays, a row per measure: arrays that are
+    missing, empty or shorter than their times, and impossible elements."""
+    least = {"relative_humidity_2m": 0, "precipitation": 0, "wind_speed_10m": 0, "wind_gusts_10m": 0}
+    most = {"relative_humidity_2m": 100}
+    measures = [F.struct(F.lit(name).alias("measure"), F.col(f"hourly.{name}").alias("a"),
+                         F.lit(least.get(name, "-inf")).cast("double").alias("least"),
+                         F.lit(most.get(name, "inf")).cast("double").alias("most")) for name in HOURLY_MEASURES]
+    rows = series(spark, base).select(F.coalesce(F.size("hourly.time"), F.lit(0)).alias("times"), F.inline(F.array(*measures)))
+    a = F.col("a")
+
+    def elements(name: str, fits: Callable[[Column], Column]) -> Column:
+        return F.coalesce(F.sum(F.when(a.isNotNull(), F.size(F.filter(a, fits)))), F.lit(0)).alias(name)
+
+    return rows.groupBy("measure").agg(
+        F.count_if(a.isNull()).alias("missing"), F.count_if(F.size(a) == 0).alias("empty"),
+        F.count_if((F.size(a) > 0) & (F.size(a) < F.greatest("times", F.lit(0)))).alias("short"),
+        elements("null_elements", lambda x: x.isNull()), elements("nonfinite", lambda x: x.isNotNull() & ~is_finite(x)),
+        elements("out_of_range", lambda x: is_finite(x) & ((x < F.col("least")) | (x > F.col("most")))))
+
+
 def latest_hourly(df: DataFrame) -> DataFrame:
     """One row per (location, local_time): the latest fetch, ties to the
     larger series id (partial aggregation; overlapping fetches collapse

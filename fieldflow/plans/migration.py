@@ -302,7 +302,7 @@ def find_readings_where(spark: SparkSession, base: str) -> DataFrame:
     docs = migrate_sensor_documents(spark, base)
     hits = conform.find_where(docs, equals={"farmId": "FARM-001"},
                               within={"crop": ["Tomato", "Almond"]}, not_null=["gps.lat"])
-    return hits.select("_id", "deviceId", "crop", "ts_utc", "gps")
+    return conform.scan_collection(hits, include=["_id", "deviceId", "crop", "ts_utc", "gps"])
 
 
 # --- field documents and soil alerts ------------------------------------------

@@ -39,12 +39,13 @@ EXPORT_TYPES = {"reading_id": "integer", "sensor_id": "integer", "ts_utc": "inst
 def load_record_files(spark: SparkSession, path: str, array_files: bool = True) -> DataFrame:
     """Exported JSON records as typed readings, one row per record.
 
-    Every field is read as text first, so numbers and numeric text, and old
-    and new field names, end in the same columns. What is missing, null or
-    unreadable is null, never 0.
+    Fields may hold anything, so they are read as variants and turned to text:
+    numbers and numeric text, and old and new field names, end in the same
+    columns. What is missing, null or unreadable is null, never 0.
     """
     fields = [name for names in EXPORT_NAMES.values() for name in names]
-    records = read_records(spark, path, ", ".join(f"`{name}` string" for name in fields), array_files)
+    records = read_records(spark, path, ", ".join(f"`{name}` variant" for name in fields), array_files)
+    records = records.select(*[F.col(name).cast("string").alias(name) for name in fields])
     for name, sources in EXPORT_NAMES.items():
         records = conform.resolve_aliases(records, name, sources)
     return conform.coerce_types(records.select(*EXPORT_NAMES), EXPORT_TYPES)

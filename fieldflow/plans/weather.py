@@ -20,7 +20,9 @@ from fieldflow.operators import retrieval, rollups, serving
 from fieldflow.operators.quality import completeness_status
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
-from fieldflow.sources.sinks import load_table, read_partitions, replace_partitions
+from fieldflow.sources.keyed import stored_table
+from fieldflow.sources.layout import cluster_for_write
+from fieldflow.sources.sinks import log_load, read_partitions, replace_partitions
 
 OBS_COLUMNS = ["observation_id", "station_id", "ts", "temperature_c", "rainfall_mm", "humidity_percent",
                "wind_speed_ms", "pressure_pa", "source_timestamp", "api_request_id", "etl_batch_id",
@@ -29,6 +31,8 @@ DAILY_COLUMNS = ["date", "avg_temperature_c", "total_rainfall_mm", "avg_humidity
                  "max_temperature_c", "min_temperature_c", "observation_count"]
 MONTHLY_COLUMNS = ["year", "month", "avg_temperature_c", "total_rainfall_mm", "avg_humidity_percent",
                    "max_temperature_c", "min_temperature_c", "observation_count", "days"]
+RANK_COLUMNS = ["bundle_id", "is_current", "position"]
+STORED_COLUMNS = OBS_COLUMNS + RANK_COLUMNS + ["day"]
 BUNDLE_COLUMNS = ["bundle_id", "etl_batch_id", "api_request_id", "fetched_at", "observations",
                   "historical_observations", "forecast_periods"]
 
@@ -179,32 +183,81 @@ def bundle_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def land_raw_and_enriched(b: DataFrame, raw_path: str, enriched_path: str, load_id: str) -> None:
     """Land each bundle unchanged with a raw id, and its enriched form (the
-    bundle metrics) linked to the raw id and the load. Both are partitioned
-    by load and fetch date: another load adds to a day, and repeating a load
-    under its id replaces what it wrote."""
+    bundle metrics) linked to the raw id. Both are partitioned by fetch date.
+    Bundles that have landed before are left out, for which only the ids of the
+    days at hand are read."""
     raw = (b.withColumn("raw_id", F.sha2(F.concat_ws("|", "bundle_id", F.col("fetched_at").cast("string")), 256))
             .withColumn("load_batch_id", F.lit(load_id)).withColumn("fetch_date", F.to_date("fetched_at")))
-    keys = ["load_batch_id", "fetch_date"]
-    for rows, path in ((raw, raw_path), (bundle_metrics_of(raw, ("raw_id", *keys)), enriched_path)):
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    keys = ["raw_id", "load_batch_id", "fetch_date"]
+    enriched = bundle_metrics_of(raw, tuple(keys)).select(
+        "*", F.lit("NWS_API").alias("record_source"), F.lit("enriched").alias("transform_status"),
+        F.lit("full").alias("sync_type"), F.current_timestamp().alias("ingest_time_utc"))
+    for rows, path in ((raw, raw_path), (enriched, enriched_path)):
+        landed = stored_table(b.sparkSession, path)
+        if landed is not None:
+            rows = rows.join(landed.select("fetch_date", "raw_id"), ["fetch_date", "raw_id"], "left_anti")
+        cluster_for_write(rows, ["fetch_date"]).write.mode("append").partitionBy("fetch_date").parquet(path)
+
+
+def land_weather_bundles(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Land all bundles raw and enriched; returns each enriched record with what
+    its raw record says about the source."""
+    root = out_root or scratch_dir(spark, "weather-landing")
+    paths = f"{root}/raw_bundles", f"{root}/enriched_bundles"
+    land_raw_and_enriched(bundles(spark, base), *paths, f"load-{uuid.uuid4().hex}")
+    raw, enriched = (spark.read.parquet(path) for path in paths)
+    source = raw.select("fetch_date", "raw_id", "bundle_id", "etl_batch_id", "api_request_id", F.col("fetched_at").alias("source_timestamp"))
+    return enriched.drop("bundle_id").join(source, ["fetch_date", "raw_id"]).select(
+        "raw_id", "bundle_id", "etl_batch_id", "api_request_id", "source_timestamp", "record_source", "transform_status",
+        "sync_type", "ingest_time_utc", "avg_temperature_c", "total_rainfall_mm", "avg_rainfall_mm", "avg_humidity_percent",
+        "observation_count", "temperature_count", "rainfall_count", "humidity_count")
+
+
+def stored_elements(elems: DataFrame) -> DataFrame:
+    """Observation elements as rows of the stored observation table, which keeps
+    the columns that rank them."""
+    return elems.select(
+        "observation_id", "station_id", "ts", "temperature_c", "rainfall_mm", "humidity_percent", "wind_speed_ms",
+        "pressure_pa", F.col("fetched_at").alias("source_timestamp"), "api_request_id", "etl_batch_id",
+        F.current_timestamp().alias("ingest_time_utc"), "bundle_id",
+        (F.col("list") == "current").alias("is_current"), F.col("position").cast("int").alias("position"),
+        F.to_date("ts").alias("day"))
+
+
+def merge_observations(elems: DataFrame, path: str) -> None:
+    """Merge ``stored_elements`` into the observation table at ``path``, which is
+    partitioned by day: per observation id the element from the latest fetch wins.
+    Only the days of the new elements are read and replaced."""
+    candidates = elems
+    stored = stored_table(elems.sparkSession, path)
+    if stored is not None:
+        # At most one row per day.
+        days = F.broadcast(elems.select("day").distinct())
+        candidates = stored.join(days, "day", "left_semi").select(*STORED_COLUMNS).unionByName(elems)
+    rank = F.struct("source_timestamp", "bundle_id", "is_current", (-F.col("position")).alias("p"))
+    fields = [c for c in STORED_COLUMNS if c != "observation_id"]
+    winners = (candidates.groupBy("observation_id").agg(F.max_by(F.struct(*fields), rank).alias("w"))
+                         .select("observation_id", "w.*"))
+    (cluster_for_write(winners, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day").parquet(path))
 
 
 def load_observations(b: DataFrame, root: str, load_id: str) -> DataFrame:
-    """Land raw and enriched bundles, then load the deduplicated observation
-    rows of all landed bundles into the warehouse partitioned by month;
-    returns the warehouse."""
+    """Land raw and enriched bundles, then merge their observations into the
+    warehouse; returns the warehouse. A load reads its own bundles and the stored
+    days they touch, not the whole history."""
+    spark = b.sparkSession
     land_raw_and_enriched(b, f"{root}/raw_bundles", f"{root}/enriched_bundles", load_id)
-    landed = b.sparkSession.read.parquet(f"{root}/raw_bundles").select(*BUNDLE_COLUMNS)
-    obs = observations(landed).withColumn("month", F.date_format("ts", "yyyy-MM"))
-    load_table(obs, f"{root}/observations", "overwrite", ["month"], ["station_id", "ts"],
-               log_path=f"{root}/load_log", table="weather_observations")
-    return b.sparkSession.read.parquet(f"{root}/observations").select(*OBS_COLUMNS)
+    elems = stored_elements(observation_elements(b))
+    merge_observations(elems, f"{root}/observations")
+    log_load(spark, f"{root}/load_log", "weather_observations", "merge", b.count())
+    return spark.read.schema(elems.schema).parquet(f"{root}/observations").select(*OBS_COLUMNS)
 
 
 def load_weather_observations(spark: SparkSession, base: str, out_root: str | None = None,
                               load_id: str | None = None) -> DataFrame:
     """Land bundles and load unit-normalised, deduplicated observation rows.
-    Without ``load_id`` each call is a load of its own."""
+    Loading a bundle again changes nothing."""
     root = out_root or scratch_dir(spark, "weather-load")
     return load_observations(bundles(spark, base), root, load_id or f"load-{uuid.uuid4().hex}")
 
@@ -269,10 +322,7 @@ def write_rollup(df: DataFrame, path: str, mode: str, partition_by: list[str], l
     else:
         stamped.withColumn("present", F.lit(True)).write.mode("overwrite") \
                .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    rows = int(obs.get.get("rows", 0))
-    spark = df.sparkSession
-    spark.createDataFrame([(table, mode, rows)], "table string, load_mode string, rows_loaded long") \
-         .withColumn("load_time", F.current_timestamp()).write.mode("append").parquet(log_path)
+    log_load(df.sparkSession, log_path, table, mode, int(obs.get.get("rows", 0)))
 
 
 def rollup_weather_daily(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:

@@ -24,27 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldflow.operators import serving
 from fieldflow.plans.weather import (BUNDLE_COLUMNS, DAILY_COLUMNS, MONTHLY_COLUMNS, OBS_COLUMNS, daily_of,
-                                     monthly_of, observation_elements, weather_snapshot_payloads)
-from fieldflow.sources.keyed import stored_table
-from fieldflow.sources.layout import cluster_for_write
+                                     merge_observations, monthly_of, observation_elements, stored_elements,
+                                     weather_snapshot_payloads)
 from fieldflow.sources.sinks import read_partitions, replace_partitions
 
-RANK_COLUMNS = ["bundle_id", "is_current", "position"]
-STORED_COLUMNS = OBS_COLUMNS + RANK_COLUMNS + ["day"]
-
-
-def _as_stored(elems: DataFrame) -> DataFrame:
-    return elems.select(
-        "observation_id", "station_id", "ts", "temperature_c", "rainfall_mm", "humidity_percent", "wind_speed_ms",
-        "pressure_pa", F.col("fetched_at").alias("source_timestamp"), "api_request_id", "etl_batch_id",
-        F.current_timestamp().alias("ingest_time_utc"), "bundle_id",
-        (F.col("list") == "current").alias("is_current"), F.col("position").cast("int").alias("position"),
-        F.to_date("ts").alias("day"))
-
 
 def rollup_batch(batch: DataFrame, batch_id: int, root: str, as_of: str, ttl: int) -> None:
     spark = batch.sparkSession
-    elems = _as_stored(observation_elements(batch.select(*BUNDLE_COLUMNS))).persist()
+    elems = stored_elements(observation_elements(batch.select(*BUNDLE_COLUMNS))).persist()
     try:
         # A batch touches few days, however many rows it has.
         touched_days = [r["day"] for r in elems.select("day").distinct().collect()]
@@ -52,16 +39,7 @@ def rollup_batch(batch: DataFrame, batch_id: int, root: str, as_of: str, ttl: in
             return
         touched_months = sorted({f"{day:%Y-%m}" for day in touched_days})
         obs_path = f"{root}/observations"
-        candidates = elems
-        stored = stored_table(spark, obs_path)
-        if stored is not None:
-            candidates = stored.filter(F.col("day").isin(touched_days)).select(*STORED_COLUMNS).unionByName(elems)
-        rank = F.struct("source_timestamp", "bundle_id", "is_current", (-F.col("position")).alias("p"))
-        fields = [c for c in STORED_COLUMNS if c != "observation_id"]
-        winners = (candidates.groupBy("observation_id").agg(F.max_by(F.struct(*fields), rank).alias("w"))
-                             .select("observation_id", "w.*"))
-        (cluster_for_write(winners, ["day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day").parquet(obs_path))
+        merge_observations(elems, obs_path)
 
         touched_dates = elems.select(F.col("day").alias("date")).distinct()
         day_rows = spark.read.parquet(obs_path).filter(F.col("day").isin(touched_days)).drop("day")
