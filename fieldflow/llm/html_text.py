@@ -8,16 +8,20 @@ For each node, two entropies over all texts of the host tell how much it
 varies: that of its presentation (the sequence of child tags) and that of its
 content (the text). A page that lacks the node counts as one that differs.
 A branch that looks and reads the same on nearly every page is template, not
-text, and is cut from the pages where it reads so.
+text, and is cut from the pages where it reads so. So is one that looks the same
+and whose text comes from a stock, like adverts in turn: it may differ from page to
+page, but nearly always recurs on others.
 
 Copies of one text count once, or a story that fills many pages of a host would
 pass for its template. Pages carry the same text if their longest block agrees.
 Blocks that most pages share are left out of this, unless a page has little
 else: then they are its text.
 
-Elements that declare a template role by tag, class or ARIA role (navigation,
-adverts, forms, reader comments and so on) need no statistics and are always
-cut, since a menu or an advert may change from page to page.
+All blocks of a page are in the tree, menus and footers too. A list of links
+counts as the same wherever it is about as long, since its words may change.
+Names are a prior: an element that declares a template role by tag, class or ARIA
+role (navigation, adverts, forms, reader comments and so on) is cut even where the
+tree is unsure, as on hosts with few pages. ``names=False`` leaves all to the tree.
 What ``article`` or ``main`` encloses is text by declaration, which doubles its
 importance: a branch in there must be the same on more pages to be cut. Text
 outside of them stays too if it is important, as a page may enclose only a teaser.
@@ -36,10 +40,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,10 +58,12 @@ IMPORTANCE = 0.3
 TEXT_ROOT_WEIGHT = 2
 # Fewer different texts do not tell what a host repeats.
 LEAST_TEXTS = 3
-# Named blocks recur if they are on two texts and on this share of a host's texts.
-RECURS = 0.01
+# Named blocks recur if they are on two texts and on this share of a host's texts, other contents if on SEVERAL.
+RECURS, SEVERAL = 0.01, 3
 # A page with a smaller share of text of its own is a copy.
 OWN_SHARE = 1 / 3
+# What makes a branch a list of links: their number and share of the text.
+MANY_LINKS, LINK_SHARE = 3, 0.9
 # A block's number is its length, then so many bits of its digest: the largest number is the longest block.
 DIGEST_BITS = 43
 TREE_SCHEMA = "host string, page long, blocks array<long>, named array<long>, " \
@@ -68,10 +75,12 @@ RAW = frozenset("script style textarea title noscript template iframe".split())
 BLOCKS = frozenset("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody tfoot thead tr
     ul""".split())
-BRANCHES = frozenset("div section table ul ol dl p header h1 h2 h3 h4 h5 h6 span center td".split())
+BRANCHES = frozenset("""div section table ul ol dl p header h1 h2 h3 h4 h5 h6 span center td nav footer aside form
+    dialog""".split())
+UNSEEN = frozenset("head svg object canvas".split())
 TEXT_ROOTS = frozenset("article main".split())
 WHOLE_PAGE = TEXT_ROOTS | {"html", "body"}
-TEMPLATE_TAGS = frozenset("nav footer aside form button select dialog head svg object canvas menu".split())
+TEMPLATE_TAGS = frozenset("nav footer aside form button select dialog menu".split())
 # Words in class names, ids and roles that declare a template role.
 TEMPLATE_WORDS = frozenset("""ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice
     notices popup modal newsletter subscribe comment comments disqus respond sidebar menu nav navbar navigation
@@ -80,8 +89,11 @@ TEMPLATE_WORDS = frozenset("""ad ads advert adverts advertisement sponsored prom
 # Words that make such a name mean something else, as in "with-sidebar".
 NEUTRAL_WORDS = frozenset("with has no without content main page body wrapper container layout".split())
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
-                    r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
+# A tag with quoted values, which may hold ">", and one whose quotes do not match.
+_QUOTED = r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
+_LOOSE = r"""<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>"""
+_TOKEN = re.compile(f"<!--.*?(?:-->|\\Z)|{_QUOTED}|{_LOOSE}", re.S)
+_LOOSE_TOKEN = re.compile(f"<!--.*?(?:-->|\\Z)|(?!)()()()|{_LOOSE}", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -89,25 +101,40 @@ _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=
 @dataclass
 class Node:
     tag: str
-    path: str
-    template: bool
-    text_root: bool
+    path: int
     first_block: int
+    unseen: bool = False
+    template: bool = False
+    text_root: bool = False
+    link: bool = False
     named_template: str = ""
     children: list[str] = field(default_factory=list)
     named: Counter = field(default_factory=Counter)
 
 
+@dataclass
+class Branch:
+    """A part of the tree that holds the blocks from ``first`` to before ``end``."""
+
+    path: int
+    in_text: bool
+    look: str
+    first: int
+    end: int
+
+
 @dataclass
 class Page:
-    """Text blocks outside declared template, in order, and branches as (path,
-    whether inside ``article`` or ``main``, child tags, first block, end block).
-    Blocks of text that are named like template are (path, "whole" or "word",
-    first block, end block)."""
+    """Text blocks in order, with the characters and number of links in each, and
+    the branches that hold them. ``declared`` are the ranges of blocks in elements
+    that declare a template role; ``named`` are blocks of text that are named like
+    template: (path, "whole" or "word", first block, end block)."""
 
     blocks: list[str] = field(default_factory=list)
-    branches: list[tuple[str, bool, str, int, int]] = field(default_factory=list)
-    named: list[tuple[str, str, int, int]] = field(default_factory=list)
+    links: list[tuple[int, int]] = field(default_factory=list)
+    branches: list[Branch] = field(default_factory=list)
+    declared: list[tuple[int, int]] = field(default_factory=list)
+    named: list[tuple[int, str, int, int]] = field(default_factory=list)
 
 
 def names_of(attributes: str) -> list[tuple[str, str]]:
@@ -138,34 +165,62 @@ def declares_template(tag: str, attributes: str, in_text: bool) -> bool:
         named = tag not in BLOCKS and named_template(tag, attributes) == "whole"
     else:
         named = any(has_template_word(name) for _, name in names_of(attributes))
-    return named or bool(_HIDDEN.search(attributes))
+    return named
+
+
+def digest(value: str | bytes) -> int:
+    data = value if isinstance(value, bytes) else value.encode(errors="replace")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "big", signed=True)
 
 
-def parse(html: str) -> Page:
-    """Read a page leniently: unclosed elements end with their parents."""
-    page, open_nodes, text = Page(), [Node("", "", False, False, 0)], []
+def parse(html: str, names: bool = True) -> Page:
+    """Read a page leniently: unclosed elements end with their parents. Work and
+    memory grow with the length of the page, whatever its nesting. ``names``
+    tells whether tags and names mark template and text."""
+    page, open_nodes, text = Page(), [Node("", 0, 0)], []
+    seen_links = [0, 0]
 
     def end_block() -> None:
         joined = " ".join("".join(text).split())
         text.clear()
         if joined:
             page.blocks.append(joined)
+            page.links.append(tuple(seen_links))
+            seen_links[:] = 0, 0
+
+    def add(raw: str) -> None:
+        node = open_nodes[-1]
+        # Inside an inline element that declares template, there is no block to cut later.
+        if not node.unseen:
+            text.append(unescape(raw))
+            if node.link:
+                seen_links[0] += len(raw.strip())
 
     def close(count: int) -> None:
         for _ in range(count):
             if open_nodes[-1].tag in BRANCHES or open_nodes[-1].named_template:
                 end_block()
             node = open_nodes.pop()
-            if node.named_template and len(page.blocks) > node.first_block:
-                page.named.append((node.path, node.named_template, node.first_block, len(page.blocks)))
-            if node.tag in BRANCHES and not node.template and len(page.blocks) > node.first_block:
-                page.branches.append((node.path, node.text_root, " ".join(node.children), node.first_block, len(page.blocks)))
-
-    at = 0
-    while token := _TOKEN.search(html, at):
-        if not open_nodes[-1].template and token.start() > at:
-            text.append(unescape(html[at:token.start()]))
+            span = node.first_block, len(page.blocks)
+            if node.unseen or span[0] == span[1]:
+                continue
+            if node.named_template:
+                page.named.append((node.path, node.named_template, *span))
+            if node.template and not open_nodes[-1].template:
+                page.declared.append(span)
+            if node.tag in BRANCHES:
+                page.branches.append(Branch(node.path, node.text_root, " ".join(node.children), *span))
+
+    at, last, tokens = 0, html.rfind(">") + 1, _TOKEN
+    while at < last and (token := tokens.search(html, at, last)):
+        if token.start() > at:
+            add(html[at:token.start()])
         at = token.end()
+        if html.startswith("<!--", token.start()) and not token.group().endswith("-->"):
+            at = len(html)
+        if token.group(5):
+            # Quotes that do not match here would be looked for again at every tag.
+            tokens = _LOOSE_TOKEN
         closing, tag, attributes = token.group(1, 2, 3) if token.group(2) else token.group(4, 5, 6)
         if not tag:
             continue
@@ -193,58 +248,83 @@ def parse(html: str) -> Page:
         style = [] if tag in WHOLE_PAGE else [name for _, name in names_of(attributes) if not re.search(r"\d", name)]
         name = f"{tag}[{' '.join(style)}]" if style else tag
         parent.named[name] += 1
-        in_text = parent.text_root or tag in TEXT_ROOTS
-        template = parent.template or declares_template(tag, attributes, in_text)
-        weigh = in_text and not template and tag in BLOCKS and tag not in WHOLE_PAGE
-        open_nodes.append(Node(tag, f"{parent.path}/{name}:{parent.named[name]}", template, in_text, len(page.blocks),
-                               named_template(tag, attributes) if weigh else ""))
-    if not open_nodes[-1].template:
-        text.append(unescape(html[at:]))
+        node = Node(tag, digest(f"{parent.path}/{name}:{parent.named[name]}"), len(page.blocks), parent.unseen, parent.template,
+                    parent.text_root or names and tag in TEXT_ROOTS, parent.link or tag == "a")
+        seen_links[1] += tag == "a"
+        declared = names and declares_template(tag, attributes, node.text_root)
+        node.unseen |= tag in UNSEEN or declared and tag not in BLOCKS or bool(
+            attributes and tag not in WHOLE_PAGE and _HIDDEN.search(attributes))
+        node.template |= declared
+        if names and node.text_root and not node.template and not node.unseen and tag in BLOCKS and tag not in WHOLE_PAGE:
+            node.named_template = named_template(tag, attributes)
+        open_nodes.append(node)
+    add(html[at:])
     end_block()
     close(len(open_nodes) - 1)
     return page
 
 
-def digest(value: str | bytes) -> int:
-    data = value if isinstance(value, bytes) else value.encode(errors="replace")
-    return int.from_bytes(blake2b(data, digest_size=8).digest(), "big", signed=True)
-
-
 def contents(page: Page) -> list[int]:
-    """For each branch of the page, a digest of its path and text."""
-    blocks = [blake2b(block.encode(errors="replace"), digest_size=16).digest() for block in page.blocks]
-    return [digest(path.encode(errors="replace") + b"\n" + b"".join(blocks[first:end]))
-            for path, _, _, first, end in page.branches]
-
-
-def main_text(html: str, template: set[int] | None) -> str:
+    """For each branch of the page, a digest of its path and text. For a list of
+    links it is one of path and rough length."""
+    base, size = 0x9E3779B97F4A7C15, 1 << 64
+    # Digests of ranges follow from those of all beginnings, so nested branches cost no more than others.
+    sums, powers, chars, link_chars, links = [0], [1], [0], [0], [0]
+    for block, (linked, count) in zip(page.blocks, page.links):
+        sums.append((sums[-1] * base + digest(block)) % size)
+        powers.append(powers[-1] * base % size)
+        chars.append(chars[-1] + len(block))
+        link_chars.append(link_chars[-1] + linked)
+        links.append(links[-1] + count)
+    found = []
+    for branch in page.branches:
+        first, end = branch.first, branch.end
+        total = chars[end] - chars[first]
+        if links[end] - links[first] >= MANY_LINKS and link_chars[end] - link_chars[first] >= LINK_SHARE * total:
+            text = f"links {total.bit_length()}"
+        else:
+            text = str((sums[end] - sums[first] * powers[end - first]) % size)
+        found.append(digest(f"{branch.path}\n{text}"))
+    return found
+
+
+def covered(spans: Iterable[tuple[int, int]], count: int) -> list[bool]:
+    """Which of ``count`` blocks lie in any of the spans."""
+    change = [0] * (count + 1)
+    for first, end in spans:
+        change[first] += 1
+        change[end] -= 1
+    return [depth > 0 for depth in accumulate(change)][:count]
+
+
+def main_text(html: str, template: set[int] | None, names: bool = True) -> str:
     """The page's text without the branches that its host's tree rules out,
-    given by their ``contents`` or, if they are named like template, by the
-    digest of their path. None stands for a host with too few texts."""
-    page = parse(html)
-    named = {k for path, how, first, end in page.named for k in range(first, end)
-             if (how == "whole" if template is None else digest(path) in template)}
-    cut = {k for (*_, first, end), content in zip(page.branches, contents(page)) if content in (template or ())
-           for k in range(first, end)}
-    return "\n\n".join(block for k, block in enumerate(page.blocks) if k not in cut | named)
+    given by their ``contents`` or, if they are named like template, by their
+    path, and without declared template. None stands for a host with too few texts."""
+    page = parse(html, names)
+    spans = page.declared + [(first, end) for path, how, first, end in page.named
+                             if (how == "whole" if template is None else path in template)]
+    if template:
+        spans += [(branch.first, branch.end) for branch, content in zip(page.branches, contents(page)) if content in template]
+    return "\n\n".join(block for block, cut in zip(page.blocks, covered(spans, len(page.blocks))) if not cut)
 
 
-def page_trees(pages: DataFrame) -> DataFrame:
+def page_trees(pages: DataFrame, names: bool = True) -> DataFrame:
     """The blocks and branches of each distinct page of ``pages`` (host, html)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
-                page = parse(html.as_py() or "")
+                page = parse(html.as_py() or "", names)
                 if page.blocks:
-                    named = {k for *_, first, end in page.named for k in range(first, end)}
-                    texts = [block for k, block in enumerate(page.blocks) if k not in named] or page.blocks
+                    aside = covered([*page.declared, *(named[2:] for named in page.named)], len(page.blocks))
+                    texts = [block for block, out in zip(page.blocks, aside) if not out] or page.blocks
                     blocks = {min(len(block), (1 << 63 - DIGEST_BITS) - 1) << DIGEST_BITS
                               | digest(block) & (1 << DIGEST_BITS) - 1 for block in texts}
-                    nodes = {path: {"path": digest(path), "in_text": in_text, "look": digest(look), "content": content}
-                             for (path, in_text, look, _, _), content in zip(page.branches, contents(page))}
+                    nodes = {branch.path: {"path": branch.path, "in_text": branch.in_text, "look": digest(branch.look),
+                                           "content": content} for branch, content in zip(page.branches, contents(page))}
                     rows.append({"host": host.as_py(), "page": digest(html.as_py()), "blocks": list(blocks),
-                                 "named": [digest(path) for path, *_ in page.named], "nodes": list(nodes.values())})
+                                 "named": [path for path, *_ in page.named], "nodes": list(nodes.values())})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("host", pa.string()), ("page", pa.int64()), ("blocks", pa.list_(pa.int64())),
                 ("named", pa.list_(pa.int64())),
@@ -271,42 +351,56 @@ def different_texts(trees: DataFrame) -> DataFrame:
             .agg(F.min_by(F.struct("nodes", "named"), "page").alias("tree")).select("host", "tree.*"))
 
 
-def template_branches(pages: DataFrame) -> DataFrame:
+def template_branches(pages: DataFrame, names: bool = True) -> DataFrame:
     """host and what ``main_text`` cuts from its pages, from ``pages`` (host, html).
     Hosts with too few texts are left out."""
-    texts = stored(different_texts(stored(page_trees(pages), "page-trees")), "page-texts")
+    texts = stored(different_texts(stored(page_trees(pages, names), "page-trees")), "page-texts")
     nodes = texts.select("host", F.inline("nodes"))
     hosts = texts.groupBy("host").agg(F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS)
     named = (texts.select("host", F.explode("named").alias("cut")).groupBy("host", "cut").agg(F.count("*").alias("n"))
              .join(hosts, "host").filter((F.col("n") > 1) & (F.col("n") >= RECURS * F.col("texts"))))
-    importance = hosts
-    for kind in ("look", "content"):
-        counts = nodes.groupBy("host", "path", "in_text", kind).agg(F.count("*").alias("n"))
-        # A text without the node is one of a kind and adds 1 * log(1) to the sum.
-        one = counts.groupBy("host", "path", "in_text").agg(F.sum(F.col("n") * F.log("n")).alias("same"), F.max("n").alias("most"),
-                                                 F.max_by(kind, "n").alias(f"usual_{kind}"))
-        importance = importance.join(one, "host" if kind == "look" else ["host", "path", "in_text"]).withColumn(
-            kind, 1 - F.col("same") / (F.col("texts") * F.log("texts"))).drop("same")
-        importance = importance.filter(F.col("most") * 2 > F.col("texts")).drop("most")
+    node = ["host", "path", "in_text"]
+    recurs = F.col("n") >= F.greatest(F.lit(SEVERAL), RECURS * F.col("texts"))
     weight = F.when(F.col("in_text"), TEXT_ROOT_WEIGHT).otherwise(1)
-    repeated = importance.filter(F.greatest("look", "content") * weight < IMPORTANCE)
-    cuts = repeated.select("host", F.col("usual_content").alias("cut")).union(named.select("host", "cut"))
+
+    def counted(kind: str) -> DataFrame:
+        return nodes.groupBy(*node, F.col(kind).alias("value")).agg(F.count("*").alias("n")).join(hosts, "host")
+
+    def variety(counts: DataFrame) -> DataFrame:
+        """For nodes on most texts: the entropy of their values, the share of
+        ``fresh`` values, which hardly recur, and the ``usual`` one, if most texts
+        have it. A text without the node is one of a kind and adds 1 * log(1)."""
+        same = F.sum(F.col("n") * F.log("n")) / F.first(F.col("texts") * F.log("texts"))
+        usual = F.when(F.max("n") * 2 > F.first("texts"), F.max_by("value", "n"))
+        return counts.groupBy(*node).agg(
+            (1 - same).alias("entropy"), (F.sum(F.when(recurs, 0).otherwise(F.col("n"))) / F.sum("n")).alias("fresh"),
+            usual.alias("usual"), (F.sum("n") * 2 > F.first("texts")).alias("common")).filter("common")
+
+    steady = (F.col("entropy") * weight < IMPORTANCE) & F.col("usual").isNotNull()
+    contents_of = counted("content")
+    known = variety(contents_of).join(variety(counted("look")).filter(steady).select(*node), node)
+    repeated = known.filter(steady).select("host", F.col("usual").alias("cut"))
+    # Texts from a stock, such as adverts: each is on few pages, but hardly any is on one page only.
+    stock = contents_of.filter(recurs).join(known.filter(F.col("fresh") * weight < IMPORTANCE).select(*node), node)
+    cuts = repeated.union(named.select("host", "cut")).union(stock.select("host", "value"))
     # Nulls are not collected: a host without anything to cut gets an empty set.
     return cuts.union(hosts.select("host", F.lit(None).cast("long"))).groupBy("host").agg(F.collect_set("cut").alias("template"))
 
 
-def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out_col: str = "main_text") -> DataFrame:
-    """``pages`` with the main text of each page."""
+def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out_col: str = "main_text",
+                 names: bool = True) -> DataFrame:
+    """``pages`` with the main text of each page. Without ``names``, tags and
+    class names play no part and the style trees alone decide."""
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/]*//(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     hosted = pages.drop(out_col).select(F.struct("*").alias("row"), host.alias("host"), F.col(html_col).alias("html"))
     # Stored, so that Spark knows how small it is and need not move the pages to their hosts.
-    branches = stored(template_branches(hosted), "template-branches")
+    branches = stored(template_branches(hosted, names), "template-branches")
     marked = hosted.select("row", "host").join(branches, "host", "left") \
                    .select("row.*", F.col("template").alias(out_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py() or "", set(template.as_py()) if template.is_valid else None)
+            texts = [main_text(html.as_py() or "", set(template.as_py()) if template.is_valid else None, names)
                      for html, template in zip(batch[html_col], batch[out_col])]
             kept = [column for column, name in zip(batch.columns, batch.schema.names) if name != out_col]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], names=batch.schema.names)

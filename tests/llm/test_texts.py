@@ -6,6 +6,8 @@ All texts, pages and chat turns are made up for these tests.
 from __future__ import annotations
 
 import os
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -127,6 +129,26 @@ def test_sections_named_by_their_headings_stay(spark):
         assert texts[f"http://wiki.example/{k}"] == f"Entry {k} on the {k * 7} lakes" + (f"\n\n{kept}" if k == 3 else "")
 
 
+def test_trees_alone_find_template(spark, sf_mid):
+    """Without tag and class names most template goes, and no text does."""
+    pages = spark.read.parquet(os.path.join(os.path.dirname(sf_mid), "sf0.1", "pages.parquet"))
+    alone = {row.page_id: Counter(row.main_text.split("\n\n")) for row in html_text.extract_text(pages, names=False).collect()}
+    template = left = 0
+    for row in html_text.extract_text(pages).collect():
+        text, whole = Counter(filter(None, row.main_text.split("\n\n"))), Counter(html_text.parse(row.html or "", False).blocks)
+        assert not text - alone[row.page_id]
+        template += (whole - text).total()
+        left += (alone[row.page_id] - text).total()
+    assert left < 0.3 * template
+
+
+@pytest.mark.parametrize("part", ["<a ", "<span>x", "<div>x", '<a ">', "<a href='", "<!--", "<nav><p>y"])
+def test_broken_pages_take_no_longer(part):
+    start = time.perf_counter()
+    html_text.main_text(part * 20_000, {1})
+    assert time.perf_counter() - start < 10
+
+
 def shares(sizes, max_epochs=3):
     """Targets by resharing the excess until no source is above its cap."""
     weights = [k % 3 + 1 for k in range(len(sizes))]
@@ -182,7 +204,7 @@ def test_neighbours_reach_recall(spark, monkeypatch):
     vectors = centres[rng.integers(0, 12, 2500)] + 0.4 * rng.normal(size=(2500, 16))
     vectors[500:1200] = vectors[500]
     rows = [(k, vector.tolist(), "p") for k, vector in enumerate(vectors)]
-    odd = [(5000, None, "p"), (5020, [0.0] * 16, "p"), (5040, [float("nan")] * 16, "p"), (5060, [None] * 16, "p"), (5080, [], "p")]
+    odd = [(5000, None, "p"), (5020, [0.0] * 16, "p"), (5040, [float("nan")] * 16, "p"), (5060, [None] * 16, "p"), (5080, [], "p"), (None, [1.0] * 16, "p")]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, part string")
     found = {}
     for row in neighbours.nearest(table, table.vec_id % 20 == 0, k=10).collect():
