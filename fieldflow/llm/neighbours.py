@@ -11,8 +11,8 @@ The model is fitted on at most ``sample`` vectors (a stated bound, chosen by a
 hash of the id). Parts that hold many vectors, such as copies of one, are cut
 into blocks, and many queries likewise; each pair of blocks is one small task.
 
-Defined results: vectors that are null, zero, empty or hold null or non-finite
-components take no part; shorter vectors count as padded with zeros; ties go to
+Defined results: rows with a null id, and vectors that are null, zero, empty or
+hold null or non-finite components take no part; shorter vectors count as padded with zeros; ties go to
 the smaller id; a query with fewer candidates gets all of them in the parts it
 visits; an empty table gives an empty result.
 """
@@ -155,10 +155,10 @@ def _best(k: int, width: int):
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample: int = 10_000, recall: float = 0.97) -> DataFrame:
     """For each row of ``vectors`` (vec_id, embedding) that ``is_query``
     selects, its ``k`` nearest other rows: query_id, rank, vec_id, score."""
-    usable = vectors.filter(_usable(F.col("embedding"))).select(
+    usable = vectors.filter(_usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks"))
-    width, rows, asking = usable.agg(F.max(F.size("vector")), F.count("*"), F.count_if("asks")).first()
+    width, rows = usable.agg(F.max(F.size("vector")), F.count("*")).first()
     if not rows:
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     router = vectors.sparkSession.sparkContext.broadcast(train(usable, width, rows, sample, recall))
@@ -169,18 +169,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample: int = 10_
         return pa.array(list(order), pa.list_(pa.int32()))
 
     placed = stored(usable.withColumn("parts", route("vector")), "vectors")
-    blocks = placed.groupBy(F.col("parts")[0].alias("part")).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    rounds = -(-asking // BLOCK_ROWS)
 
+    def counted(part: Column, rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(part.alias("part")).groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
+
+    # At most one row per part. A part's vectors are copied once for every block of its own queries.
+    blocks = counted(F.col("parts")[0], placed, "blocks").join(
+        counted(F.explode("parts"), placed.filter("asks"), "rounds"), "part")
     def each(count: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), count - 1))
 
     candidates = (placed.withColumn("part", F.col("parts")[0]).join(blocks, "part")
                         .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-                        .withColumn("round", each(F.lit(max(rounds, 1)))))
+                        .withColumn("round", each(F.col("rounds"))))
     queries = (placed.filter("asks").withColumn("part", F.explode("parts")).join(blocks, "part")
                      .withColumn("block", each(F.col("blocks")))
-                     .withColumn("round", F.pmod(F.xxhash64("vec_id"), F.lit(max(rounds, 1))).cast("int")))
+                     .withColumn("round", F.pmod(F.xxhash64("vec_id"), "rounds").cast("int")))
     cell = ["part", "block", "round"]
     asked = queries.select(*cell, F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
     best = asked.groupBy(cell).cogroup(candidates.select(*cell, "vec_id", "vector").groupBy(cell)).applyInArrow(
