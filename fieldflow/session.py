@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are handled in UTC, and AQE is on
 # so joins against small dimension tables become broadcasts at run time and
-# skewed shuffle partitions (one hot sensor or station) are split.
+# skewed shuffle partitions (one hot sensor or station) are split. Rows go to
+# Python in batches of a few megabytes, however long their texts are.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
