@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C17)  # odd, so it has an inverse modulo 2**64
 
 
