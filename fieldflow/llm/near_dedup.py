@@ -9,8 +9,8 @@ equal with the sets' Jaccard similarity as probability.
 1. Documents with equal sets form a class, of which one member goes on.
 2. Runs of ``BAND`` registers are buckets; classes that share one, directly
    or through others, form a group. A pair at similarity 0.8 shares none with
-   a probability of five in a million, while texts that only share a phrase
-   hardly ever meet, which keeps groups small in a large corpus.
+   a probability of five in a million. In a large corpus, texts that share
+   phrases chain up to long groups; there, each bucket is a group of its own.
 3. Inside a group, the joint likelihood of two sketches and set sizes gives an
    estimate; pairs whose estimate is within five standard errors of the limit
    are compared on their full sets, unless they are connected already.
@@ -44,7 +44,7 @@ from fieldflow.sources.tables import read_table
 
 REGISTERS, BAND = 240, 6
 SCALE = np.log(1.001)
-BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_000_000
+BLOCK_DOCS, BLOCK_SHINGLES = 1000, 250_000
 _FACTORS = (random_words(REGISTERS, 3) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -140,23 +140,41 @@ def sketch_documents(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _candidate_groups(classes: DataFrame) -> DataFrame:
-    """id, group and number of blocks of every class that shares a bucket."""
-    entries = classes.select("id", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("b"), F.max("id").alias("last")).filter("b <> last")
-    groups = connected_components(entries.join(shared, "bucket").select(F.col("id").alias("a"), "b"))
-    sized = groups.join(classes.groupBy("id").agg(F.max("n_shingles").alias("n")), "id")
-    blocks = sized.groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    return stored(groups.join(blocks, "component"), "groups")
+    """The groups in which classes are compared: id and its places, each a
+    group and its number of blocks.
+
+    Classes that are connected through shared buckets form a group. If that
+    is a long chain in which few share a bucket directly, its buckets are the
+    groups instead, whichever copies fewer sets.
+    """
+    size = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    entries = stored(classes.select("id", "n_shingles", F.explode("buckets").alias("bucket")), "buckets")
+    shared = stored(entries.groupBy("bucket").agg(
+        F.min("id").alias("b"), F.max("id").alias("last"), F.count("*").alias("members"), size.alias("blocks"),
+        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("set")).filter("b <> last"), "shared-buckets")
+    linked = entries.join(shared, "bucket")
+    groups = stored(connected_components(linked.select(F.col("id").alias("a"), "b")), "chains")
+    # Buckets with the same members are compared once.
+    distinct = shared.groupBy("b", "set", "members").agg(F.min("bucket").alias("bucket"), F.first("blocks").alias("blocks"))
+    by_bucket = distinct.join(groups, distinct["b"] == groups["id"]).groupBy("component").agg(
+        F.sum(F.col("members") * F.col("blocks")).alias("copies"))
+    sized = groups.join(classes.select("id", "n_shingles"), "id").groupBy("component").agg(
+        size.alias("blocks"), F.count("*").alias("members")).join(by_bucket, "component")
+    plan = stored(groups.join(sized, "component").select(
+        "id", "component", "blocks", (F.col("copies") < F.col("members") * F.col("blocks")).alias("apart")), "plan")
+    whole = plan.filter("NOT apart").select("id", F.struct(F.col("component").alias("group"), "blocks").alias("place"))
+    apart = entries.join(distinct.select("bucket", "blocks"), "bucket").join(plan.filter("apart").select("id"), "id", "left_semi")
+    places = whole.unionByName(apart.select("id", F.struct(F.col("bucket").alias("group"), "blocks").alias("place")))
+    # Never more places than a sketch has bands.
+    return stored(places.groupBy("id").agg(F.collect_list("place").alias("places")), "groups")
 
 
 def _confirmed_links(docs: DataFrame, groups: DataFrame, length: int, percent: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blobs = [each.tobytes() for each in shingle_sets(batch.column("text"), length)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "component", "blocks")),
-                                              pa.array(blobs, pa.binary())],
-                                             names=["id", "component", "blocks", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["places"], pa.array(blobs, pa.binary())],
+                                             names=["id", "places", "shingles"])
 
     def link(rows: pa.Table) -> pa.Table:
         ids, low = rows["id"].to_numpy(), rows["low"].to_numpy()
@@ -165,12 +183,13 @@ def _confirmed_links(docs: DataFrame, groups: DataFrame, length: int, percent: i
         pairs = ids[np.array(found, dtype=np.int64).reshape(-1, 2)]
         return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
-    members = docs.join(groups, docs["doc_id"] == groups["id"]).select("id", "component", "blocks", "text") \
-                  .mapInArrow(sets, "id long, component long, blocks int, shingles binary") \
-                  .filter(F.length("shingles") > 0).withColumn("block", F.pmod(F.hash("id"), "blocks"))
+    members = docs.join(groups, docs["doc_id"] == groups["id"]).select("id", "places", "text") \
+                  .mapInArrow(sets, "id long, places array<struct<group:long,blocks:int>>, shingles binary") \
+                  .filter(F.length("shingles") > 0).select("id", "shingles", F.inline("places")) \
+                  .withColumn("block", F.pmod(F.hash("id"), "blocks"))
     cells = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
                    .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    return cells.groupBy("component", "low", "high").applyInArrow(link, "a long, b long")
+    return cells.groupBy("group", "low", "high").applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:

@@ -122,6 +122,21 @@ def test_near_duplicates(spark, rows, monkeypatch, length, percent, block):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_chained_texts_are_compared_in_their_buckets(spark, monkeypatch):
+    """Each text shares half of its words with the next one."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 50)
+    chain = [" ".join(f"c{k // 9 if k % 9 else k}" for k in range(n * 12, n * 12 + 40)) for n in range(3_000)]
+    rows = list(enumerate(chain)) + [(9_000, chain[5] + " end"), (9_001, chain[1_700])]
+    docs = make_docs(spark, rows)
+    sketches = near_dedup.sketch_documents(docs.select("doc_id", "text"), 1)
+    classes = sketches.select(F.col("doc_id").alias("id"), "n_shingles", "buckets").filter("id <> 9001")
+    copies = near_dedup._candidate_groups(classes).select("id", F.inline("places")).agg(F.sum("blocks"), F.count_distinct("id")).first()
+    assert copies[1] > 500 and copies[0] < 12 * copies[1]
+    found = {row.doc_id: row.component_id for row in near_dedup.near_duplicates(docs, 1, 95).collect()}
+    label, _ = near_components([row for row in rows if row[0] < 40 or row[0] > 8_999 or 1_690 < row[0] < 1_710], 1, 95)
+    assert {i: found[i] for i in label} == label
+
+
 def test_near_duplicates_keep_rows_without_id(spark):
     docs = make_docs(spark, [(None, "same text here"), (None, "same text here"), (1, "same text here"), (2, "same text here")])
     assert sorted((row.doc_id is None, row.doc_id) for row in near_dedup.drop_near_duplicates(docs).collect()
