@@ -38,8 +38,8 @@ nothing counts as template; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import functools
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -109,7 +109,7 @@ class Node:
     link: bool = False
     named_template: str = ""
     children: list[str] = field(default_factory=list)
-    named: Counter = field(default_factory=Counter)
+    named: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass
@@ -173,6 +173,12 @@ def digest(value: str | bytes) -> int:
     return int.from_bytes(blake2b(data, digest_size=8).digest(), "big", signed=True)
 
 
+@functools.lru_cache(maxsize=1 << 15)
+def child_path(parent: int, name: str, place: int) -> int:
+    """A number for a place in the tree; the pages of a host have most in common."""
+    return digest(f"{parent}/{name}:{place}")
+
+
 def parse(html: str, names: bool = True) -> Page:
     """Read a page leniently: unclosed elements end with their parents. Work and
     memory grow with the length of the page, whatever its nesting. ``names``
@@ -245,17 +251,19 @@ def parse(html: str, names: bool = True) -> Page:
             close(1)
         parent = open_nodes[-1]
         parent.children.append(tag)
-        style = [] if tag in WHOLE_PAGE else [name for _, name in names_of(attributes) if not re.search(r"\d", name)]
-        name = f"{tag}[{' '.join(style)}]" if style else tag
-        parent.named[name] += 1
-        node = Node(tag, digest(f"{parent.path}/{name}:{parent.named[name]}"), len(page.blocks), parent.unseen, parent.template,
+        name = tag
+        if attributes and tag not in WHOLE_PAGE:
+            style = [name for _, name in names_of(attributes) if not re.search(r"\d", name)]
+            name = f"{tag}[{' '.join(style)}]" if style else tag
+        place = parent.named[name] = parent.named.get(name, 0) + 1
+        node = Node(tag, child_path(parent.path, name, place), len(page.blocks), parent.unseen, parent.template,
                     parent.text_root or names and tag in TEXT_ROOTS, parent.link or tag == "a")
         seen_links[1] += tag == "a"
         declared = names and declares_template(tag, attributes, node.text_root)
         node.unseen |= tag in UNSEEN or declared and tag not in BLOCKS or bool(
             attributes and tag not in WHOLE_PAGE and _HIDDEN.search(attributes))
         node.template |= declared
-        if names and node.text_root and not node.template and not node.unseen and tag in BLOCKS and tag not in WHOLE_PAGE:
+        if names and attributes and node.text_root and not node.template and not node.unseen and tag in BLOCKS and tag not in WHOLE_PAGE:
             node.named_template = named_template(tag, attributes)
         open_nodes.append(node)
     add(html[at:])
