@@ -52,8 +52,8 @@ def test_code_point_sum_and_hash_shard(spark):
 
 
 def test_safe_name(spark):
-    df = spark.createDataFrame([("readings_FARM 1/x:2025-10-01",)], "s string")
-    assert df.select(safe_name(F.col("s"))).first()[0] == "readings_FARM_1_x_2025-10-01"
+    df = spark.createDataFrame([("readings_FARM 1.b/x:2025-10-01",)], "s string")
+    assert df.select(safe_name(F.col("s"))).first()[0] == "readings_FARM_1.b_x_2025-10-01"
 
 
 def test_instant_parsers(spark):
