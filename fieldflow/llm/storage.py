@@ -1,15 +1,5 @@
 """Intermediate tables in the session's shared folder."""
 
-from __future__ import annotations
+from fieldflow.sources.scratch import stored
 
-from pyspark.sql import DataFrame
-
-from fieldflow.session import scratch_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back: later steps neither repeat its work
-    nor depend on the executors that did it, and Spark knows its size."""
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
