@@ -4,7 +4,7 @@ drift, the forecast nearest to each sensor, and subtotals of readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldflow.functions.numbers import nan_to_null, present
