@@ -7,9 +7,12 @@ sends each query to as many parts as it takes to find ``recall`` of the sample's
 true neighbours. There the query meets all vectors, and the best ones are ranked
 by their exact inner product.
 
-The model is fitted on at most ``sample`` vectors (a stated bound, chosen by a
-hash of the id). Parts that hold many vectors, such as copies of one, are cut
-into blocks, and many queries likewise; each pair of blocks is one small task.
+A classifier is fitted on at most ``sample`` vectors (a stated bound, chosen by
+a hash of the id). In a large table, parts that hold more than that are cut
+again, each by a classifier of its own, so that the number of parts grows with
+the table and a query still meets few vectors. Parts that stay large, such as
+copies of one vector, are cut into blocks, and many queries likewise; each pair
+of blocks is one small task.
 
 Defined results: rows with a null id, and vectors that are null, zero, empty or
 hold null or non-finite components take no part; shorter vectors count as padded with zeros; ties go to
@@ -113,19 +116,90 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def train(vectors: DataFrame, width: int, rows: int, sample: int, recall: float) -> Router:
-    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).withColumn("all", F.lit(0))
-    parts = max(1, min(rows, sample) // PART_ROWS)
-
+def train(vectors: DataFrame, width: int, sample: int, recall: float) -> DataFrame:
+    """A router for each part of ``vectors`` (part, rows, vec_id, vector), where
+    ``rows`` is the number of vectors of the part: part, weights, visits."""
     def run(rows: pa.Table) -> pa.Table:
-        router = fit(matrix(rows["vector"], width), parts, recall)
-        return pa.table({"weights": pa.array([router.weights.ravel()], pa.list_(pa.float64())),
+        router = fit(matrix(rows["vector"], width), max(1, rows.num_rows // PART_ROWS), recall)
+        return pa.table({"part": rows["part"][:1], "weights": pa.array([router.weights.ravel()], pa.list_(pa.float64())),
                          "visits": pa.array([router.visits], pa.int32())})
 
-    weights, visits = chosen.groupBy("all").applyInArrow(run, "weights array<double>, visits int").first()
+    # The first filter leaves about twice the sample, so that little is sorted.
+    draw = F.xxhash64("vec_id", "part")
+    order = Window.partitionBy("part").orderBy(draw, "vec_id")
+    chosen = vectors.filter(F.pmod(draw, "rows") < 2 * sample).withColumn("place", F.row_number().over(order))
+    return chosen.filter(F.col("place") <= sample).select("part", "vector").groupBy("part").applyInArrow(
+        run, "part long, weights array<double>, visits int")
+
+
+def _router(weights: list[float], visits: int, width: int) -> Router:
     return Router(np.array(weights).reshape(width + 1, -1), visits)
 
 
+def _sizes(entries: DataFrame) -> DataFrame:
+    """Vectors and queries of each part, and the blocks they are cut into."""
+    def blocks(rows: str) -> Column:
+        return F.ceil(F.col(rows) / BLOCK_ROWS).cast("int")
+
+    return entries.groupBy("part").agg(F.count_if("home").alias("rows"), F.count_if("asks").alias("queries")) \
+                  .withColumn("blocks", blocks("rows")).withColumn("rounds", blocks("queries"))
+
+
+def _cut_again(entries: DataFrame, width: int, sample: int, recall: float) -> DataFrame:
+    """``entries`` with parts of more than ``sample`` vectors cut into smaller ones."""
+    large = stored(_sizes(entries).filter(F.col("rows") > sample).select(
+        "part", "rows", F.ceil((F.col("rows") + F.col("queries")) / BLOCK_ROWS).cast("int").alias("blocks")), "large-parts")
+    inside = entries.join(large, "part")
+    routers = stored(train(inside.filter("home"), width, sample, recall), "routers")
+
+    def route(rows: pa.Table, model: pa.Table) -> pa.Table:
+        # A part of rows that all share an id can be without a sample; it stays whole.
+        if not rows.num_rows or not model.num_rows:
+            return rows.select(columns)
+        router = _router(model["weights"][0].as_py(), model["visits"][0].as_py(), width)
+        order = router.order(matrix(rows["vector"], width))[:, :router.visits]
+        taken = np.where(rows["asks"].to_numpy(), order.shape[1], 1)
+        row = np.repeat(np.arange(len(order)), taken)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+        found = rows.take(pa.array(row))
+        part = found["part"].to_numpy() * (sample // PART_ROWS + 1) + 1 + order[row, place]
+        return pa.table({"vec_id": found["vec_id"], "vector": found["vector"], "asks": found["asks"],
+                         "home": pa.array(found["home"].to_numpy() & (place == 0)), "part": pa.array(part, pa.int64())})
+
+    columns = ["vec_id", "vector", "asks", "home", "part"]
+    rows = inside.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")).select(*columns, "block")
+    models = routers.join(large, "part").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    smaller = rows.groupBy("part", "block").cogroup(
+        models.select("part", "block", "weights", "visits").groupBy("part", "block")).applyInArrow(
+        route, "vec_id long, vector array<double>, asks boolean, home boolean, part long")
+    return stored(entries.join(large, "part", "left_anti").select(columns).unionByName(smaller), "vectors")
+
+
+def divided(vectors: DataFrame, width: int, rows: int, sample: int, recall: float) -> DataFrame:
+    """A row for each part of a vector (vec_id, vector, asks): its home, and
+    all that it visits if it asks."""
+    # Each further level multiplies the number of parts.
+    levels = 1 + int(np.log(max(1, rows / sample)) / np.log(max(2, sample // PART_ROWS)))
+    recall **= 1 / levels
+    root = vectors.withColumn("part", F.lit(0).cast("long")).withColumn("rows", F.lit(rows))
+    fitted = train(root, width, sample, recall).first()
+    router = vectors.sparkSession.sparkContext.broadcast(
+        _router(fitted["weights"], fitted["visits"], width) if fitted else Router(np.zeros((width + 1, 1)), 1))
+
+    @F.arrow_udf("array<long>")
+    def route(column: pa.Array) -> pa.Array:
+        order = router.value.order(matrix(column, width))[:, :router.value.visits] + 1
+        return pa.array(list(order), pa.list_(pa.int64()))
+
+    placed = stored(vectors.withColumn("parts", route("vector")), "vectors")
+    entries = placed.select("vec_id", "vector", "asks", F.posexplode(
+        F.when(F.col("asks"), F.col("parts")).otherwise(F.slice("parts", 1, 1))).alias("place", "part")) \
+        .withColumn("home", F.col("place") == 0).drop("place")
+    for _ in range(levels - 1):
+        entries = _cut_again(entries, width, sample, recall)
+    return entries
+
+
 def _best(k: int, width: int):
     def run(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
@@ -161,32 +235,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample: int = 10_
     width, rows = usable.agg(F.max(F.size("vector")), F.count("*")).first()
     if not rows:
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    router = vectors.sparkSession.sparkContext.broadcast(train(usable, width, rows, sample, recall))
+    entries = divided(usable, width, rows, sample, recall)
+    # A part's vectors are copied once for every block of its own queries.
+    cut = entries.join(_sizes(entries).filter("rows > 0 AND queries > 0").select("part", "blocks", "rounds"), "part")
 
-    @F.arrow_udf("array<int>")
-    def route(column: pa.Array) -> pa.Array:
-        order = router.value.order(matrix(column, width))[:, :router.value.visits].astype(np.int32)
-        return pa.array(list(order), pa.list_(pa.int32()))
-
-    placed = stored(usable.withColumn("parts", route("vector")), "vectors")
-
-    def counted(part: Column, rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(part.alias("part")).groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
-
-    # At most one row per part. A part's vectors are copied once for every block of its own queries.
-    blocks = counted(F.col("parts")[0], placed, "blocks").join(
-        counted(F.explode("parts"), placed.filter("asks"), "rounds"), "part")
-    def each(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count - 1))
-
-    candidates = (placed.withColumn("part", F.col("parts")[0]).join(blocks, "part")
-                        .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-                        .withColumn("round", each(F.col("rounds"))))
-    queries = (placed.filter("asks").withColumn("part", F.explode("parts")).join(blocks, "part")
-                     .withColumn("block", each(F.col("blocks")))
-                     .withColumn("round", F.pmod(F.xxhash64("vec_id"), "rounds").cast("int")))
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), count).cast("int")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    candidates = cut.filter("home").withColumn("block", dealt("blocks")).withColumn("round", each("rounds"))
+    queries = cut.filter("asks").withColumn("block", each("blocks")).withColumn("round", dealt("rounds"))
     cell = ["part", "block", "round"]
-    asked = queries.select(*cell, F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    # Columns of its own tell the queries' side of the join from the other.
+    asked = queries.select(*(F.col(name).alias(name) for name in cell), F.col("vec_id").alias("query_id"),
+                           F.col("vector").alias("query"))
     best = asked.groupBy(cell).cogroup(candidates.select(*cell, "vec_id", "vector").groupBy(cell)).applyInArrow(
         _best(k, width), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

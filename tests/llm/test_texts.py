@@ -223,6 +223,34 @@ def test_neighbours_reach_recall(spark, monkeypatch):
     assert neighbours.nearest(table.limit(0), table.vec_id % 20 == 0).collect() == []
 
 
+def test_parts_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 100)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(200, 16))
+    vectors = centres[rng.integers(0, 200, 20_000)] + 0.3 * rng.normal(size=(20_000, 16))
+    vectors[:2500] = vectors[0]
+    table = spark.createDataFrame([(k, vector.tolist()) for k, vector in enumerate(vectors)],
+                                  "vec_id long, vector array<double>").withColumn("asks", F.col("vec_id") % 200 == 199)
+    typical = []
+    for rows in (2_000, 20_000):
+        homes = neighbours.divided(table.filter(F.col("vec_id") >= 20_000 - rows), 16, rows, 1_000, 0.97).filter("home")
+        sizes = sorted(row["count"] for row in homes.groupBy("part").count().collect())
+        assert sum(sizes) == rows
+        typical.append(sizes[len(sizes) // 2])
+    assert typical[1] < 2 * typical[0]
+
+    found = neighbours.nearest(table.withColumnRenamed("vector", "embedding"), F.col("asks"), k=10, sample=1_000).collect()
+    near = {query: set() for query in range(199, 20_000, 200)}
+    for row in found:
+        near[row.query_id].add(row.vec_id)
+    hits = 0
+    for query, ids in near.items():
+        score = (vectors * vectors[query]).sum(axis=1)
+        score[query] = -np.inf
+        hits += len(ids & set(np.lexsort((np.arange(20_000), -score))[:10].tolist()))
+    assert len(found) == 10 * len(near) and hits >= 0.9 * len(found)
+
+
 def held_out_accuracy(scored, labels, label):
     truth = {row.doc_id: row[label] for row in labels.collect() if row[label] is not None}
     rows = [row for row in scored.collect() if row.held_out and row.doc_id in truth]
