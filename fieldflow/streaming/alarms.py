@@ -1,82 +1,84 @@
 """Live alarms for silent devices.
 
-The stream keeps one small state per device: when it was last heard, and whether
-an alarm is open. Each sign of life sets a timer; if it runs out before the next
-one, an alarm row is written while the device is still silent, and a second row
-with the end of the silence once it reports again. Only devices that post or
-whose timer runs out are touched by a micro-batch.
-
-Spark drops rows that lie more than ``LATENESS`` behind the newest one, and its
-timers run behind by as much. They are set that much earlier, so that an alarm is
-raised as soon as any device has posted more than ``threshold`` later (compared
-in milliseconds). Posts that are no newer than the last one change nothing, so
-replays raise nothing twice.
+The stream keeps one row per device: when it was last heard, and whether an alarm
+is open. Each micro-batch compares its posts with these rows. An alarm row is
+written as soon as any post shows that a device has been silent for longer than
+``threshold``, and a second row with the end of the silence once the device
+reports again. Posts that are no newer than the device's last one change nothing,
+so replays raise nothing twice.
+
+The devices' rows lie in two folders that take turns, so a micro-batch that is
+repeated after a failure finds what it started from and writes the same again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from fieldflow.plans.sensor_api import posting_devices
+from fieldflow.sources.layout import spread_small_input
 from fieldflow.streaming.ingest import POST_SCHEMA
 
-LATENESS = dt.timedelta(minutes=10)
 EVENTS = "device string, last_seen_at timestamp, resolved_at timestamp"
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class SilenceWatcher(StatefulProcessor):
-    """Turns signs of life into alarm events."""
-
-    def __init__(self, threshold: dt.timedelta) -> None:
-        self.threshold = threshold // dt.timedelta(microseconds=1)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.last = handle.getValueState("last", "seen long, alarmed boolean")
-
-    def _event(self, key: Any, seen: int, resolved: int | None) -> Row:
-        at = [None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
-              for micros in (seen, resolved)]
-        return Row(device=key[0], last_seen_at=at[0], resolved_at=at[1])
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        seen, alarmed = self.last.get() if self.last.exists() else (None, False)
-        before = seen
-        for at in sorted({row.at for row in rows}):
-            if seen is not None and at <= seen:
-                continue
-            if seen is not None and (alarmed or at - seen > self.threshold):
-                yield self._event(key, seen, at)
-            seen, alarmed = at, False
-        if seen != before:
-            for timer in list(self.handle.listTimers()):
-                self.handle.deleteTimer(timer)
-            self.last.update((seen, alarmed))
-            # A timer runs out when time reaches it; a silence must be longer than the threshold.
-            self.handle.registerTimer((seen + self.threshold) // 1000 + 1 - LATENESS // dt.timedelta(milliseconds=1))
-
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
-        seen, _ = self.last.get()
-        self.last.update((seen, True))
-        yield self._event(key, seen, None)
-
-    def close(self) -> None:
-        pass
-
-
-def silence_events(posts: DataFrame, threshold: dt.timedelta) -> DataFrame:
-    """A stream of posts (received_at, body) to alarm events."""
-    signs = posting_devices(posts).filter("device <> ''").withWatermark("received_at", f"{LATENESS.total_seconds()} seconds")
-    keyed = signs.select("device", "received_at", F.unix_micros("received_at").alias("at"))
-    return keyed.groupBy("device").transformWithState(SilenceWatcher(threshold), EVENTS, "Append", "EventTime")
+# Posts that name no device share a row; they only show how late it is.
+DEVICES = "device string, seen timestamp, alarmed boolean"
+
+
+def _micros(threshold: dt.timedelta) -> int:
+    return threshold // dt.timedelta(microseconds=1)
+
+
+def heard_spans(posts: DataFrame, devices: DataFrame, threshold: dt.timedelta) -> DataFrame:
+    """First and last new sign of life per device and slice of time, beside the
+    device's row. Slices are as long as ``threshold``, so no silence that counts
+    lies inside one. Posts without a device stay, for their time."""
+    signs = posting_devices(posts.filter("received_at IS NOT NULL")).select(
+        F.when(F.col("device") != "", F.col("device")).alias("device"), "received_at")
+    fresh = signs.join(devices, "device", "left").filter("seen IS NULL OR received_at > seen")
+    return fresh.groupBy("device", F.floor(F.unix_micros("received_at") / _micros(threshold)).alias("slice")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"),
+        F.max("seen").alias("seen"), F.max("alarmed").alias("alarmed"))
+
+
+def watch_batch(batch: DataFrame, batch_id: int, out_path: str, state_path: str, threshold: dt.timedelta) -> None:
+    """Write the alarm events of one micro-batch under ``batch=<id>``, and the devices' new rows."""
+    spark = batch.sparkSession
+    if batch_id:
+        devices = spark.read.schema(DEVICES).parquet(f"{state_path}/{(batch_id - 1) % 2}")
+    else:
+        devices = spark.createDataFrame([], DEVICES)
+
+    def too_long(since: Column, until: Column) -> Column:
+        return F.unix_micros(until) - F.unix_micros(since) > _micros(threshold)
+
+    spans = heard_spans(spread_small_input(batch), devices, threshold).persist()
+    before = F.lag("last").over(Window.partitionBy("device").orderBy("slice"))
+    resumed = (spans.filter("device IS NOT NULL").withColumn("before", before)
+                    .withColumn("open", F.col("before").isNull() & F.coalesce("alarmed", F.lit(False)))
+                    .withColumn("before", F.coalesce("before", "seen"))
+                    .filter(F.col("open") | too_long(F.col("before"), F.col("first")))
+                    .select("device", F.col("before").alias("last_seen_at"), F.col("first").alias("resolved_at")))
+
+    heard = spans.select("device", F.col("last").alias("seen"), F.lit(False).alias("alarmed"))
+    latest = devices.unionByName(heard).groupBy("device").agg(
+        F.max("seen").alias("seen"), F.max_by("alarmed", "seen").alias("alarmed"))
+    newest = latest.agg(F.max("seen").alias("newest"))
+    silent = F.col("device").isNotNull() & too_long(F.col("seen"), F.col("newest"))
+    following = latest.crossJoin(F.broadcast(newest)).select(
+        "device", "seen", (F.col("alarmed") | silent).alias("alarmed"), (~F.col("alarmed") & silent).alias("raised")).persist()
+    raised = following.filter("raised").select(
+        "device", F.col("seen").alias("last_seen_at"), F.lit(None).cast("timestamp").alias("resolved_at"))
+    try:
+        (resumed.unionByName(raised).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out_path))
+        following.drop("raised").write.mode("overwrite").parquet(f"{state_path}/{batch_id % 2}")
+    finally:
+        following.unpersist()
+        spans.unpersist()
 
 
 def stream_alarms(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
@@ -84,11 +86,11 @@ def stream_alarms(spark: SparkSession, source_dir: str, out_path: str, checkpoin
                   processing_time: str | None = None) -> StreamingQuery:
     """Start the alarm stream over post files arriving in ``source_dir``. With
     no ``processing_time`` it processes what is available and stops."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
     posts = (spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
                   .parquet(source_dir))
-    writer = (silence_events(posts, threshold).writeStream.format("parquet").outputMode("append")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
+    writer = (posts.writeStream.foreachBatch(
+                  lambda df, bid: watch_batch(df, bid, out_path, f"{checkpoint}/devices", threshold))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
@@ -96,6 +98,6 @@ def stream_alarms(spark: SparkSession, source_dir: str, out_path: str, checkpoin
 def alarms(spark: SparkSession, out_path: str, threshold: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """One row per alarm so far; ``resolved_at`` is null while it is open."""
     events = spark.read.schema(EVENTS).parquet(out_path)
-    raised = F.timestamp_micros(F.unix_micros("last_seen_at") + threshold // dt.timedelta(microseconds=1))
+    raised = F.timestamp_micros(F.unix_micros("last_seen_at") + _micros(threshold))
     return events.groupBy("device", "last_seen_at").agg(F.max("resolved_at").alias("resolved_at")).select(
         "device", "last_seen_at", raised.alias("raised_at"), "resolved_at")
