@@ -69,3 +69,12 @@ def test_rollup_stream_equals_batch(spark, sf_small, tmp_path):
     assert rows_equal(got["daily"].collect(), daily.collect()) == (True, "")
     assert rows_equal(got["monthly"].collect(), weather.monthly_of(daily).collect()) == (True, "")
     assert got["snapshots"].count() == daily.count() + weather.monthly_of(daily).count()
+
+
+def test_a_batch_in_one_file_is_validated_by_many_tasks(spark, tmp_path):
+    # The posts are made up for this test.
+    posts = spark.range(0, 1000, 1, 1).selectExpr("id AS post_id", "timestamp_seconds(id) AS received_at", "'{}' AS body")
+    out = str(tmp_path / "out")
+    ingest.ingest_batch(posts, 0, out)
+    written = spark.read.parquet(out)
+    assert written.count() == 1000 and written.select(F.input_file_name()).distinct().count() > 1
