@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldflow.operators import changes, graph, joins, quality, rollups, serving
 from fieldflow.operators.enrich import number_batches
-from fieldflow.operators.vectors import nearest_neighbors
+from fieldflow.operators.vectors import block_count, nearest_neighbors
 from fieldflow.plans import forecast, migration, weather
 from fieldflow.plans.sensor_api import validate_posts
 
@@ -124,6 +124,26 @@ def test_nearest_neighbours_match_brute_force_across_blocks(spark):
             assert got[(q, rank)][1] == pytest.approx(d[j])
 
 
+def test_vectors_are_copied_no_more_often_in_a_larger_table():
+    assert block_count(40_000, 40_000 * 64, 12) == block_count(400_000, 400_000 * 64, 12) == 7
+    assert block_count(10_000_000, 10_000_000 * 64, 12) * 65_536 >= 10_000_000
+    assert block_count(100, 6_400, 12) == 1 and block_count(0, 0, 12) == 1
+
+
+def test_nearest_neighbours_of_close_copied_and_infinite_vectors(spark):
+    rng = np.random.default_rng(3)
+    close = 1e6 + rng.integers(0, 4, (700, 3)) * 1e-3
+    vecs = np.concatenate([close, np.ones((300, 3)), [[np.inf, 0, 0]]])
+    for group in (vecs[:-1], vecs):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(group.tolist())], "vec_id long, embedding array<double>")
+        found = {}
+        for row in nearest_neighbors(df, "vec_id", "embedding", k=3, block_rows=600).collect():
+            found.setdefault(row.query_id, {})[row.rank] = row.neighbor_id
+        for q in range(1000):
+            d = ((group - group[q]) ** 2).sum(axis=1)
+            assert [found[q][rank] for rank in (1, 2, 3)] == np.argsort(d, kind="stable")[:3].tolist()
+
+
 def _two_farms(spark):
     """Farm north owns probes a and b, farm south probe c, which is silent."""
     nodes = spark.createDataFrame([
