@@ -24,10 +24,13 @@ def _range(key: str, keys: int):
 
 def store_with_digests(rows: DataFrame, path: str, key: str) -> None:
     """Write ``rows`` to ``path``/rows and their digests to ``path``/digests.
-    ``key`` is a whole number and never null."""
-    placed = rows.withColumn("part", _range(key, PART_KEYS))
-    cluster_for_write(placed, ["part"]).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("part").parquet(f"{path}/rows")
+    ``key`` is a whole number and never null.
+
+    Rows are written in the order of their keys. Digests are made from the stored
+    rows, where a key range lies in one place, so rows are shuffled only once."""
+    ordered = rows.repartitionByRange(key).withColumn("part", _range(key, PART_KEYS)).sortWithinPartitions("part", key)
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{path}/rows")
+    placed = rows.sparkSession.read.schema(ordered.schema).parquet(f"{path}/rows")
     # A null does not change a row's hash, so which values are null is hashed too.
     value = F.xxhash64(*rows.columns, *[F.col(name).isNull() for name in rows.columns])
     leaves = placed.groupBy("part", _range(key, LEAF_KEYS).alias("leaf")).agg(

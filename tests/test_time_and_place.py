@@ -271,3 +271,13 @@ def test_differences_are_found_in_few_ranges(spark, tmp_path, monkeypatch):
     ranges = digests.differing_ranges(*(spark.read.parquet(f"{path}/digests") for path in paths)).collect()
     assert sorted(row.leaf for row in ranges) == [1, 12, 46, 140]
     assert digests.find_differences(spark, paths[0], paths[0], "k").collect() == []
+
+
+def test_digested_tables_are_stored_in_order_of_keys(spark, tmp_path):
+    rows = spark.range(0, 4_000, 1, 4).selectExpr("(id * 7) % 4000 AS k", "id AS v")
+    digests.store_with_digests(rows, str(tmp_path), "k")
+    keys = {}
+    for row in spark.read.parquet(f"{tmp_path}/rows").select("k", F.input_file_name().alias("file")).collect():
+        keys.setdefault(row.file, []).append(row.k)
+    assert sorted(k for each in keys.values() for k in each) == list(range(4_000))
+    assert all(each == sorted(each) for each in keys.values())
