@@ -2,8 +2,8 @@
 
 Positions become points on a unit sphere in space, where neither poles nor the
 180th meridian are special. Grids of cubes double in size from a few kilometres
-to the whole sphere. A query takes the finest grid in which its own cube or one
-of the 26 around it holds a target. That target is less than four cubes away, so
+to the whole sphere. A query takes the finest grid in which its own cube or one of the 26 around it holds a
+target. That target is less than four cubes away, so
 two grids up, the nearest one lies in the cubes around the query for certain,
 and only what lies there is compared exactly.
 """
@@ -57,5 +57,8 @@ def nearest_point(queries: DataFrame, targets: DataFrame, target: str, lat: str
                         (F.col(lat) == F.col("at_lat")) & (F.col(lon) == F.col("at_lon"))) \
                   .filter(F.col("grid") == F.least(F.col("finest") + 2, F.lit(len(SIZES) - 1))).select(lat, lon, *cube)
     gap = distance_km(F.col(lat), F.col(lon), F.col("to_lat"), F.col("to_lon"))
-    best = chosen.join(around, cube).groupBy(lat, lon).agg(F.min(F.struct(gap.alias("distance_km"), F.col("name").alias(target))).alias("best"))
+    # The least distance first: it needs one number per query, while names would have all pairs sorted.
+    least = chosen.join(around, cube).groupBy(lat, lon, *cube).agg(F.min(gap).alias("distance_km"))
+    best = least.join(around, cube).filter(gap == F.col("distance_km")).groupBy(lat, lon, "distance_km").agg(
+        F.min("name").alias("name")).select(lat, lon, F.struct("distance_km", F.col("name").alias(target)).alias("best"))
     return queries.join(best, [lat, lon]).select(*[F.col(name) for name in queries.columns], "best.*")

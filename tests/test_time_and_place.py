@@ -128,6 +128,19 @@ def test_nearest_across_meridian_and_poles(spark):
     assert single.count() == len(queries)
 
 
+def test_nearest_among_crowded_and_stacked_targets(spark):
+    rng = np.random.default_rng(8)
+    queries = [(i, 47 + y / 1e2, 8 + x / 1e2) for i, (x, y) in enumerate(rng.uniform(size=(50, 2)).tolist())]
+    spots = [(47 + y / 1e2, 8 + x / 1e2) for x, y in rng.uniform(size=(100, 2)).tolist()]
+    targets = [(f"t{k:04}", *spots[k % 100]) for k in range(1000)]
+    found = sphere.nearest_point(spark.createDataFrame(queries, "i int, lat double, lon double"),
+                                 spark.createDataFrame(targets, "t string, lat double, lon double"), "t")
+    assert {row.i: row.t for row in found.collect()} == {
+        i: min((haversine(at, to), name) for name, *to in targets)[1] for i, *at in queries}
+    # Pairs are not sorted to find the nearest.
+    assert "min(struct(distance_km" not in found._jdf.queryExecution().toString()
+
+
 def test_irrigation_outlook(spark, base):
     series = {}
     for row in forecast.series(spark, base).collect():
