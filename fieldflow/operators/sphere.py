@@ -1,8 +1,9 @@
 """Nearest points on a sphere, found through grids instead of all pairs.
 
 Positions become points on a unit sphere in space, where neither poles nor the
-180th meridian are special. Grids of cubes double in size from a few kilometres
-to the whole sphere. A query takes the finest grid in which its own cube or one of the 26 around it holds a
+180th meridian are special. Grids of cubes double in size from some 50 metres
+to the whole sphere, so a query meets few targets even where they are crowded.
+It takes the finest grid in which its own cube or one of the 26 around it holds a
 target. That target is less than four cubes away, so
 two grids up, the nearest one lies in the cubes around the query for certain,
 and only what lies there is compared exactly.
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Edge lengths of the cubes, on a sphere of radius 1; with the largest, the cubes around any point hold the sphere.
-SIZES = [2.0 ** -k for k in range(10, -2, -1)]
+SIZES = [2.0 ** -k for k in range(17, -2, -1)]
 EARTH_KM = 6371.0
 
 
@@ -45,9 +46,10 @@ def nearest_point(queries: DataFrame, targets: DataFrame, target: str, lat: str
     in one place are answered once."""
     cube = ["grid", "x", "y", "z"]
     places = queries.filter(usable(F.col(lat), F.col(lon))).select(lat, lon).distinct()
-    around = targets.filter(usable(F.col(lat), F.col(lon))).select(
-        F.col(target).alias("name"), F.col(lat).alias("to_lat"), F.col(lon).alias("to_lon"),
-        F.explode(_cubes(F.col(lat), F.col(lon))).alias("cube"))
+    # Of targets in one place, only the smallest name can be an answer.
+    single = targets.filter(usable(F.col(lat), F.col(lon))).groupBy(
+        F.col(lat).alias("to_lat"), F.col(lon).alias("to_lon")).agg(F.min(target).alias("name"))
+    around = single.select("name", "to_lat", "to_lon", F.explode(_cubes(F.col("to_lat"), F.col("to_lon"))).alias("cube"))
     for axis in "xyz":
         around = around.withColumn(axis, F.explode(F.array(*[F.col("cube")[axis] + k for k in (-1, 0, 1)])))
     around = around.select("name", "to_lat", "to_lon", F.col("cube.grid").alias("grid"), *"xyz")
