@@ -23,6 +23,7 @@ from fieldflow.operators.enrich import attach_provenance, md5_text, sha256_text
 from fieldflow.operators.quality import collect_errors
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
+from fieldflow.sources.layout import one_per_key
 from fieldflow.sources.sinks import export_documents, write_shards
 
 log = logging.getLogger(__name__)
@@ -171,10 +172,10 @@ def document_bodies(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     sensor, without provenance.
 
     Repeated readings rows share a reading_id and are identical, so
-    ``dropDuplicates`` on the id is exact. The shuffle on ``reading_id`` is
+    keeping one row per id is exact. The shuffle on ``reading_id`` is
     the only wide step besides the (normally broadcast) sensor join.
     """
-    docs = denormalize_rows(readings.dropDuplicates(["reading_id"]), sensors)
+    docs = denormalize_rows(one_per_key(readings, "reading_id"), sensors)
     return docs.withColumn("_id", F.col("reading_id").cast("string")).select(*DOC_FIELDS)
 
 

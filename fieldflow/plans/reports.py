@@ -23,10 +23,12 @@ SUBTOTAL_COLUMNS = ["farmId", "crop", "deviceId", "day"]
 def compare_shard_keys(spark: SparkSession, base: str) -> DataFrame:
     """For each candidate shard key of the migrated documents: the number of
     shards, and the name, size and share of the largest."""
-    docs = migrate_sensor_documents(spark, base)
+    # Documents are counted first by all that the names are made of, and names made from these fewer rows.
+    docs = migrate_sensor_documents(spark, base).groupBy(
+        "farmId", "deviceId", "crop", F.to_date("ts_utc").alias("day")).agg(F.count("*").alias("n"))
     farm = F.coalesce("farmId", F.lit(UNKNOWN_FARM))
     device, crop = (F.coalesce(name, F.lit("UNKNOWN")) for name in ("deviceId", "crop"))
-    day = F.date_format("ts_utc", "yyyy-MM-dd")
+    day = F.date_format("day", "yyyy-MM-dd")
     names = {
         "farm": ("readings_", farm),
         "device": ("readings_", device),
@@ -36,9 +38,9 @@ def compare_shard_keys(spark: SparkSession, base: str) -> DataFrame:
         "farm_device_day": ("farm_", farm, "_dev_", device, "_", day),
     }
     named = docs.select(F.inline(F.array(*[F.struct(F.lit(key).alias("shard_key"), F.concat(*[
-        F.lit(part) if isinstance(part, str) else part for part in parts]).alias("shard"))
+        F.lit(part) if isinstance(part, str) else part for part in parts]).alias("shard"), "n")
         for key, parts in names.items()])))
-    counts = named.groupBy("shard_key", "shard").agg(F.count("*").alias("n"))
+    counts = named.groupBy("shard_key", "shard").agg(F.sum("n").alias("n"))
     best = counts.groupBy("shard_key").agg(F.sum("n").alias("documents"), F.count("*").alias("shards"),
                                            F.min(F.struct(-F.col("n"), "shard")).alias("top"), F.max("n").alias("most"))
     return best.select("shard_key", "documents", "shards", F.col("top.shard").alias("largest_shard"),

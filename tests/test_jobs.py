@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldflow.plans import (change_log, device_sync, farmers, forecast, lake, migration, neighbours,
                              property_graph, readings, sensor_api, weather)
 from fieldflow.sources import tables
+from fieldflow.sources.layout import one_per_key
 from tests.compare import rows_equal
 
 MODULES = [migration, readings, sensor_api, device_sync, weather, forecast, farmers, property_graph, lake,
@@ -147,3 +148,10 @@ def test_keyed_upsert_keeps_untouched_keys(spark, tmp_path):
     out = {r.id: r.v for r in keyed.merge_into(path, update, ["id"],
                                                lambda c, n: upsert_replace(c, n, ["id"], ["t"]), buckets=8).collect()}
     assert len(out) == 51 and out[3] == "new" and out[99] == "added" and out[4] == "v4"
+
+
+def test_a_larger_table_is_deduplicated_in_more_tasks(spark):
+    for parts in (2, 20):
+        once = one_per_key(spark.range(0, 3000, 1, parts).selectExpr("id % 2900 AS id"), "id")
+        assert once.rdd.getNumPartitions() == 8 * parts
+        assert sorted(row.id for row in once.collect()) == list(range(2900))
