@@ -23,7 +23,7 @@ from fieldflow.operators.enrich import attach_provenance, md5_text, sha256_text
 from fieldflow.operators.quality import collect_errors
 from fieldflow.session import scratch_dir
 from fieldflow.sources import tables
-from fieldflow.sources.layout import one_per_key
+from fieldflow.sources.layout import deal_out, one_per_key
 from fieldflow.sources.sinks import export_documents, write_shards
 
 log = logging.getLogger(__name__)
@@ -262,17 +262,20 @@ def write_reading_shards(spark: SparkSession, base: str, out_path: str | None =
 
 def reconcile(source: DataFrame, target: DataFrame, key: str, target_key: Column) -> DataFrame:
     """Source rows and keys, target rows, and matched, missing and extra keys."""
-    src_keys = source.groupBy(key).agg(F.count(F.lit(1)).alias("_src_rows"))
-    tgt_keys = (target.select(target_key.alias(key))
-                      .groupBy(key).agg(F.count(F.lit(1)).alias("_tgt_rows")))
-    both = src_keys.join(tgt_keys, on=key, how="full_outer")
+    def keys(rows: DataFrame, name: Column, in_source: int) -> DataFrame:
+        # Rows without a key match nothing on the other side.
+        side = F.when(name.isNull(), F.lit(in_source))
+        return rows.select(name.alias("key"), side.alias("side"), F.lit(in_source).alias("s"), F.lit(1 - in_source).alias("t"))
+
+    both = deal_out(keys(source, F.col(key), 1).unionByName(keys(target, target_key, 0)), "key").groupBy("key", "side").agg(
+        F.sum("s").alias("s"), F.sum("t").alias("t"))
     return both.agg(
-        F.coalesce(F.sum("_src_rows"), F.lit(0)).cast("long").alias("source_rows"),
-        F.count_if(F.col("_src_rows").isNotNull()).alias("source_keys"),
-        F.coalesce(F.sum("_tgt_rows"), F.lit(0)).cast("long").alias("target_rows"),
-        F.count_if(F.col("_src_rows").isNotNull() & F.col("_tgt_rows").isNotNull()).alias("matched"),
-        F.count_if(F.col("_src_rows").isNotNull() & F.col("_tgt_rows").isNull()).alias("missing"),
-        F.count_if(F.col("_src_rows").isNull() & F.col("_tgt_rows").isNotNull()).alias("extra"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("source_rows"),
+        F.count_if(F.col("s") > 0).alias("source_keys"),
+        F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("target_rows"),
+        F.count_if((F.col("s") > 0) & (F.col("t") > 0)).alias("matched"),
+        F.count_if(F.col("t") == 0).alias("missing"),
+        F.count_if(F.col("s") == 0).alias("extra"),
     ).withColumn("target_empty", F.col("target_rows") == 0)
 
 

@@ -155,3 +155,11 @@ def test_a_larger_table_is_deduplicated_in_more_tasks(spark):
         once = one_per_key(spark.range(0, 3000, 1, parts).selectExpr("id % 2900 AS id"), "id")
         assert once.rdd.getNumPartitions() == 8 * parts
         assert sorted(row.id for row in once.collect()) == list(range(2900))
+
+
+def test_reconcile_keeps_missing_keys_of_both_sides_apart(spark):
+    source = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
+    target = spark.createDataFrame([("1",), ("3",), ("x",), ("y",)], "i string")
+    result = migration.reconcile(source, target, "k", F.col("i").try_cast("long"))
+    assert "Join" not in result._jdf.queryExecution().toString()
+    assert tuple(result.first()) == (4, 3, 4, 1, 2, 2, False)
