@@ -63,5 +63,6 @@ def load_lake_readings(spark: SparkSession, base: str, lake_path: str | None = N
     path = out_path or scratch_dir(spark, "lake-readings")
     lake = spark.read.parquet(lake_path) if lake_path else build_lake(spark, base)
     flat = flat_readings(lake)
-    load_table(flat, path, partition_by=["sourceDB"], log_path=f"{path}-log", table="lake_readings")
+    load_table(flat, path, partition_by=["sourceDB"], log_path=f"{path}-log", table="lake_readings",
+               clustered=True)
     return spark.read.parquet(path).select(*flat.columns)

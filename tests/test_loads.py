@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldflow.operators.conform import scan_collection
 from fieldflow.plans import lake, migration, readings, sensor_api
+from fieldflow.sources.sinks import load_table
 from fieldflow.streaming import updates
 
 
@@ -50,6 +51,14 @@ def test_lake_load_replaces_and_logs(spark, sf_small, tmp_path):
     assert [row.rows_loaded for row in spark.read.parquet(f"{table}-log").collect()] == [flat.count()] * 2
 
 
+def test_clustered_rows_are_written_by_the_tasks_that_read_them(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 4).withColumn("source", F.lit("a"))
+    table = str(tmp_path / "table")
+    assert load_table(rows, table, partition_by=["source"], clustered=True) == 4000
+    written = spark.read.parquet(table)
+    assert written.count() == 4000 and written.select(F.input_file_name()).distinct().count() == 4
+
+
 def test_farm_statistics_of_one_farm_since_a_time(spark, sf_small):
     accepted = sensor_api.accepted_readings(spark, sf_small).collect()
     since = dt.datetime(2025, 10, 15)
